@@ -31,11 +31,13 @@ class RawTables:
 def read_raw(spark: SparkSession, source_dir: str) -> RawTables:
     """Read ``<source_dir>/<feed>.parquet`` for the six feeds.
 
-    Reading is lazy; column pruning and filters reach each Parquet scan.
+    Each table is read with its declared schema, so no footer-scanning job
+    infers one; reading is lazy, and column pruning and filters reach each
+    Parquet scan.
     """
     base = source_dir.rstrip("/")
     frames = {
-        name: conform(spark.read.parquet(f"{base}/{name}.parquet"), schema)
+        name: conform(spark.read.schema(schema).parquet(f"{base}/{name}.parquet"), schema)
         for name, schema in FEEDS.items()
     }
     return RawTables(**frames)

@@ -656,3 +656,67 @@ def rfm_scores(fact: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFra
     return scored.select(
         "customer_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
     )
+
+
+def approx_customers_by_month(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct buying customers per calendar month (HyperLogLog++).
+
+    Each task keeps a fixed-size sketch per month, so memory does not grow
+    with the number of customers; ``rsd`` is the relative standard error.
+    """
+    return (
+        _customer_history(fact)
+        .groupBy(_month("order_date").alias("order_month"))
+        .agg(F.approx_count_distinct("customer_key", rsd).cast("double").alias("approx_customers"))
+    )
+
+
+ORDER_VALUE_PERCENTILES = (0.5, 0.9, 0.99)
+
+
+def approx_order_value_percentiles(
+    fact: DataFrame, percentiles=ORDER_VALUE_PERCENTILES, accuracy: int = 10000
+) -> DataFrame:
+    """Approximate order-value percentiles per year of the order's first line.
+
+    Order values come from one aggregation per order number; the percentiles
+    from a mergeable quantile summary per year whose rank error is at most
+    1/``accuracy`` of the year's order count.
+    """
+    orders = (
+        fact.where(F.col("order_number").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("order_number")
+        .agg(F.min("order_date").alias("first_date"), _sum0("sales_amount").alias("order_value"))
+    )
+    ps = [float(p) for p in percentiles]
+    per_year = orders.groupBy(F.year("first_date").alias("order_year")).agg(
+        F.percentile_approx("order_value", ps, accuracy).alias("values")
+    )
+    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("percentile"), F.col("values").alias("order_value"))
+    return per_year.select("order_year", F.inline(pairs)).select(
+        F.col("order_year").cast("int"),
+        F.col("percentile").cast("double"),
+        F.col("order_value").cast("bigint"),
+    )
+
+
+def approx_top_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
+    """Product numbers carrying more than ``share`` of all order lines, with line counts.
+
+    Line counts per normalised product number are partial-aggregated in every
+    task, so a hot product is pre-counted before the shuffle; the grand total
+    is a sum over the per-product rows.  Counts are exact, which satisfies any
+    error bound.
+    """
+    per = (
+        sales.select(match_key("sls_prd_key").alias("product_number"))
+        .where(F.col("product_number").isNotNull())
+        .groupBy("product_number")
+        .agg(F.count(F.lit(1)).alias("est_lines"))
+    )
+    total = per.agg(F.sum("est_lines").alias("__t"))
+    return (
+        per.crossJoin(total)
+        .where(F.col("est_lines") > F.lit(share) * F.col("__t"))
+        .select("product_number", F.col("est_lines").cast("bigint"))
+    )

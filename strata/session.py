@@ -12,9 +12,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and stored tables.
 
     It is the session's checkpoint directory (``spark.checkpoint.dir`` or one
-    set with ``SparkContext.setCheckpointDir``).  When none is configured --
-    a local session, as in tests -- a fresh local folder is created and made
-    the checkpoint directory, so ``DataFrame.checkpoint`` works too.
+    set with ``SparkContext.setCheckpointDir``).  When none is configured
+    and the session runs in local mode -- as in tests -- a fresh local folder
+    is created and made the checkpoint directory.  A cluster session without
+    one is an error: executors cannot share a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -24,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="strata-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
