@@ -46,18 +46,28 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._catalog = f"{self.root}/_catalog"
+        self._log: list | None = None
+
+    def _read_log(self) -> list:
+        """All catalog entries, read once per store object and then kept current in memory.
+
+        One store object is the only writer of its root, so after the first
+        read every commit is appended to the in-memory copy as well.
+        """
+        if self._log is None:
+            try:
+                log = self.spark.read.schema(CATALOG_SCHEMA).parquet(self._catalog)
+                self._log = [r.asDict() for r in log.collect()]
+            except Exception as exc:  # the log does not exist before the first write
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                self._log = []
+        return self._log
 
     def _entries(self, layer: str, name: str) -> list:
-        try:
-            log = self.spark.read.schema(CATALOG_SCHEMA).parquet(self._catalog)
-        except Exception as exc:  # the log does not exist before the first write
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        rows = (
-            log.where((F.col("layer") == layer) & (F.col("table_name") == name))
-            .orderBy("seq")
-            .collect()
+        rows = sorted(
+            (r for r in self._read_log() if r["layer"] == layer and r["table_name"] == name),
+            key=lambda r: r["seq"],
         )
         live = []
         for r in rows:
@@ -67,29 +77,39 @@ class TableStore:
                 live.append(r)
         return live
 
+    def batch_ids(self, layer: str, name: str) -> set[int]:
+        """Micro-batch ids committed to a table since its last replacement."""
+        return {int(r["kind"][6:]) for r in self._entries(layer, name) if r["kind"].startswith("batch:")}
+
     def exists(self, layer: str, name: str) -> bool:
         return bool(self._entries(layer, name))
 
     def _commit(self, layer: str, name: str, kind: str, path: str, schema: StructType, rows: int):
-        entry = self.spark.createDataFrame(
-            [(layer, name, kind, path, schema.json(), rows, time.time_ns())], CATALOG_SCHEMA
+        row = (layer, name, kind, path, schema.json(), rows, time.time_ns())
+        log = self._read_log()
+        self.spark.createDataFrame([row], CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self._catalog
         )
-        entry.coalesce(1).write.mode("append").parquet(self._catalog)
+        log.append(dict(zip(CATALOG_SCHEMA.names, row)))
 
-    def _write(self, df: DataFrame, layer: str, name: str, kind: str) -> int:
+    def _write(self, df: DataFrame, layer: str, name: str, kind: str, before_commit=None) -> int:
         path = f"{self.root}/{layer}/{name}/snapshot-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         rows = int(obs.get["rows"])
+        if before_commit is not None:
+            before_commit()
         self._commit(layer, name, kind, path, df.schema, rows)
         return rows
 
-    def replace(self, df: DataFrame, layer: str, name: str) -> int:
+    def replace(self, df: DataFrame, layer: str, name: str, before_commit=None) -> int:
         """Replace a table's contents with ``df``; returns the rows written.
 
-        The old snapshot stays readable until the new one is committed.
+        The old snapshot stays readable until the new one is committed;
+        ``before_commit`` (no arguments) runs between the two.  A snapshot
+        written but never committed is ignored by readers.
         """
-        return self._write(df, layer, name, "replace")
+        return self._write(df, layer, name, "replace", before_commit)
 
     def append(self, df: DataFrame, layer: str, name: str) -> int:
         """Add rows without truncating, binding columns by name.
@@ -106,6 +126,22 @@ class TableStore:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         return self._write(df, layer, name, "append" if live else "replace")
 
+    def append_batch(self, df: DataFrame, layer: str, name: str, batch_id: int) -> int:
+        """Append ``df`` as micro-batch ``batch_id``, at most once.
+
+        A batch already committed is skipped, so a stream replaying a batch
+        after a restart does not add its rows twice.  Returns the rows
+        written (0 when skipped).
+        """
+        tag = f"batch:{int(batch_id)}"
+        if any(r["kind"] == tag for r in self._entries(layer, name)):
+            return 0
+        live = self._entries(layer, name)
+        if live:
+            schema = StructType.fromJson(json.loads(live[0]["schema_json"]))
+            df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return self._write(df, layer, name, tag)
+
     def table(self, layer: str, name: str) -> DataFrame:
         """The committed contents of a table."""
         live = self._entries(layer, name)
