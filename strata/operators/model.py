@@ -170,14 +170,18 @@ def _range_stage(df: DataFrame, order_by: Sequence[ColumnLike], num_partitions:
     shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = [_c(c).asc_nulls_first() for c in order_by] + [F.col("__tie").asc()]
-    return (
-        df.withColumn("__tie", F.monotonically_increasing_id())
-        .repartitionByRange(n, *orders)
+    # The input is computed once for both the boundary sample and the
+    # checkpoint; persisted blocks lost with an executor are recomputed.
+    source = df.withColumn("__tie", F.monotonically_increasing_id()).persist()
+    staged = (
+        source.repartitionByRange(n, *orders)
         .sortWithinPartitions(*orders)
         .withColumn("__pos", F.monotonically_increasing_id())
         .drop("__tie")
         .checkpoint(eager=True)
     )
+    source.unpersist()
+    return staged
 
 
 def _part() -> Column:
