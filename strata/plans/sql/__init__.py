@@ -464,14 +464,6 @@ SELECT sls_order_dt AS order_date, count(*) AS line_count, CAST(coalesce(sum(sls
   CAST(coalesce(sum(sls_quantity), 0) AS BIGINT) AS total_quantity
 FROM silver_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1""",
     "stream_dedup_order_lines": "SELECT DISTINCT * FROM crm_sales_details",
-    "upsert_customer_batches": "SELECT * FROM silver_customers",
-    "upsert_product_versions": "SELECT * FROM silver_products",
-    "append_sales_batches": "SELECT * FROM crm_sales_details",
-    "read_feed_csv": """
-SELECT prd_id, nullif(prd_key, '') AS prd_key, nullif(prd_nm, '') AS prd_nm, prd_cost, nullif(prd_line, '') AS prd_line,
-  prd_start_dt, prd_end_dt
-FROM crm_prd_info""",
-    "read_feed_keep_nulls": "SELECT nullif(cid, '') AS cid, nullif(cntry, '') AS cntry FROM erp_loc_a101",
 }
 
 # Column lists used to spell out whole-row grouping per raw table.
@@ -486,15 +478,16 @@ RAW_COLUMNS = {
 }
 
 
+def with_layers(body: str) -> str:
+    """A complete statement: the layer views of :data:`LAYERS` followed by ``body``."""
+    for t, cols in RAW_COLUMNS.items():
+        body = body.replace(f"ALL_COLUMNS_{t}", cols)
+    body = body.strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {LAYERS.strip()},\n{body[5:]}"
+    return f"WITH {LAYERS.strip()}\n{body}"
+
+
 def statements() -> dict[str, str]:
     """Query name -> complete SQL statement over the raw tables."""
-    out = {}
-    for name, body in SIMPLE.items():
-        for t, cols in RAW_COLUMNS.items():
-            body = body.replace(f"ALL_COLUMNS_{t}", cols)
-        body = body.strip()
-        if body.upper().startswith("WITH "):
-            out[name] = f"WITH {LAYERS.strip()},\n{body[5:]}"
-        else:
-            out[name] = f"WITH {LAYERS.strip()}\n{body}"
-    return out
+    return {name: with_layers(body) for name, body in SIMPLE.items()}
