@@ -55,15 +55,18 @@ class TableStore:
         read every commit is appended to the in-memory copy as well.
         """
         if self._log is None:
-            try:
+            if self._catalog_exists():
                 log = self.spark.read.schema(CATALOG_SCHEMA).parquet(self._catalog)
                 self._log = [r.asDict() for r in log.collect()]
-            except Exception as exc:  # the log does not exist before the first write
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
+            else:  # the log does not exist before the first write
                 self._log = []
         return self._log
 
+    def _catalog_exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._catalog)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def _entries(self, layer: str, name: str) -> list:
         rows = sorted(
             (r for r in self._read_log() if r["layer"] == layer and r["table_name"] == name),
