@@ -496,6 +496,14 @@ SELECT table_name, column_name, value, count(*) AS row_count FROM (
   UNION ALL SELECT 'erp_px_cat_g1v2', 'maintenance', maintenance FROM erp_px_cat_g1v2)
 WHERE value IS NOT NULL AND value <> trim(value, ' ')
 GROUP BY 1, 2, 3""",
+    "stream_quarantine_bad_lines": f"""
+SELECT * FROM (
+  SELECT ALL_COLUMNS_crm_sales_details,
+    CASE WHEN {_int_date("sls_order_dt")} IS NULL THEN 'bad_order_date'
+         WHEN sls_prd_key IS NULL OR trim(sls_prd_key, ' ') = '' THEN 'missing_product'
+         WHEN sls_cust_id IS NULL THEN 'missing_customer' END AS reason
+  FROM crm_sales_details)
+WHERE reason IS NOT NULL""",
 }
 
 # Column lists used to spell out whole-row grouping per raw table.
