@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import digests, discriminant, simhash, token_files
+from strata.llm import digests, discriminant, notices, rule_list, simhash, token_files
 from strata.session import run_dir
 
 
@@ -47,3 +47,14 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group all documents by SimHash of three-word shingles at three bits or fewer."""
     groups = simhash.near_duplicates(_table(spark, source_dir, "documents"), shingle=3, radius=3)
     return groups.select("doc_id", "fingerprint", F.col("component_id"))
+
+
+def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge each document by fixed limits and by rules learned from the labelled ones."""
+    docs = _table(spark, source_dir, "documents")
+    return rule_list.judge(docs, rule_list.learn_rules(docs, _table(spark, source_dir, "labels"))).drop("row")
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Search all documents for licence notices, also misspelt ones."""
+    return notices.scan_licenses(_table(spark, source_dir, "documents"))
