@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import digests, discriminant, notices, rule_list, simhash, token_files
+from strata.llm import digests, discriminant, notices, rule_list, secrets, simhash, token_files, urls
 from strata.session import run_dir
 
 
@@ -58,3 +58,13 @@ def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Search all documents for licence notices, also misspelt ones."""
     return notices.scan_licenses(_table(spark, source_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block the URL of every page."""
+    return urls.filter_urls(_table(spark, source_dir, "pages"))
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find secrets in all documents; a source is an owner, and each document a repository of its own."""
+    return secrets.scan_secrets(_table(spark, source_dir, "documents"), owner="source", repository="doc_id")
