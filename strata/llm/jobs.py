@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import digests, discriminant, notices, rule_list, secrets, simhash, token_files, urls
+from strata.llm import digests, discriminant, mixing, notices, rule_list, secrets, simhash, token_files, unigram, urls
 from strata.session import run_dir
 
 
@@ -68,3 +68,30 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find secrets in all documents; a source is an owner, and each document a repository of its own."""
     return secrets.scan_secrets(_table(spark, source_dir, "documents"), owner="source", repository="doc_id")
+
+
+#: Share of a training corpus's tokens by domain, as labelled documents tell them.
+MIXTURE = {"civil": 0.97, "toxic": 0.03}
+
+
+def mixing_rates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """How often to take each of ``docs`` for toxic text to have its small share; no document more than once."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, "civil")
+    labelled = _table(spark, source_dir, "labels").select("doc_id", domain.alias("domain"))
+    return mixing.mix_sources(docs, labelled, MIXTURE, anchor="civil", most=1.0)
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the rate of each document to the target mixture."""
+    return mixing_rates(spark, _table(spark, source_dir, "documents"), source_dir).drop("key", "tie")
+
+
+def pieces() -> unigram.Vocabulary:
+    """The vocabulary of the SentencePiece jobs; its model gives merge ranks for scores."""
+    return unigram.read_vocabulary(_tokenizer("piece_bpe_32k.model"), ranked=True)
+
+
+def sentence_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode all documents into SentencePiece ids and decode these again."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return unigram.tokenize(docs, pieces()).select("doc_id", "n_tokens", "ids", "decoded")

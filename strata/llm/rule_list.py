@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.statistics import text_statistics
+from strata.llm.texts import labelled_texts
 
 #: Labelled texts that a list is learned from at most.
 LEARN_ROWS = 20_000
@@ -138,11 +139,7 @@ def learn_rules(docs: DataFrame, labels: DataFrame, rows: int = LEARN_ROWS) -> l
     ``labels`` has doc_id and quality (1 good, else poor; null isn't learned
     from).  Without labelled texts of both kinds the list is empty.
     """
-    marked = labels.where(F.col("quality").isNotNull()).select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), (F.col("quality") != 1).alias("poor")
-    )
-    chosen = marked.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id")
+    texts = labelled_texts(docs, labels.select("doc_id", (F.col("quality") != 1).alias("poor")), "poor", rows)
     placed = texts.select("doc_id", "poor", text_statistics(F.col("text")).alias("counts"))
     names = list(shares(F.col("counts")))
     found = (

@@ -59,6 +59,19 @@ def only_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return keyed.join(kept.select("key", "tie"), ["key", "tie"], "left_semi").dropDuplicates(["key", "tie"]).select("row.*")
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """doc_id, text and ``label`` of labelled documents, for learning.
+
+    ``labels`` has doc_id and the column ``label``.  Up to ``rows`` ids are
+    chosen by a hash, so the chosen labels can be sent to all tasks.  A null
+    label isn't learned from; of several labels of an id one counts.
+    """
+    marked = labels.where(F.col(label).isNotNull()).select(F.col("doc_id").cast("bigint").alias("doc_id"), label)
+    chosen = marked.groupBy("doc_id").agg(F.min(label).alias(label)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.join(F.broadcast(chosen), "doc_id")
+
+
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of a text column with about ``limit`` bytes each.
 
