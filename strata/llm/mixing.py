@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterator
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,21 @@ SLOTS = 1 << 16
 #: Rates this close to a whole number count as it, so that noise of the fit drops no document.
 ROUNDING = 0.05
 PASSES = 30
-#: Occurrences of a word that weigh as much as the assumption that it tells nothing.
-PRIOR = 10.0
+#: How much more likely a slot's counts must be with the domains apart than alike (log likelihood ratio).
+EVIDENCE = 14.0
+
+
+class WordModel(NamedTuple):
+    """Slots whose words tell domains apart, and what they say.
+
+    ``place`` gives a slot's row in ``present``, or -1.  ``present`` has the
+    evidence for each domain of having the slot's words over lacking them, and
+    ``absent`` that of a text that lacks them all.
+    """
+
+    place: np.ndarray
+    present: np.ndarray
+    absent: np.ndarray
 
 
 def _slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,40 +57,57 @@ def _slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (slots[codes] if len(codes) else codes), words.bounds
 
 
-def learn_words(labelled: DataFrame, domains: list[str]) -> np.ndarray:
-    """How much each slot's words speak for each domain (one row for each), from ``text`` and ``domain``.
+def word_model(texts: np.ndarray, having: np.ndarray) -> WordModel:
+    """The model from each domain's number of ``texts`` and of those ``having`` words of each slot."""
+    known = texts[:, None] + 0.0
+    share = having.sum(axis=0) / max(texts.sum(), 1)
+    apart = sum(
+        xlogy(part, part / np.maximum(known * level, 1e-300)).sum(axis=0)
+        for part, level in ((having, share), (known - having, 1 - share))
+    )
+    chosen = np.flatnonzero(apart > EVIDENCE)
+    # Half a text more on either side keeps all probabilities from 0 and 1.
+    odds = (having[:, chosen] + 0.5) / (known + 1)
+    place = np.full(SLOTS, -1)
+    place[chosen] = np.arange(len(chosen))
+    prior = np.log((texts + 0.5) / (texts + 0.5).sum())
+    return WordModel(place, np.log(odds / (1 - odds)).T, prior + np.log(1 - odds).sum(axis=1))
 
-    This is the log of a slot's count in the domain over the count expected if
-    all domains were alike, with :data:`PRIOR` added to both, so rare words say little.
-    """
+
+def xlogy(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """``x * log(y)``, 0 where ``x`` is 0."""
+    return x * np.log(np.where(x > 0, y, 1.0))
+
+
+def learn_words(labelled: DataFrame, domains: list[str]) -> WordModel:
+    """Learn from ``text`` and ``domain`` by how many texts of each domain have a word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(domains), SLOTS), np.int64)
+        # The last place counts texts.
+        totals = np.zeros((len(domains), SLOTS + 1), np.int64)
         for batch in batches:
             for k, name in enumerate(domains):
                 chosen = batch.filter(pa.compute.equal(batch.column("domain"), name))
+                totals[k, SLOTS] += len(chosen)
                 for part in slices(chosen.column("text")):
-                    totals[k] += np.bincount(_slots(part)[0], minlength=SLOTS)
+                    slots, bounds = _slots(part)
+                    text = np.repeat(np.arange(len(part)), np.diff(bounds))
+                    totals[k, :SLOTS] += np.bincount(np.unique(text * SLOTS + slots) % SLOTS, minlength=SLOTS)
         k, slot = np.nonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(slot), pa.array(totals[k, slot])], names=["k", "slot", "n"])
 
     counted = labelled.select("domain", "text").mapInArrow(count, "k bigint, slot bigint, n bigint")
     # At most one row for each domain and slot.
     rows = counted.groupBy("k", "slot").agg(F.sum("n").alias("n")).collect()
-    totals = np.zeros((len(domains), SLOTS))
+    totals = np.zeros((len(domains), SLOTS + 1))
     for row in rows:
-        totals[row["k"], row["slot"]] += row["n"]
-    expected = totals.sum(axis=1, keepdims=True) * totals.sum(axis=0) / max(totals.sum(), 1)
-    return np.log((totals + PRIOR) / (expected + PRIOR))
+        totals[row["k"], row["slot"]] = row["n"]
+    return word_model(totals[:, SLOTS], totals[:, :SLOTS])
 
 
-def memberships(text: Column, model: np.ndarray) -> Column:
-    """A struct of a text's number of words and its probability for each domain.
-
-    The evidence of ``n`` words counts as that of the square root of ``n``, as
-    words of one text aren't independent.  A text without words belongs to all
-    domains alike.
-    """
+def memberships(text: Column, model: WordModel) -> Column:
+    """A struct of a text's number of words and its probability for each domain."""
+    domains = len(model.absent)
 
     def belong(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.struct([("n_tokens", pa.int64()), ("shares", pa.list_(pa.float64()))])
@@ -85,13 +116,15 @@ def memberships(text: Column, model: np.ndarray) -> Column:
             for part in slices(column):
                 slots, bounds = _slots(part)
                 counts = np.diff(bounds)
-                text = np.repeat(np.arange(len(part)), counts)
-                evidence = np.array([np.bincount(text, weights=logs[slots], minlength=len(part)) for logs in model])
-                evidence /= np.sqrt(np.maximum(counts, 1))
-                odds = np.exp(evidence - evidence.max(axis=0))
-                shares = (odds / odds.sum(axis=0)).T
-                ends = pa.array(np.arange(len(part) + 1) * len(model), pa.int32())
-                lists = pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(shares).ravel()))
+                text, place = np.repeat(np.arange(len(part)), counts), model.place[slots]
+                width = len(model.present) + 1
+                found = np.unique((text * width + place)[place >= 0])
+                log = np.tile(model.absent, (len(part), 1))
+                np.add.at(log, found // width, model.present[found % width])
+                odds = np.exp(log - log.max(axis=1, keepdims=True))
+                shares = odds / odds.sum(axis=1, keepdims=True)
+                ends = pa.array(np.arange(len(part) + 1) * domains, pa.int32())
+                lists = pa.ListArray.from_arrays(ends, pa.array(shares.ravel()))
                 parts.append(pa.StructArray.from_arrays([pa.array(counts, pa.int64()), lists], ["n_tokens", "shares"]))
             yield pa.concat_arrays(parts)
 

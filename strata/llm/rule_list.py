@@ -109,21 +109,22 @@ def _prune(rule: Rule, points: np.ndarray, poor: np.ndarray, names: list[str]) -
         covered = poor[holds(part, points, names)]
         return (2 * covered.sum() - len(covered)) / (len(covered) + 1)
 
-    return max((rule[:k] for k in range(1, len(rule) + 1)), key=value)
+    return max((rule[:k] for k in range(1, len(rule) + 1)), key=value, default=rule)
 
 
 def learn(points: np.ndarray, poor: np.ndarray, names: list[str]) -> list[Rule]:
-    """Rules for poor texts in the order found; rows are split into thirds by position."""
+    """Rules for poor texts in the order found; rows are split into thirds by position.
+
+    Where a rule is wrong too often, pruned or not, one grown on all rows takes its place.
+    """
     rules: list[Rule] = []
     held = np.arange(len(points)) % 3 == 0
     while poor.sum() >= SUPPORT:
         grown = _grow(points[~held], poor[~held], names)
-        if not grown:
-            break
         best = None
-        for rule in (_prune(grown, points[held], poor[held], names), grown):
+        for rule in (_prune(grown, points[held], poor[held], names), grown, _grow(points, poor, names)):
             covered = holds(rule, points, names)
-            if poor[covered].sum() >= SUPPORT and poor[covered].mean() >= PRECISION:
+            if rule and poor[covered].sum() >= SUPPORT and poor[covered].mean() >= PRECISION:
                 best = rule, covered
                 break
         if best is None:
