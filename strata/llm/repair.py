@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from strata.llm.texts import ragged
+
 
 class Grammar(NamedTuple):
     """``symbols`` from ``first`` on stand for a pair of earlier symbols."""
@@ -96,14 +98,20 @@ def compress(ids: np.ndarray, first: int, least: int = 16) -> Grammar:
 def expand(grammar: Grammar, symbols: np.ndarray | None = None) -> np.ndarray:
     """The token ids of ``symbols``, by default of the whole sequence."""
     symbols = grammar.symbols if symbols is None else symbols
-    while (ruled := symbols >= grammar.first).any():
-        where = np.cumsum(ruled) - ruled + np.arange(len(symbols))
-        out = np.empty(len(symbols) + int(ruled.sum()), np.int64)
-        out[where] = symbols
-        rules = symbols[ruled] - grammar.first
-        out[where[ruled]], out[where[ruled] + 1] = grammar.left[rules], grammar.right[rules]
-        symbols = out
-    return symbols
+    first, spans = grammar.first, grammar.lengths
+    # All tokens, then each rule's expansion, which starts as its pair.
+    rules = np.column_stack((grammar.left, grammar.right)).ravel()
+    while (ruled := rules >= first).any():
+        where = np.cumsum(ruled) - ruled + np.arange(len(rules))
+        longer = np.empty(len(rules) + int(ruled.sum()), np.int64)
+        longer[where] = rules
+        inner = rules[ruled] - first
+        longer[where[ruled]], longer[where[ruled] + 1] = grammar.left[inner], grammar.right[inner]
+        rules = longer
+    texts = np.concatenate((np.arange(first), rules))
+    starts = np.concatenate((np.arange(first), first + np.cumsum(spans) - spans))
+    lengths = np.concatenate((np.ones(first, np.int64), spans))
+    return texts[ragged(starts[symbols], lengths[symbols])]
 
 
 def tokens_between(grammar: Grammar, start: int, stop: int) -> np.ndarray:

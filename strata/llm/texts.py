@@ -152,8 +152,10 @@ def join_words(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions ``starts[i] .. starts[i] + lengths[i] - 1`` for each ``i``, one after another."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+    ends = np.cumsum(lengths, dtype=starts.dtype)
+    places = np.arange(int(ends[-1]) if len(ends) else 0, dtype=starts.dtype)
+    places += np.repeat(starts - ends + lengths.astype(starts.dtype, copy=False), lengths)
+    return places
 
 
 def per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -74,11 +74,12 @@ class Encoder:
         for k, x in zip(other, coded, strict=True):
             found[k] = x.ids
         self.known.update((pieces[k], found[k]) for k in new)
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.int64, int(lengths.sum()))
+        # A slice has fewer ids than bytes, so 32 bits do for their places.
+        lengths = np.fromiter(map(len, found), np.int32, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))
         each = lengths[codes]
         ends = np.concatenate(([0], np.cumsum(each)))
-        return ids[ragged((np.cumsum(lengths) - lengths)[codes], each)], np.diff(ends[words.bounds])
+        return ids[ragged((np.cumsum(lengths, dtype=np.int32) - lengths)[codes], each)], np.diff(ends[words.bounds])
 
 
 @lru_cache(maxsize=2)
