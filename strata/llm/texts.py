@@ -80,12 +80,17 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     column = pc.fill_null(column.cast(pa.large_string()), "")
     if not len(column):
         return
-    ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < len(column):
+    for start, stop in ranges(pc.binary_length(column).to_numpy(zero_copy_only=False), limit):
+        yield column.slice(start, stop - start)
+
+
+def ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of rows with a total size of about ``limit`` each."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
-        yield column.slice(start, stop - start)
+        yield start, stop
         start = stop
 
 

@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.texts import ragged, slices, utf8
+from strata.llm.texts import ragged, ranges, slices, utf8
 
 MARKER = "▁"
 #: Text bytes that are encoded together; each distinct stretch among them is cut once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: Token ids that are decoded together.
+SLICE_IDS = 1 << 20
 #: How far a character without a piece scores below the rarest piece.
 FALLBACK = 10.0
 
@@ -250,14 +252,20 @@ def decode(ids: Column, words: Vocabulary) -> Column:
     sizes = np.array([len(piece) for piece in words.pieces])
     places, letters = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(words.pieces), np.uint8)
 
+    def joined(column: pa.Array) -> list[str]:
+        numbers = column.flatten().to_numpy(zero_copy_only=False)
+        counts = np.concatenate(([0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))))
+        raw = letters[ragged(places[numbers], sizes[numbers])].tobytes()
+        ends = np.concatenate(([0], np.cumsum(sizes[numbers])))[counts].tolist()
+        return [raw[a:b][1:].decode("utf-8", "replace") for a, b in zip(ends, ends[1:], strict=False)]
+
     def texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             column = column.fill_null([]) if column.null_count else column
-            numbers = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            counts = np.concatenate(([0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))))
-            raw = letters[ragged(places[numbers], sizes[numbers])].tobytes()
-            ends = np.concatenate(([0], np.cumsum(sizes[numbers])))[counts].tolist()
-            yield pa.array([raw[a:b][1:].decode("utf-8", "replace") for a, b in zip(ends, ends[1:], strict=False)], pa.string())
+            parts = [pa.array([], pa.large_string())]
+            for start, stop in ranges(column.value_lengths().to_numpy(zero_copy_only=False), SLICE_IDS):
+                parts.append(pa.array(joined(column.slice(start, stop - start)), pa.large_string()))
+            yield pa.concat_arrays(parts)
 
     texts.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(texts, "string")(ids)
