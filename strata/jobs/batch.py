@@ -367,8 +367,7 @@ def invalid_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact lines without a dimension row, by failing business key."""
     star = _star(spark, source_dir)
-    fact = gold.fact_sales(star.sales, star.dim_products, star.dim_customers, keep_business_keys=True)
-    return checks.orphan_fact_keys(fact)
+    return checks.orphan_fact_keys(star.sales, star.dim_products, star.dim_customers)
 
 
 def dimension_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -414,7 +413,7 @@ def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
         "unused_categories": checks.unused_categories(raw.erp_px_cat_g1v2, products),
         "products_without_category": checks.products_without_category(products, raw.erp_px_cat_g1v2),
         "invalid_sales_dates": checks.invalid_sales_dates(raw),
-        "orphan_fact_keys": checks.orphan_fact_keys(fact),
+        "orphan_fact_keys": checks.orphan_fact_keys(star.sales, star.dim_products, star.dim_customers),
         "conform_violations": checks.conform_violations(raw),
     }
     return checks.scorecard(results)

@@ -6,14 +6,13 @@ output and checkpoint folders under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.plans import gold
 from strata.plans.raw import read_raw
 from strata.plans.schemas import CRM_CUST_INFO, CRM_SALES_DETAILS
-from strata.session import run_dir
+from strata.session import is_folder, run_dir
 from strata.sources.store import TableStore
 from strata.streaming import sales as streams
 
@@ -21,7 +20,7 @@ from strata.streaming import sales as streams
 def _lines(spark: SparkSession, source_dir: str, name: str, schema) -> DataFrame:
     """Stream one feed table: its folder if it is one, else its file within ``source_dir``."""
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return streams.read_stream(spark, path, schema)
     return streams.read_stream(spark, source_dir, schema, file_pattern=f"{name}.parquet")
 
@@ -63,7 +62,7 @@ def stream_quarantine_bad_lines(spark: SparkSession, source_dir: str) -> DataFra
     lines = _lines(spark, source_dir, "crm_sales_details", CRM_SALES_DETAILS)
     streams.stream_quarantine_bad_lines(lines, store, chk)
     if not store.exists("streams", "sales_quarantine"):
-        return spark.createDataFrame([], CRM_SALES_DETAILS.add("reason", "string"))
+        return spark.createDataFrame([], StructType([*CRM_SALES_DETAILS.fields, StructField("reason", StringType())]))
     return store.table("streams", "sales_quarantine")
 
 

@@ -233,26 +233,23 @@ def invalid_sales_dates(raw: RawTables) -> DataFrame:
     return found.select("sls_ord_num", "sls_prd_key", "p.column_name", "p.raw_value", "p.problem")
 
 
-def orphan_fact_keys(fact_with_keys: DataFrame) -> DataFrame:
-    """Fact lines with no product or customer surrogate key, by failing business key.
+def orphan_fact_keys(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Clean order lines whose product or customer has no dimension row, by failing business key.
 
-    ``fact_with_keys`` is the fact built with its business keys kept
-    (``sls_prd_key`` and ``sls_cust_id``).  One pass emits a product and a
-    customer problem per line as needed, then one aggregation counts them.
+    Lines are counted by key first, so a frequent or NULL key is one row in the
+    join, and a key that repeats in a dimension counts no line twice.
     """
-    p = F.when(
-        F.col("product_key").isNull(),
-        F.struct(F.lit("product").alias("key_type"), F.col("sls_prd_key").alias("business_key")),
-    )
-    c = F.when(
-        F.col("customer_key").isNull(),
-        F.struct(
-            F.lit("customer").alias("key_type"),
-            F.col("sls_cust_id").cast("string").alias("business_key"),
-        ),
+
+    def unmatched(kind: str, column: str, key, known: DataFrame) -> DataFrame:
+        counted = sales.groupBy(F.col(column).alias("business_key")).agg(F.count(F.lit(1)).alias("line_count"))
+        missing = counted.join(known, key == known["known_key"], "left_anti")
+        return missing.select(F.lit(kind).alias("key_type"), F.col("business_key").cast("string"), "line_count")
+
+    products = dim_products.select(match_key("product_number").alias("known_key"))
+    customers = dim_customers.select(F.col("customer_id").alias("known_key"))
+    return unmatched("product", "sls_prd_key", match_key("business_key"), products).unionByName(
+        unmatched("customer", "sls_cust_id", F.col("business_key"), customers)
     )
-    found = fact_with_keys.select(F.explode(F.filter(F.array(p, c), lambda x: x.isNotNull())).alias("k"))
-    return found.groupBy("k.key_type", "k.business_key").agg(F.count(F.lit(1)).alias("line_count"))
 
 
 def dimension_key_checks(dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ class Loader:
             hook = (lambda: self.on_commit(layer, name)) if self.on_commit else None
             rows = self.store.replace(build(), layer, name, before_commit=hook)
         except Exception as exc:
-            self._audit(layer, name, "failed", None, time.monotonic() - start, f"{type(exc).__name__}: {exc}"[:2000])
+            self._audit(layer, name, "failed", None, time.monotonic() - start, f"{type(exc).__name__}: {exc}")
             raise
         self._audit(layer, name, "ok", rows, time.monotonic() - start, None)
         return rows

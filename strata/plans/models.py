@@ -46,7 +46,7 @@ def customer_kmeans_segments(
         "*",
         F.col("recency_days").cast("double").alias("__r"),
         F.log1p(F.col("frequency").cast("double")).alias("__f"),
-        F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("__m"),
+        (F.signum("monetary") * F.log1p(F.abs(F.col("monetary").cast("double")))).alias("__m"),
     )
     feats = feats.na.fill(0.0, ["__r", "__f", "__m"])
     pipeline = Pipeline(

@@ -445,13 +445,11 @@ UNION ALL SELECT sls_ord_num, sls_prd_key, 'sls_order_dt', sls_order_dt, 'after_
 UNION ALL SELECT sls_ord_num, sls_prd_key, 'sls_order_dt', sls_order_dt, 'after_due' FROM p
   WHERE p_sls_ship_dt IS NOT NULL AND p_sls_due_dt IS NOT NULL AND p_sls_order_dt > p_sls_due_dt""",
     "orphan_fact_keys": f"""
-WITH f AS (
-  SELECT s.sls_prd_key, s.sls_cust_id, p.product_key, c.customer_key FROM silver_sales s
-  LEFT JOIN dim_products p ON {_key("s.sls_prd_key")} = {_key("p.product_number")}
-  LEFT JOIN dim_customers c ON s.sls_cust_id = c.customer_id)
 SELECT key_type, business_key, count(*) AS line_count FROM (
-  SELECT 'product' AS key_type, sls_prd_key AS business_key FROM f WHERE product_key IS NULL
-  UNION ALL SELECT 'customer', CAST(sls_cust_id AS VARCHAR) FROM f WHERE customer_key IS NULL)
+  SELECT 'product' AS key_type, sls_prd_key AS business_key FROM silver_sales s
+  WHERE NOT EXISTS (SELECT 1 FROM dim_products p WHERE {_key("s.sls_prd_key")} = {_key("p.product_number")})
+  UNION ALL SELECT 'customer', CAST(sls_cust_id AS VARCHAR) FROM silver_sales s
+  WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE s.sls_cust_id = c.customer_id))
 GROUP BY 1, 2""",
     "stream_sales_to_silver": "SELECT * FROM silver_sales",
     "stream_latest_customers": "SELECT * FROM silver_customers",

@@ -10,6 +10,7 @@ ingest parallelises with the number of file splits.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -26,9 +27,19 @@ def _reader(spark: SparkSession, schema: StructType, sep: str, header: bool, mod
         .option("nullValue", "")
         .option("dateFormat", "yyyy-MM-dd")
         .option("mode", mode)
+        .option("columnPruning", False)
     )
 
 
+def _whole(df: DataFrame) -> DataFrame:
+    """The same rows, with every field parsed even where a query needs few columns or none.
+
+    Every hash passes the condition, but Spark has to read all fields for it,
+    so a malformed one can't slip through a count.
+    """
+    return df.where(F.hash(*df.columns) >= -(1 << 31))
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -43,7 +54,7 @@ def read_delimited(
     return is left in the last field.  Text in a numeric or date field, or a
     row with too few or too many fields, fails the read (``mode="FAILFAST"``).
     """
-    return _reader(spark, schema, sep, header, mode).csv(path)
+    return _whole(_reader(spark, schema, sep, header, mode).csv(path))
 
 
 def read_keep_nulls(
@@ -64,4 +75,4 @@ def read_keep_nulls(
     reader = _reader(spark, schema, sep, header, mode)
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
-    return reader.csv(path)
+    return _whole(reader.csv(path))

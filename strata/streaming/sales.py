@@ -96,12 +96,13 @@ def daily_sales_updates(lines: DataFrame, lateness_days: int = 90) -> DataFrame:
 
     The order date is the event time; the watermark trails the latest order
     date by the allowed lateness, so state for a day is dropped once no line
-    for it can still arrive.
+    for it can still arrive.  Spark drops rows at the watermark itself, so it
+    trails by one day more.
     """
     clean = silver.clean_sales_columns(lines).where(F.col("sls_order_dt").isNotNull())
     ts = clean.withColumn("event_time", F.col("sls_order_dt").cast("timestamp"))
     return (
-        ts.withWatermark("event_time", f"{int(lateness_days)} days")
+        ts.withWatermark("event_time", f"{int(lateness_days) + 1} days")
         .groupBy("event_time")
         .agg(
             F.count(F.lit(1)).alias("line_count"),
@@ -156,20 +157,25 @@ def distinct_lines(lines: DataFrame, copy_delay_days: int = 30, lateness_days: i
 
     Lines with a valid order date are deduplicated within an event-time
     watermark of lateness plus copy delay, so a line is remembered only while
-    a copy can still arrive.  Lines without a usable order date carry no event
-    time; they are deduplicated on the line itself without expiry (they are
-    a small share of lines).
+    a copy can still arrive.  Lines without a usable order date count from
+    when they arrive, and are remembered for the copy delay.
     """
     cols = SALES_COLUMNS
     event = int_to_date("sls_order_dt").cast("timestamp")
     dated = (
         lines.where(event.isNotNull())
         .withColumn("event_time", event)
-        .withWatermark("event_time", f"{int(lateness_days + copy_delay_days)} days")
+        .withWatermark("event_time", f"{int(lateness_days + copy_delay_days) + 1} days")
+        .dropDuplicatesWithinWatermark(cols)
+        .select(*cols)
+    )
+    undated = (
+        lines.where(event.isNull())
+        .withColumn("arrival", F.current_timestamp())
+        .withWatermark("arrival", f"{int(copy_delay_days) + 1} days")
         .dropDuplicatesWithinWatermark(cols)
         .select(*cols)
     )
-    undated = lines.where(event.isNull()).dropDuplicates(cols).select(*cols)
     return dated.unionByName(undated)
 
 

@@ -26,19 +26,25 @@ def write_text(folder: str, name: str, text: str) -> str:
 # Product feed rows made up for these tests, CRLF line ends, no final line end.
 GOOD_PRODUCTS = (
     "prd_id,prd_key,prd_nm,prd_cost,prd_line,prd_start_dt,prd_end_dt\r\n"
-    "1,CO-RF-FR-R92B-58, HL Road Frame ,,R ,2003-07-01,\r\n"
-    "2,AC-HE-HL-U509, ,5, ,2011-07-01,2007-12-28"
+    "71,QZ-LN-VX-3306-TK, Fern Lantern ,,T ,2016-02-09,\r\n"
+    "94,KW-ST-JJ-0048, ,37, ,2018-05-16,2015-11-30"
 )
 
 
 def test_csv_keeps_padding_and_fails_on_bad_rows(spark, scratch):
     path = write_text(scratch + "/good", "p.csv", GOOD_PRODUCTS)
     got = sorted(tuple(r) for r in read_delimited(spark, path, CRM_PRD_INFO).collect())
-    assert got[0] == (1, "CO-RF-FR-R92B-58", " HL Road Frame ", None, "R ", dt.date(2003, 7, 1), None)
-    assert got[1][2] == " " and got[1][4] == " " and got[1][6] == dt.date(2007, 12, 28)
+    assert got[0] == (71, "QZ-LN-VX-3306-TK", " Fern Lantern ", None, "T ", dt.date(2016, 2, 9), None)
+    assert got[1][2] == " " and got[1][4] == " " and got[1][6] == dt.date(2015, 11, 30)
     bad = write_text(scratch + "/bad", "p.csv", GOOD_PRODUCTS + "\r\nthree,X,Y,1,R,2020-01-01,")
     with pytest.raises(Exception):
         read_delimited(spark, bad, CRM_PRD_INFO).collect()
+    short = write_text(scratch + "/short", "p.csv", GOOD_PRODUCTS + "\r\n5,X,Y")
+    for path in (bad, short):
+        with pytest.raises(Exception):
+            read_delimited(spark, path, CRM_PRD_INFO).count()
+        with pytest.raises(Exception):
+            read_delimited(spark, path, CRM_PRD_INFO).select("prd_id").collect()
 
 
 def test_failed_load_keeps_old_table_and_is_audited(spark, scratch, data_dir):

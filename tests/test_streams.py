@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from strata.jobs import batch
+from strata.jobs import streams as jobs
 from strata.plans.schemas import CRM_SALES_DETAILS
 from strata.sources.store import TableStore
 from strata.streaming import sales as streams
 
 
 def split_into_files(spark, src: str, folder: str, parts: int) -> list[str]:
-    """Write the order lines as ``parts`` folders of files, in order-date order."""
+    """Write the order lines as ``parts`` folders of files, split by hash."""
     raw = spark.read.schema(CRM_SALES_DETAILS).parquet(f"{src}/crm_sales_details.parquet")
     bucket = F.pmod(F.xxhash64(*raw.columns), F.lit(parts))
     out = []
@@ -54,3 +55,22 @@ def test_latest_customers_and_daily_totals_streams(spark, scratch, data_dir):
     daily = store.table("streams", "daily_sales")
     clean = batch.silver_sales(spark, src).where(F.col("sls_order_dt").isNotNull())
     assert daily.agg(F.sum("line_count")).first()[0] == clean.count()
+
+
+def test_late_lines_count_after_newer_ones(spark, scratch):
+    """Order lines made up for this test; the second batch is exactly 90 days late."""
+    store = TableStore(spark, f"{scratch}/store")
+    for k, day in enumerate([20200401, 20200102, 20200401]):
+        line = ("SO1", "P", 1, day, day, day, 5, 1, 5)
+        spark.createDataFrame([line], CRM_SALES_DETAILS).coalesce(1).write.parquet(f"{scratch}/in/b{k}")
+        lines = streams.read_stream(spark, f"{scratch}/in/*", CRM_SALES_DETAILS)
+        streams.stream_daily_sales(lines, store, f"{scratch}/chk")
+    daily = store.table("streams", "daily_sales")
+    assert {str(r["order_date"]): r["line_count"] for r in daily.collect()} == {"2020-01-02": 1, "2020-04-01": 2}
+
+
+def test_streams_read_files_folders_and_uris(spark, scratch, data_dir):
+    table = spark.read.schema(CRM_SALES_DETAILS).parquet(f"{data_dir}/odd/crm_sales_details.parquet")
+    table.repartition(3).write.parquet(f"{scratch}/crm_sales_details.parquet")
+    for source in (f"{data_dir}/odd", scratch, f"file://{scratch}"):
+        assert jobs.stream_sales_to_silver(spark, source).count() == table.count()
