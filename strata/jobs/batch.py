@@ -398,7 +398,6 @@ def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     star = gold.build_star(raw)
     products = star.products
-    fact = gold.fact_sales(star.sales, star.dim_products, star.dim_customers, keep_business_keys=True)
     results = {
         "customer_id_violations": checks.customer_id_violations(raw),
         "product_id_violations": checks.product_id_violations(raw),

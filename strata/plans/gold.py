@@ -147,7 +147,6 @@ def fact_sales(
     customers: DataFrame,
     product_attributes: Sequence[str] = (),
     customer_attributes: Sequence[str] = (),
-    keep_business_keys: bool = False,
 ) -> DataFrame:
     """Order lines with product and customer surrogate keys.
 
@@ -175,7 +174,6 @@ def fact_sales(
     joined = s.join(p, (s["__pk"] == p["__dpk"]) & (s["__ps"] == p["__dps"]), "left").join(
         c, (F.col("sls_cust_id") == c["__dck"]) & (F.col("__cs") == c["__dcs"]), "left"
     )
-    business = ["sls_prd_key", "sls_cust_id"] if keep_business_keys else []
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -188,7 +186,6 @@ def fact_sales(
         F.col("sls_price").alias("price"),
         *product_attributes,
         *customer_attributes,
-        *business,
     )
 
 
