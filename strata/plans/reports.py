@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from strata.functions.keys import match_key
 from strata.operators.model import prefix_sum
 from strata.plans.schemas import DEFAULT_AS_OF
+from strata.session import shared_dir
 
 
 def _month(c: str | Column) -> Column:
@@ -644,12 +645,17 @@ def rank_scores(
 
 
 def rfm_scores(fact: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Recency, frequency and monetary value per customer with 1-5 rank scores."""
+    """Recency, frequency and monetary value per customer with 1-5 rank scores.
+
+    The table of customers is written once, as every ranking reads it again.
+    """
+    shared_dir(fact.sparkSession)
     per = _customer_history(fact).groupBy("customer_key").agg(
         F.datediff(_as_of(as_of), F.max("order_date")).cast("int").alias("recency_days"),
         F.count_distinct("order_number").alias("frequency"),
         _sum0("sales_amount").alias("monetary"),
     )
+    per = per.checkpoint(eager=True)
     scored = rank_scores(per, "recency_days", "r_score", larger_is_lower=True)
     scored = rank_scores(scored, "frequency", "f_score")
     scored = rank_scores(scored, "monetary", "m_score")
