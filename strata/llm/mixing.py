@@ -30,21 +30,21 @@ SLOTS = 1 << 16
 #: Rates this close to a whole number count as it, so that noise of the fit drops no document.
 ROUNDING = 0.05
 PASSES = 30
-#: How much more likely a slot's counts must be with the domains apart than alike (log likelihood ratio).
-EVIDENCE = 14.0
+#: Rounds in which the number of telling slots is estimated.
+ESTIMATES = 10
 
 
 class WordModel(NamedTuple):
-    """Slots whose words tell domains apart, and what they say.
+    """What the words of each slot say about a text's domain.
 
-    ``place`` gives a slot's row in ``present``, or -1.  ``present`` has the
-    evidence for each domain of having the slot's words over lacking them, and
-    ``absent`` that of a text that lacks them all.
+    ``present`` has for each slot the evidence for each domain of having its
+    words over lacking them, and ``absent`` that of a text that lacks them all.
+    ``prior`` is each domain's share before any word is seen.
     """
 
-    place: np.ndarray
     present: np.ndarray
     absent: np.ndarray
+    prior: np.ndarray
 
 
 def _slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,25 +58,33 @@ def _slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_model(texts: np.ndarray, having: np.ndarray) -> WordModel:
-    """The model from each domain's number of ``texts`` and of those ``having`` words of each slot."""
-    known = texts[:, None] + 0.0
-    share = having.sum(axis=0) / max(texts.sum(), 1)
-    apart = sum(
-        xlogy(part, part / np.maximum(known * level, 1e-300)).sum(axis=0)
-        for part, level in ((having, share), (known - having, 1 - share))
-    )
-    chosen = np.flatnonzero(apart > EVIDENCE)
+    """The model from each domain's number of ``texts`` and of those ``having`` words of each slot.
+
+    A slot's evidence counts by the probability that its words tell the domains
+    apart, so a few labelled texts give weak words some weight and chance
+    differences next to none.  If no slot does so more likely than not, the
+    texts don't tell the domains apart, and each has the prior shares.
+    """
+    known, seen = texts[:, None] + 0.0, having.any(axis=0)
+    apart = log_chance(having, known).sum(axis=0) - log_chance(having.sum(axis=0), known.sum(axis=0))
+    telling = 1.0
+    # How many slots tell domains apart follows from their probabilities, and these from it.
+    for _ in range(ESTIMATES):
+        weight = seen / (1 + seen.sum() / telling * np.exp(-np.minimum(apart, 500)))
+        telling = max(1.0, weight.sum())
+    weight *= weight.max() > 0.5
     # Half a text more on either side keeps all probabilities from 0 and 1.
-    odds = (having[:, chosen] + 0.5) / (known + 1)
-    place = np.full(SLOTS, -1)
-    place[chosen] = np.arange(len(chosen))
-    prior = np.log((texts + 0.5) / (texts + 0.5).sum())
-    return WordModel(place, np.log(odds / (1 - odds)).T, prior + np.log(1 - odds).sum(axis=1))
+    odds = (having + 0.5) / (known + 1)
+    prior = (texts + 0.5) / (texts + 0.5).sum()
+    absent = np.log(prior) + (weight * np.log(1 - odds)).sum(axis=1)
+    return WordModel((weight * np.log(odds / (1 - odds))).T, absent, prior)
 
 
-def xlogy(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """``x * log(y)``, 0 where ``x`` is 0."""
-    return x * np.log(np.where(x > 0, y, 1.0))
+def log_chance(having: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Log probability that just these of ``texts`` have a word whose share is unknown (Jeffreys prior)."""
+    numbers = np.arange(int(texts.max()))
+    halves, wholes = (np.concatenate(([0.0], np.cumsum(np.log(numbers + x)))) for x in (0.5, 1.0))
+    return halves[having.astype(int)] + halves[(texts - having).astype(int)] - wholes[texts.astype(int)]
 
 
 def learn_words(labelled: DataFrame, domains: list[str]) -> WordModel:
@@ -116,11 +124,9 @@ def memberships(text: Column, model: WordModel) -> Column:
             for part in slices(column):
                 slots, bounds = _slots(part)
                 counts = np.diff(bounds)
-                text, place = np.repeat(np.arange(len(part)), counts), model.place[slots]
-                width = len(model.present) + 1
-                found = np.unique((text * width + place)[place >= 0])
-                log = np.tile(model.absent, (len(part), 1))
-                np.add.at(log, found // width, model.present[found % width])
+                found = np.unique(np.repeat(np.arange(len(part)), counts) * SLOTS + slots)
+                text, said = found // SLOTS, model.present[found % SLOTS]
+                log = model.absent + np.column_stack([np.bincount(text, x, len(part)) for x in said.T])
                 odds = np.exp(log - log.max(axis=1, keepdims=True))
                 shares = odds / odds.sum(axis=1, keepdims=True)
                 ends = pa.array(np.arange(len(part) + 1) * domains, pa.int32())
@@ -132,23 +138,26 @@ def memberships(text: Column, model: WordModel) -> Column:
     return F.arrow_udf(belong, "struct<n_tokens: bigint, shares: array<double>>")(text.cast("string"))
 
 
-def fit_rates(placed: DataFrame, targets: list[float], anchor: int, most: float | None) -> Column:
+def fit_rates(placed: DataFrame, targets: list[float], anchor: int, most: float | None, prior: np.ndarray) -> Column:
     """Each document's rate as an expression of ``shares``, fitted over all of ``placed`` (n_tokens, shares).
 
     Minimises the squared misses of the domains' totals, each over the domain's
-    own tokens, from rates of 1 on.  Rates stay from 0 to ``most``.  A pass sends
-    one number for each domain to the driver; the rates follow from these.
+    own tokens, from rates of 1 on.  Rates stay from 0 to ``most``.  A domain
+    moves only documents whose share in it exceeds its ``prior``, so those that
+    no word places keep rate 1.  A pass sends one number for each domain to the
+    driver; the rates follow from these.
     """
     domains = range(len(targets))
+    beyond = [F.greatest(F.lit(0.0), F.col("shares")[k] - F.lit(float(prior[k]))) for k in domains]
 
     def rates(steps: list[np.ndarray]) -> Column:
-        """The rate after all ``steps``, each of which moves it along the document's shares."""
+        """The rate after all ``steps``, each of which moves it along the document's shares beyond the prior."""
 
         def move(rate: Column, step: Column) -> Column:
-            moved = F.greatest(F.lit(0.0), rate - reduce(add, [step[k] * F.col("shares")[k] for k in domains]))
+            moved = F.greatest(F.lit(0.0), rate - reduce(add, [step[k] * beyond[k] for k in domains]))
             return moved if most is None else F.least(F.lit(float(most)), moved)
 
-        taken = [F.array(*[F.lit(float(x)) for x in step]) for step in steps]
+        taken = [F.array(*[F.lit(float(x)) for x in step / (1 - prior)]) for step in steps]
         return F.aggregate(F.array(*taken), F.lit(1.0), move) if steps else F.lit(1.0)
 
     def totals(steps: list[np.ndarray]) -> np.ndarray:
@@ -187,7 +196,7 @@ def mix_sources(
     model = learn_words(labelled_texts(docs, known, "domain", LEARN_ROWS), domains)
     belongs = docs.select(F.col("doc_id").cast("bigint"), *row_keys(), memberships(F.col("text"), model).alias("m"))
     placed = stored(belongs.select("doc_id", "key", "tie", "m.*"), "memberships")
-    rate = fit_rates(placed, [targets[d] for d in domains], domains.index(anchor), most)
+    rate = fit_rates(placed, [targets[d] for d in domains], domains.index(anchor), most, model.prior)
     near = F.abs(F.col("rate") - F.round("rate")) <= ROUNDING
     chance = F.pmod(F.xxhash64("tie", F.lit(1)), F.lit(1 << 20)) / (1 << 20)
     copies = F.when(near, F.round("rate")).otherwise(F.floor(F.col("rate") + chance)).cast("int")

@@ -36,6 +36,22 @@ def test_small_domains_are_taken_more_often(spark):
     assert abs(copies - 3) < 0.2
 
 
+def test_few_labels_thin_only_their_domain(spark):
+    docs, labels = corpus(spark)
+    few = labels.where("doc_id < 36")
+    found = by_id(mix_sources(docs, few, {"bread": 0.8, "ships": 0.2}, anchor="bread", most=1.0))
+    assert all(r["copies"] == 1 for i, r in found.items() if i % 3)
+    copies = np.mean([r["copies"] for i, r in found.items() if i % 3 == 0])
+    assert abs(copies - 0.5) < 0.15
+
+
+def test_all_documents_stay_if_no_word_tells_domains_apart(spark):
+    docs, _ = corpus(spark)
+    labels = spark.createDataFrame([(k, "ships" if k % 5 == 0 else "bread") for k in range(90)], "doc_id bigint, domain string")
+    found = by_id(mix_sources(docs, labels, {"bread": 0.97, "ships": 0.03}, anchor="bread", most=1.0))
+    assert all(r["copies"] == 1 and r["rate"] > 0.95 for r in found.values())
+
+
 def test_odd_tables(spark):
     docs, labels = corpus(spark, 30)
     targets = {"bread": 0.5, "ships": 0.5}
