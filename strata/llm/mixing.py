@@ -27,7 +27,7 @@ from strata.llm.texts import labelled_texts, row_keys, slices, split_words, stor
 LEARN_ROWS = 20_000
 #: Slots that words are hashed to; they bound the model at any size of the corpus.
 SLOTS = 1 << 16
-#: Rates this close to a whole number count as it, so that noise of the fit drops no document.
+#: Rates this close to a whole number from 1 on count as it, so that noise of the fit drops no document.
 ROUNDING = 0.05
 PASSES = 30
 #: Rounds in which the number of telling slots is estimated.
@@ -197,7 +197,8 @@ def mix_sources(
     belongs = docs.select(F.col("doc_id").cast("bigint"), *row_keys(), memberships(F.col("text"), model).alias("m"))
     placed = stored(belongs.select("doc_id", "key", "tie", "m.*"), "memberships")
     rate = fit_rates(placed, [targets[d] for d in domains], domains.index(anchor), most, model.prior)
-    near = F.abs(F.col("rate") - F.round("rate")) <= ROUNDING
+    # Rates near 0 are left to the draw, or a domain with a small target would be lost.
+    near = (F.round("rate") >= 1) & (F.abs(F.col("rate") - F.round("rate")) <= ROUNDING)
     chance = F.pmod(F.xxhash64("tie", F.lit(1)), F.lit(1 << 20)) / (1 << 20)
     copies = F.when(near, F.round("rate")).otherwise(F.floor(F.col("rate") + chance)).cast("int")
     return placed.withColumn("rate", rate).withColumn("copies", copies)

@@ -36,6 +36,14 @@ def test_small_domains_are_taken_more_often(spark):
     assert abs(copies - 3) < 0.2
 
 
+def test_domains_with_small_rates_keep_their_share(spark):
+    docs, labels = corpus(spark)
+    found = by_id(mix_sources(docs, labels, {"bread": 0.98, "ships": 0.02}, anchor="bread", most=1.0))
+    ships = [r for i, r in found.items() if i % 3 == 0]
+    assert np.mean([r["rate"] for r in ships]) < 0.05
+    assert 2 <= sum(r["copies"] for r in ships) <= 16  # 8 of 200 are due
+
+
 def test_few_labels_thin_only_their_domain(spark):
     docs, labels = corpus(spark)
     few = labels.where("doc_id < 36")
