@@ -2,7 +2,7 @@
 
 Patterns find candidates with their places.  Each candidate's hash is counted
 over the whole corpus by distinct repositories and owners: what many owners
-have is a copied example, what one owner has looks like a live credential.
+have is a copied example, what fewer have looks like a live credential.
 """
 
 from __future__ import annotations
@@ -83,15 +83,16 @@ def scan_secrets(docs: DataFrame, owner: str, repository: str, copied_owners: in
 
     Returns for each row: doc_id; n_assign, n_access and n_hex; base_sha256
     (SHA-256 of the list of these spans, each as kind:start:end); spans (the
-    same list with ``opaque`` values that have a single owner); n_live (spans
-    whose value has one owner) and n_copied (spans whose value has
-    ``copied_owners`` or more).  A null text has no span; null is an owner and
+    same list with live ``opaque`` values); n_copied (spans whose value has
+    ``copied_owners`` or more) and n_live (all other spans).  Copies of one text
+    count as one, with one owner.  A null text has no span; null is an owner and
     a repository of its own.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
+        F.xxhash64(text).alias("copy"),
         F.col(owner).alias("owner"),
         F.col(repository).alias("repository"),
         F.array_sort(F.concat(*[find_spans(text, kind, k) for k, kind in enumerate(KINDS)])).alias("base"),
@@ -101,27 +102,26 @@ def scan_secrets(docs: DataFrame, owner: str, repository: str, copied_owners: in
         "more", lambda x: ~F.exists("base", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
     )
     found = stored(found.withColumn("more", apart), "secrets")
-    spans = found.select("row", "owner", "repository", F.explode(F.concat("base", "more")).alias("span"))
+    spans = found.select("row", "copy", "owner", "repository", F.explode(F.concat("base", "more")).alias("span"))
     # Repeats go in each step before the shuffle, so a value in a third of all texts is no large group.
     digest = F.col("span.digest").alias("digest")
     owners = (
-        spans.select(digest, "owner", "repository")
+        spans.groupBy(digest, "copy")
+        .agg(F.min(F.xxhash64("owner")).alias("owner"))
+        .select("digest", "owner")
         .distinct()
-        .groupBy("digest", "owner")
-        .agg(F.count("*").alias("repositories"))
         .groupBy("digest")
-        .agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+        .agg(F.count("*").alias("owners"))
     )
+    copied = F.col("owners") >= copied_owners
     judged = (
         spans.select("row", "span", digest)
         .join(owners, "digest")
         .groupBy("row")
         .agg(
-            F.count_if(F.col("owners") == 1).alias("n_live"),
-            F.count_if(F.col("owners") >= copied_owners).alias("n_copied"),
-            F.collect_list(
-                F.when((F.col("span.rank") < len(KINDS)) | (F.col("owners") == 1), F.col("span"))
-            ).alias("reported"),
+            F.count_if(~copied).alias("n_live"),
+            F.count_if(copied).alias("n_copied"),
+            F.collect_list(F.when((F.col("span.rank") < len(KINDS)) | ~copied, F.col("span"))).alias("reported"),
         )
     )
     number = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
