@@ -1,7 +1,7 @@
 """Secret scan with the corpus-wide ownership of each value.
 
 Patterns find candidates with their places.  Each candidate's hash is counted
-over the whole corpus by distinct repositories and owners: what many owners
+over the whole corpus by distinct repositories and owners: what many of either
 have is a copied example, what fewer have looks like a live credential.
 """
 
@@ -37,6 +37,8 @@ KINDS = (
 OPAQUE = Kind("opaque", r"((?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{24,})", 24)
 #: Owners from which on a value counts as copied.
 COPIED_OWNERS = 3
+#: Repositories from which on it does so with any number of owners; a live value may be in a few of its owner's.
+COPIED_REPOSITORIES = 10
 
 
 def find_spans(text: Column, kind: Kind, rank: int) -> Column:
@@ -78,15 +80,24 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
 
-def scan_secrets(docs: DataFrame, owner: str, repository: str, copied_owners: int = COPIED_OWNERS) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame,
+    owner: str,
+    repository: str,
+    copied_owners: int = COPIED_OWNERS,
+    copied_repositories: int = COPIED_REPOSITORIES,
+) -> DataFrame:
     """Find secrets in every text of ``docs`` (doc_id, text and the columns ``owner`` and ``repository``).
 
     Returns for each row: doc_id; n_assign, n_access and n_hex; base_sha256
     (SHA-256 of the list of these spans, each as kind:start:end); spans (the
-    same list with live ``opaque`` values); n_copied (spans whose value has
-    ``copied_owners`` or more) and n_live (all other spans).  Copies of one text
-    count as one, with one owner.  A null text has no span; null is an owner and
-    a repository of its own.
+    same list with live ``opaque`` values); n_live and n_copied (spans whose
+    value is live or copied); owners and repositories (how many have the value
+    of each of ``spans``, in their order).  A value is copied if it has
+    ``copied_owners`` or ``copied_repositories``, or more, and else live.  For
+    owners, copies of one text count as one, with one owner; each repository
+    counts.  A null text has no span; null is an owner and a repository of its
+    own.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = docs.select(
@@ -113,15 +124,19 @@ def scan_secrets(docs: DataFrame, owner: str, repository: str, copied_owners: in
         .groupBy("digest")
         .agg(F.count("*").alias("owners"))
     )
-    copied = F.col("owners") >= copied_owners
+    repositories = (
+        spans.select(digest, "owner", "repository").distinct().groupBy("digest").agg(F.count("*").alias("repositories"))
+    )
+    copied = (F.col("owners") >= copied_owners) | (F.col("repositories") >= copied_repositories)
+    counted = F.struct("span.*", "owners", "repositories")
     judged = (
         spans.select("row", "span", digest)
-        .join(owners, "digest")
+        .join(owners.join(repositories, "digest"), "digest")
         .groupBy("row")
         .agg(
             F.count_if(~copied).alias("n_live"),
             F.count_if(copied).alias("n_copied"),
-            F.collect_list(F.when((F.col("span.rank") < len(KINDS)) | ~copied, F.col("span"))).alias("reported"),
+            F.array_sort(F.collect_list(F.when((F.col("span.rank") < len(KINDS)) | ~copied, counted))).alias("reported"),
         )
     )
     number = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
@@ -129,7 +144,8 @@ def scan_secrets(docs: DataFrame, owner: str, repository: str, copied_owners: in
         "doc_id",
         *[number(kind.name) for kind in KINDS],
         F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
-        F.coalesce(_listed(F.array_sort("reported")), F.lit("")).alias("spans"),
+        F.coalesce(_listed(F.col("reported")), F.lit("")).alias("spans"),
         F.coalesce("n_live", F.lit(0)).alias("n_live"),
         F.coalesce("n_copied", F.lit(0)).alias("n_copied"),
+        *[F.coalesce(f"reported.{x}", F.array().cast("array<bigint>")).alias(x) for x in ("owners", "repositories")],
     )
