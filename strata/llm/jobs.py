@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import digests, discriminant, mixing, notices, rule_list, secrets, simhash, token_files, unigram, urls
+from strata.llm import (
+    digests,
+    discriminant,
+    mixing,
+    notices,
+    packing,
+    rule_list,
+    secrets,
+    simhash,
+    spelling,
+    subvectors,
+    token_files,
+    unigram,
+    urls,
+)
 from strata.session import run_dir
 
 
@@ -95,3 +109,21 @@ def sentence_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode all documents into SentencePiece ids and decode these again."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     return unigram.tokenize(docs, pieces()).select("doc_id", "n_tokens", "ids", "decoded")
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster all embeddings around eight centroids."""
+    return subvectors.cluster_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def packed_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pack all documents into windows of 1024 tokens, and give a checksum of each piece's ids."""
+    packed = packing.pack_documents(_table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group the words of all documents with their spelling variants."""
+    return spelling.group_spellings(spelling.count_words(spelling.word_runs(_table(spark, source_dir, "documents"))))

@@ -8,24 +8,20 @@ the whole corpus follows from the shards' token counts.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm.encoding import encoder
 from strata.llm.repair import Grammar, compress, expand
-from strata.llm.texts import ragged, slices, split_words, utf8, word_codes
+from strata.llm.texts import slices
 
 #: Text bytes whose tokens share a grammar; a longer document has one of its own.
 BLOCK_BYTES = 8 << 20
-#: Distinct pieces of text whose ids a worker keeps between blocks.
-KNOWN_PIECES = 500_000
 
 BLOCKS = (
     "shard int, block int, start bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, "
@@ -33,60 +29,6 @@ BLOCKS = (
 )
 CHECKED = "doc_id bigint, shard int, place bigint, n_tokens bigint, ids_crc32 bigint"
 
-# Where a text can be cut without changing its tokens: between ASCII letters,
-# digits and signs.  Apostrophes (contractions), bars (special tokens) and
-# bytes of other characters (0) stay with their neighbours.
-_KINDS = np.zeros(256, np.uint8)
-_KINDS[33:127] = 3
-_KINDS[48:58] = 2
-_KINDS[[*range(65, 91), *range(97, 123)]] = 1
-_KINDS[[ord("'"), ord("|")]] = 0
-
-
-class Encoder:
-    """A tokenizer that drops white space, applied to each distinct piece of text once."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.size = self.tokenizer.get_vocab_size()
-        self.known: dict[str, list[int]] = {}
-
-    def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a slice's texts one after another, and each text's number of ids."""
-        data, bounds = utf8(column)
-        words = split_words(data, bounds, kinds=_KINDS)
-        codes, pieces = word_codes(data, words)
-        pieces = pieces.to_pylist()
-        if len(self.known) > KNOWN_PIECES:
-            self.known = {}
-        found = list(map(self.known.get, pieces))
-        new = [k for k, ids in enumerate(found) if ids is None]
-        # Words of ASCII letters need only lower case and the merges.
-        plain = [k for k in new if pieces[k].isascii() and pieces[k].isalpha()]
-        merge = self.tokenizer.model.tokenize
-        for k in plain:
-            found[k] = [x.id for x in merge(pieces[k].lower())]
-        other = [k for k in new if found[k] is None]
-        coded = self.tokenizer.encode_batch_fast([pieces[k] for k in other], add_special_tokens=False)
-        for k, x in zip(other, coded, strict=True):
-            found[k] = x.ids
-        self.known.update((pieces[k], found[k]) for k in new)
-        # A slice has fewer ids than bytes, so 32 bits do for their places.
-        lengths = np.fromiter(map(len, found), np.int32, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))
-        each = lengths[codes]
-        ends = np.concatenate(([0], np.cumsum(each)))
-        return ids[ragged((np.cumsum(lengths, dtype=np.int32) - lengths)[codes], each)], np.diff(ends[words.bounds])
-
-
-@lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    """One encoder for each worker process and tokenizer file."""
-    return Encoder(path)
-
 
 def _packed(values: np.ndarray) -> bytes:
     return values.astype("<u4").tobytes()
@@ -102,7 +44,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     Documents are stored in ascending doc_id order (null first; equal ids in
     the order of their texts' hashes), each with ``end_id`` after its tokens.
     A null or empty text has that id alone.  ``tokenizer`` names a tokenizers
-    file that every machine can open and that drops white space.
+    file that every machine can open.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
