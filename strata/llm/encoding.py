@@ -17,8 +17,8 @@ import pyarrow as pa
 
 from strata.llm.texts import Words, ragged, split_words, utf8, word_codes
 
-#: Distinct pieces of text whose ids a worker keeps, and the longest of them in characters.
-KNOWN_PIECES, KNOWN_LENGTH = 500_000, 64
+#: Distinct pieces of text whose ids a worker keeps at least, and the longest of them in characters.
+KNOWN_PIECES, KNOWN_LENGTH = 300_000, 64
 
 # ASCII letters, digits and signs are split from each other.  Apostrophes
 # (contractions), bars (special tokens) and bytes of other characters (0)
@@ -28,8 +28,26 @@ _KINDS[33:127] = 3
 _KINDS[48:58] = 2
 _KINDS[[*range(65, 91), *range(97, 123)]] = 1
 _KINDS[[ord("'"), ord("|")]] = 0
+# Printed ASCII characters, and these with the first bytes of others that
+# can't be white space.
 _PRINTED = np.zeros(256, bool)
 _PRINTED[33:127] = True
+_SEEN = _PRINTED.copy()
+_SEEN[0xC3:0xF5] = True
+_SEEN[0xE1:0xE4] = False
+_BREAKS = np.zeros(256, bool)
+_BREAKS[[9, 10, 13]] = True
+
+# Byte-level tokenizers write each byte as a printed character: Latin-1's own,
+# and for the others those from U+0100 on, in order.
+_OWN = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_WRITTEN = dict(zip([b for b in range(256) if b not in _OWN], range(0x100, 0x200), strict=False))
+
+
+def _written(text: str) -> str:
+    """``text`` as a byte-level tokenizer's merges see it."""
+    return text.encode().decode("latin-1").translate(_WRITTEN)
+
 
 #: Splits off contractions, letters, single digits and signs, and drops the rest.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -60,15 +78,22 @@ def _joins_space(settings: dict) -> bool:
 
 
 def spaced_pieces(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """All bytes of each text in pieces, cut between kinds of characters and before a word's space."""
+    """All bytes of each text in pieces that the tokenizer splits as well.
+
+    It splits between letters, digits and signs, before the single space that
+    a word takes along, and around a single line end or tab.
+    """
     if not len(data):
         return Words(*np.zeros((2, 0), np.int64), np.zeros(len(bounds), np.int64))
-    kind = _KINDS[data]
+    kind, seen = _KINDS[data], _SEEN[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[1:-1] = (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
-    before_word = np.append((data[:-1] == 32) & _PRINTED[data[1:]], False)
-    before_word[bounds[bounds > 0] - 1] = False
-    edge[:-1] |= before_word
+    inner = np.ones(len(data) + 1, bool)  # no look beyond a text's ends
+    inner[bounds] = False
+    edge[:-2] |= (data[:-1] == 32) & seen[1:] & inner[1:-1]
+    single = _PRINTED[data[:-2]] & _BREAKS[data[1:-1]] & seen[2:] & inner[1:-2] & inner[2:-1]
+    edge[1:-2] |= single
+    edge[2:-1] |= single
     edge[bounds] = True
     cuts = np.flatnonzero(edge)
     return Words(cuts[:-1], cuts[1:], np.searchsorted(cuts[:-1], bounds))
@@ -87,7 +112,9 @@ class Encoder:
         added = all(not (x["lstrip"] or x["rstrip"] or x["normalized"]) and "|" in x["content"] for x in settings["added_tokens"])
         self.drops_space = added and _drops_space(settings)
         self.joins_space = added and _joins_space(settings)
+        # Ids of pieces since the last turn, and of those before it, of which used ones move on.
         self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
 
     def _cut(self, data: np.ndarray, bounds: np.ndarray) -> Words:
         if self.drops_space:
@@ -97,14 +124,12 @@ class Encoder:
         return Words(bounds[:-1], bounds[1:], np.arange(len(bounds)))
 
     def _plain(self, piece: str) -> str | None:
-        """What the merges see of a word of ASCII letters; None for other pieces."""
+        """What the merges see of a piece that is one word; None for other pieces."""
         if self.drops_space:
-            return piece.lower() if piece.isascii() and piece.isalpha() else None
-        if self.joins_space and piece.isascii():
-            if piece.isalpha():
-                return piece
-            if piece[:1] == " " and piece[1:].isalpha():
-                return "Ġ" + piece[1:]  # how byte-level tokenizers write a space
+            return _written(piece.lower()) if piece.isalpha() and max(piece) <= "\xff" else None
+        if self.joins_space:
+            word = piece.removeprefix(" ")
+            return _written(piece) if word.isalpha() or (word.isascii() and word.isdigit()) else None
         return None
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -114,11 +139,14 @@ class Encoder:
         codes, pieces = word_codes(data, words)
         pieces = pieces.to_pylist()
         if len(self.known) > KNOWN_PIECES:
-            self.known = {}
+            self.known, self.older = {}, self.known
         found = list(map(self.known.get, pieces))
         new = [k for k, ids in enumerate(found) if ids is None]
-        merge, other = self.tokenizer.model.tokenize, []
+        merge, older, other = self.tokenizer.model.tokenize, self.older.get, []
         for k in new:
+            found[k] = older(pieces[k])
+            if found[k] is not None:
+                continue
             plain = self._plain(pieces[k])
             if plain is None:
                 other.append(k)

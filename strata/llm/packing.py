@@ -38,23 +38,23 @@ class Corpus(NamedTuple):
     mean_tokens: float
 
 
-def _column(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Successive runs of 32-bit ids as a binary column, without a copy of each."""
-    bounds = np.concatenate(([0], np.cumsum(lengths))) * 4
-    data = np.ascontiguousarray(values, "<u4")
+def _column(values: np.ndarray, lengths: np.ndarray, kind: str) -> pa.Array:
+    """Successive runs of ids as a binary column of ``kind`` of integer, without a copy of each."""
+    data = np.ascontiguousarray(values, kind)
+    bounds = np.concatenate(([0], np.cumsum(lengths))) * data.itemsize
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).cast(pa.binary())
 
 
-def _ids(column: pa.Array) -> np.ndarray:
-    """The ids of a binary column one after another."""
+def _ids(column: pa.Array, kind: str) -> np.ndarray:
+    """The ids of such a column one after another."""
     column = column.cast(pa.large_binary())
     _, bounds, data = column.buffers()
     bounds = np.frombuffer(bounds, np.int64, len(column) + 1, column.offset * 8)
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view("<u4").astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(kind).astype(np.int64)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """doc_id, n_tokens and ids (little-endian 32-bit) of every text, with ``end_id`` last."""
+def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, kind: str) -> DataFrame:
+    """doc_id, n_tokens and ids (as ``kind`` of integer) of every text, with ``end_id`` last."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_texts = encoder(tokenizer)
@@ -65,7 +65,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 ids = np.insert(ids, np.cumsum(lengths), end_id)
                 doc_ids = batch.column("doc_id").slice(done, len(part))
                 done += len(part)
-                columns = [doc_ids, pa.array(lengths + 1, pa.int64()), _column(ids, lengths + 1)]
+                columns = [doc_ids, pa.array(lengths + 1, pa.int64()), _column(ids, lengths + 1, kind)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids"])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(encode, ENCODED)
@@ -78,7 +78,7 @@ def postings(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return pairs[heads] >> 32, pairs[heads] & 0xFFFFFFFF, np.diff(heads, append=len(pairs))
 
 
-def corpus_weights(encoded: DataFrame, size: int) -> Corpus:
+def corpus_weights(encoded: DataFrame, size: int, kind: str) -> Corpus:
     """BM25 weights of the ``size`` tokens of the vocabulary, from all documents.
 
     A token that half of all documents or more have tells nothing and weighs 0.
@@ -89,7 +89,7 @@ def corpus_weights(encoded: DataFrame, size: int) -> Corpus:
         for batch in batches:
             lengths = batch.column("n_tokens").to_numpy()
             for a, b in ranges(lengths, SHARD_TOKENS):
-                ids, rows = _ids(batch.column("ids").slice(a, b - a)), np.repeat(np.arange(b - a), lengths[a:b])
+                ids, rows = _ids(batch.column("ids").slice(a, b - a), kind), np.repeat(np.arange(b - a), lengths[a:b])
                 found += np.bincount(postings(ids, rows)[0], minlength=size)
         seen = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(found[seen])], names=["token", "docs"])
@@ -174,24 +174,27 @@ def sequence_starts(total: int, window: int, last: bool) -> np.ndarray:
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024, end_id: int = 0) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of ``window`` tokens, a power of two.
 
-    Returns a stored table of pieces: doc_id, start (the document's tokens
+    Returns a row for each piece: doc_id, start (the document's tokens
     before the piece), length, doc_tokens, sequence_id, offset (in the
     sequence) and ids (little-endian 32-bit).  Every token is in exactly one
     piece and ``end_id`` ends each document.  A null or empty text has that id
     alone.  The last tokens of a task fill sequences of smaller powers of two,
     so nothing is padded.  Repeated rows and null ids are packed like others.
+    Write the result once and read that: a second run may pack otherwise.
     """
     if window < 1 or window & (window - 1):
         raise ValueError(f"the window must be a power of two: {window}")
-    encoded = stored(encode_documents(docs, tokenizer, end_id), "tokens")
-    corpus = corpus_weights(encoded, encoder(tokenizer).size)
+    size = encoder(tokenizer).size
+    kind = "<u2" if max(size, end_id + 1) <= 1 << 16 else "<u4"
+    encoded = stored(encode_documents(docs, tokenizer, end_id, kind), "tokens")
+    corpus = corpus_weights(encoded, size, kind)
     rarity = np.where(corpus.weights > 0, np.argsort(np.argsort(-corpus.weights, kind="stable")), len(corpus.weights))
 
     def topic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch.column("n_tokens").to_numpy()
             rarest = [
-                np.minimum.reduceat(rarity[_ids(batch.column("ids").slice(a, b - a))], np.cumsum(lengths[a:b]) - lengths[a:b])
+                np.minimum.reduceat(rarity[_ids(batch.column("ids").slice(a, b - a), kind)], np.cumsum(lengths[a:b]) - lengths[a:b])
                 for a, b in ranges(lengths, SHARD_TOKENS)
             ]
             yield pa.RecordBatch.from_arrays(
@@ -219,7 +222,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024, end_id:
             left = pa.table(shared).slice(done)
             whole = pa.table(
                 shared | {"sequence_id": pa.array(sequence + inside), "offset": pa.array(cuts[:-1] - starts[inside])}
-            ).slice(0, done).append_column("ids", _column(ids[: starts[-1]], size[:done]))
+            ).slice(0, done).append_column("ids", _column(ids[: starts[-1]], size[:done], "<u4"))
             sequence += len(starts) - 1
             return whole.combine_chunks(), left, ids[starts[-1] :]
 
@@ -229,7 +232,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024, end_id:
             lengths = batch.column("n_tokens").to_numpy()
             for a, b in ranges(lengths, SHARD_TOKENS):
                 part, sizes = batch.slice(a, b - a), lengths[a:b]
-                ids = _ids(part.column("ids"))
+                ids = _ids(part.column("ids"), kind)
                 order = neighbour_order(ids, sizes, corpus, window, len(rest[1]) if rest else 0)
                 ids = ids[ragged((np.cumsum(sizes) - sizes)[order], sizes[order])]
                 stream = pa.table(
@@ -248,11 +251,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024, end_id:
             yield from cut(*rest, last=True)[0].to_batches()
 
     order = ["topic", F.xxhash64("doc_id", "ids")]
-    packed = (
+    return (
         encoded.mapInArrow(topic, ENCODED + ", topic bigint")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("doc_id", "n_tokens", "ids", F.spark_partition_id().alias("shard"))
         .mapInArrow(pack, PACKED)
     )
-    return stored(packed, "packed")

@@ -28,7 +28,7 @@ def _slots(pairs: np.ndarray) -> np.ndarray:
     return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
 
 
-def _places(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _places(pairs: np.ndarray, slots: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where to replace which of the ``chosen`` pairs (most frequent first), without overlaps.
 
     Of two overlapping places the more frequent pair wins; in a run of one
@@ -37,7 +37,7 @@ def _places(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """
     table = np.zeros(1 << 18, np.int64)
     table[_slots(chosen[::-1])] = np.arange(len(chosen))[::-1]
-    which = table[_slots(pairs)]
+    which = table[slots]
     at = np.flatnonzero(chosen[which] == pairs)
     which = which[at]
     joined = np.diff(at) == 1
@@ -64,24 +64,29 @@ def compress(ids: np.ndarray, first: int, least: int = 16) -> Grammar:
     """The grammar of ``ids`` (all below ``first``).
 
     Each pass takes all pairs at least a hundredth as frequent as the most
-    frequent one, most frequent first.  It ends when none occurs ``least`` times
-    or a pass has shortened the sequence by less than a hundredth.
+    frequent one, most frequent first.  After a pass that has shortened the
+    sequence by less than a hundredth, the next one takes all frequent pairs.
+    It ends when no pair occurs ``least`` times.
     """
     symbols = np.asarray(ids, np.int64)
     lengths = np.zeros(0, np.int64)
     lefts, rights = [symbols[:0]], [symbols[:0]]
     before = 2 * len(symbols)
-    while len(symbols) > 1 and len(symbols) < 0.99 * before:
-        before = len(symbols)
+    while len(symbols) > 1:
+        share, before = 100 if len(symbols) < 0.99 * before else least * len(symbols), len(symbols)
         pairs = symbols[:-1] << 32 | symbols[1:]
-        ordered = np.sort(pairs)
+        # Most pairs are rare, and so are most slots of the hash table.
+        slots = _slots(pairs)
+        ordered = np.sort(pairs[(np.bincount(slots) >= least)[slots]])
+        if not len(ordered):
+            break
         heads = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
         counts = np.diff(heads, append=len(ordered))
-        frequent = counts >= max(least, counts.max() // 100)
+        frequent = counts >= max(least, counts.max() // share)
         if not frequent.any():
             break
         chosen = ordered[heads[frequent]][np.argsort(-counts[frequent], kind="stable")]
-        at, which = _places(pairs, chosen)
+        at, which = _places(pairs, slots, chosen)
         used, which = np.unique(which, return_inverse=True)
         left, right = chosen[used] >> 32, chosen[used] & 0xFFFFFFFF
         symbols = symbols.copy()

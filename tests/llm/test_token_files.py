@@ -13,8 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from rows import TEXTS, by_id, documents
 
+from strata.llm.encoding import encoder
 from strata.llm.repair import compress, expand, tokens_between
-from strata.llm.token_files import encoder, read_token_index, write_token_files
+from strata.llm.token_files import read_token_index, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -56,6 +57,8 @@ def test_grammar_gives_back_any_range(ids, start, size):
     ids = np.array(ids, np.int64)
     grammar = compress(ids, 4, least=2)
     assert (expand(grammar) == ids).all()
+    pairs = list(zip(grammar.symbols[:-1].tolist(), grammar.symbols[1:].tolist(), strict=True))
+    assert not pairs or max(map(pairs.count, pairs)) < 2
     start, stop = min(start, len(ids)), min(start + size, len(ids))
     if stop > start:
         assert (tokens_between(grammar, start, stop) == ids[start:stop]).all()
