@@ -381,18 +381,6 @@ def discontinued_products_made_current(spark: SparkSession, source_dir: str) ->
     return checks.discontinued_products_made_current(_raw(spark, source_dir).crm_prd_info)
 
 
-def silver_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Checks rerun on the clean tables, failing rows per check."""
-    raw = _raw(spark, source_dir)
-    return checks.silver_quality_gate(
-        silver.silver_customers(raw.crm_cust_info),
-        silver.silver_products(raw.crm_prd_info),
-        silver.silver_sales(raw.crm_sales_details),
-        silver.silver_demographics(raw.erp_cust_az12),
-        silver.silver_locations(raw.erp_loc_a101),
-    )
-
-
 def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Result row counts of every quality check, in one summary."""
     raw = _raw(spark, source_dir)
@@ -416,3 +404,9 @@ def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
         "conform_violations": checks.conform_violations(raw),
     }
     return checks.scorecard(results)
+
+
+def sales_at_cost_in_force(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with cost and margin at the product version of their day."""
+    raw = _raw(spark, source_dir)
+    return reports.sales_at_cost_in_force(silver.silver_sales(raw.crm_sales_details), silver.silver_products(raw.crm_prd_info))

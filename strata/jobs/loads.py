@@ -7,15 +7,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from strata.plans import loads
+from strata.plans import checks, loads, merges, views
+from strata.plans.schemas import CRM_CUST_LOADS, CRM_SALES_LOADS
 from strata.session import run_dir
-from strata.sources.store import TableStore
+from strata.sources.store import Warehouse, conform
 
 
 def new_loader(spark: SparkSession, on_commit=None) -> loads.Loader:
     """A loader over an empty store of its own."""
-    return loads.Loader(TableStore(spark, run_dir(spark, "warehouse")), on_commit=on_commit)
+    return loads.Loader(Warehouse(spark, run_dir(spark, "warehouse")), on_commit=on_commit)
 
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,7 +63,7 @@ def restart_after_failed_refresh(
     beginning and ends in the state of one clean run.  Returns the rerun's
     row counts.
     """
-    store = TableStore(spark, run_dir(spark, "warehouse"))
+    store = Warehouse(spark, run_dir(spark, "warehouse"))
     feeds = loads.parquet_feeds(source_dir)
     loads.refresh_warehouse(loads.Loader(store), feeds)
 
@@ -77,3 +79,59 @@ def restart_after_failed_refresh(
         raise RuntimeError(f"the drill never reached {stop_at}")
     rerun = loads.refresh_warehouse(loads.Loader(store), feeds)
     return rerun.select("layer", "table_name", F.col("row_count").cast("bigint"))
+
+
+def deliveries(spark: SparkSession, source_dir: str, name: str, schema: StructType) -> list[DataFrame]:
+    """A table's rows by the load that delivered them, oldest first."""
+    rows = conform(spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"), schema)
+    times = rows.select("load_ts").distinct().orderBy("load_ts").collect()  # one for each load
+    return [rows.where(F.col("load_ts") == F.lit(row["load_ts"]).cast("timestamp_ntz")) for row in times]
+
+
+def merge_sales_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge all deliveries of order lines into an empty clean sales table; its final lines."""
+    store = Warehouse(spark, run_dir(spark, "sales-deliveries"))
+    for delivery in deliveries(spark, source_dir, "crm_sales_loads", CRM_SALES_LOADS):
+        merges.merge_sales_delivery(store, delivery)
+    columns = ["sls_ord_num", "sls_line_num", *CRM_SALES_LOADS.names[3:], "load_ts"]
+    return merges.merged_table(store, "silver", "sales_lines").select(*columns)
+
+
+def slowly_changing_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply all loads of the customer feed to an empty history; its versions."""
+    store = Warehouse(spark, run_dir(spark, "customer-history"))
+    for load in deliveries(spark, source_dir, "crm_cust_loads", CRM_CUST_LOADS):
+        merges.apply_customer_load(store, load)
+    return merges.merged_table(store, "silver", "customer_history")
+
+
+def gold_views_for_later_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish lasting star-schema views over empty clean tables, load these, and read the views elsewhere.
+
+    Returns each view's row and column counts as another session sees them.
+    """
+    loader = new_loader(spark)
+    loads.load_bronze(loader, loads.parquet_feeds(source_dir))
+    for name, build in loads.silver_builders(loads.bronze_tables(loader.store)).items():
+        loader.load("silver", name, lambda build=build: build().limit(0))
+    names = views.publish_star_views(loader.store)
+    loads.load_silver(loader)
+    other = spark.newSession()
+    counts = [(name.split(".")[-1], other.table(name).count(), len(other.table(name).columns)) for name in names]
+    return spark.createDataFrame(counts, "view_name string, row_count bigint, column_count int")
+
+
+def load_silver_with_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the clean tables, and store and return how many raw and clean rows fail each check."""
+    loader = new_loader(spark)
+    loads.load_silver_with_checks(loader, loads.parquet_feeds(source_dir))
+    found = loads.check_results(loader.store, loader.run_id).where(F.col("check_name").isin(checks.COMPARED))
+    return found.select("check_name", "raw_failing_rows", "clean_failing_rows", "passed")
+
+
+def silver_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the clean tables, and store and return how many of their rows fail each check."""
+    loader = new_loader(spark)
+    loads.load_silver_with_checks(loader, loads.parquet_feeds(source_dir))
+    found = loads.check_results(loader.store, loader.run_id).where(F.col("check_name") != "untrimmed_categories")
+    return found.select("check_name", F.col("clean_failing_rows").alias("failing_rows"), "passed")

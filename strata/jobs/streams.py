@@ -13,7 +13,7 @@ from strata.plans import gold
 from strata.plans.raw import read_raw
 from strata.plans.schemas import CRM_CUST_INFO, CRM_SALES_DETAILS
 from strata.session import is_folder, run_dir
-from strata.sources.store import TableStore
+from strata.sources.store import Warehouse
 from strata.streaming import sales as streams
 
 
@@ -41,7 +41,7 @@ def stream_sales_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales totals kept current while accepting lines up to 90 days late."""
     out, chk = _paths(spark, "stream-daily-sales")
-    store = TableStore(spark, out)
+    store = Warehouse(spark, out)
     lines = _lines(spark, source_dir, "crm_sales_details", CRM_SALES_DETAILS)
     streams.stream_daily_sales(lines, store, chk)
     return store.table("streams", "daily_sales")
@@ -58,7 +58,7 @@ def stream_dedup_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_quarantine_bad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined order lines with the reason each was held back."""
     out, chk = _paths(spark, "stream-quarantine")
-    store = TableStore(spark, out)
+    store = Warehouse(spark, out)
     lines = _lines(spark, source_dir, "crm_sales_details", CRM_SALES_DETAILS)
     streams.stream_quarantine_bad_lines(lines, store, chk)
     if not store.exists("streams", "sales_quarantine"):
@@ -69,7 +69,7 @@ def stream_quarantine_bad_lines(spark: SparkSession, source_dir: str) -> DataFra
 def stream_latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The clean customer table kept current from a stream of customer records."""
     out, chk = _paths(spark, "stream-customers")
-    store = TableStore(spark, out)
+    store = Warehouse(spark, out)
     records = _lines(spark, source_dir, "crm_cust_info", CRM_CUST_INFO)
     streams.stream_latest_customers(records, store, chk)
     return store.table("streams", "customers")
@@ -78,7 +78,7 @@ def stream_latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_country_category_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streaming sales totals by customer country and product category."""
     out, chk = _paths(spark, "stream-country-category")
-    store = TableStore(spark, out)
+    store = Warehouse(spark, out)
     star = gold.build_star(read_raw(spark, source_dir))
     lines = _lines(spark, source_dir, "crm_sales_details", CRM_SALES_DETAILS)
     streams.stream_country_category_totals(lines, star.dim_customers, star.dim_products, store, chk)

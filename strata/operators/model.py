@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import match_key
-from strata.session import shared_dir
+from strata.session import run_dir, shared_dir
 
 ColumnLike = str | Column
 
@@ -157,6 +157,37 @@ def validity_end(
     return df.withColumn(out, F.lead(F.col(start)).over(w))
 
 
+def in_force(
+    df: DataFrame,
+    versions: DataFrame,
+    on: tuple[ColumnLike, ColumnLike],
+    date: str,
+    start: str,
+    order: Sequence[str],
+) -> DataFrame:
+    """Each row of ``df`` with the version that was in force on its ``date``, or NULLs.
+
+    ``versions`` have a key, a ``start`` date (NULL: always in force), and the
+    columns ``order``, which rank versions that start on one day; the last one
+    counts.  A version is in force from its start until the next one starts.
+    No row is dropped or repeated.
+
+    The versions are cut to periods that don't overlap and stored, so Spark
+    knows their size: it broadcasts few, and else splits the rows of a hot key.
+    """
+    left_key, right_key = on
+    picked = versions.select(match_key(_c(right_key)).alias("__vk"), F.struct(start, *order).alias("__v")).where("__vk IS NOT NULL")
+    days = picked.groupBy("__vk", F.col(f"__v.{start}").alias("__from")).agg(F.max("__v").alias("__v"))
+    following = F.lead("__from").over(Window.partitionBy("__vk").orderBy(F.col("__from").asc_nulls_first()))
+    path = run_dir(df.sparkSession, "versions")
+    days.withColumn("__until", following).write.parquet(path)
+    periods = df.sparkSession.read.parquet(path)
+    day = F.col(date)
+    valid = day.isNotNull() & (F.col("__from").isNull() | (F.col("__from") <= day)) & (F.col("__until").isNull() | (day < F.col("__until")))
+    joined = df.join(periods, (match_key(_c(left_key)) == F.col("__vk")) & valid, "left")
+    return joined.select(*[df[c] for c in df.columns], *[F.col(f"__v.{c}").alias(c) for c in (start, *order)])
+
+
 def _range_stage(df: DataFrame, order_by: Sequence[ColumnLike], num_partitions: int | None) -> DataFrame:
     """Range-partition and sort ``df``, tag rows with ``__pos`` and checkpoint.
 

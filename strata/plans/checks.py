@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.codes import decode, standardize
@@ -296,66 +298,48 @@ def discontinued_products_made_current(raw_products: DataFrame) -> DataFrame:
     )
 
 
-def silver_quality_gate(
-    customers: DataFrame,
-    products: DataFrame,
-    sales: DataFrame,
-    demographics: DataFrame,
-    locations: DataFrame,
-    as_of: dt.date = DEFAULT_AS_OF,
-    oldest: dt.date = OLDEST_PLAUSIBLE_BIRTHDATE,
-) -> DataFrame:
-    """Failing row counts of the checks rerun on the clean tables.
-
-    Each clean table is scanned once: its checks are conditional counts in
-    one aggregation.  Only the customer-id check needs a shuffle (a count per
-    id).
-    """
-    per_id = customers.groupBy("cst_id").agg(F.count(F.lit(1)).alias("n"))
-    id_repeats = per_id.agg(
-        F.coalesce(F.sum(F.when(F.col("cst_id").isNull() | (F.col("n") > 1), F.col("n"))), F.lit(0))
-        .cast("bigint")
-        .alias("customer_id_repeats")
-    )
-
-    def padded(c: str):
-        return F.col(c).isNotNull() & (F.col(c) != F.trim(F.col(c)))
-
-    cust = customers.agg(
-        F.count(F.when(padded("cst_firstname") | padded("cst_lastname"), True)).alias("untrimmed_names")
-    )
-    prod = products.agg(
-        F.count(F.when(F.col("prd_cost").isNull() | (F.col("prd_cost") < 0), True)).alias("bad_costs"),
-        F.count(F.when(F.col("prd_end_dt") < F.col("prd_start_dt"), True)).alias("end_before_start"),
-    )
-    a, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    bad = a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0) | (a != q.cast("bigint") * p)
-    sal = sales.agg(F.count(F.when(bad, True)).alias("measure_mismatch"))
-    b = F.col("bdate")
-    dem = demographics.agg(
-        F.count(F.when(b > F.lit(as_of).cast("date"), True)).alias("future_birthdates"),
-        F.count(F.when(b < F.lit(oldest).cast("date"), True)).alias("old_birthdates"),
-        F.count(F.when(F.col("gen") == F.lit(ERP_UNKNOWN), True)).alias("unknown_gender"),
-    )
-    loc = locations.agg(
-        F.count(F.when(F.col("cntry") == F.lit(ERP_UNKNOWN), True)).alias("unknown_country")
-    )
-    wide = id_repeats.crossJoin(cust).crossJoin(prod).crossJoin(sal).crossJoin(dem).crossJoin(loc)
-    names = [
-        "customer_id_repeats",
-        "untrimmed_names",
-        "bad_costs",
-        "end_before_start",
-        "measure_mismatch",
-        "future_birthdates",
-        "old_birthdates",
-        "unknown_gender",
-        "unknown_country",
-    ]
-    long = wide.select(*[F.col(n).cast("bigint").alias(n) for n in names]).unpivot(
-        [], names, "check_name", "failing_rows"
-    )
-    return long.withColumn("passed", F.col("failing_rows") == 0)
+#: Checks whose results are compared before and after cleaning; codes are only standard after it.
+COMPARED = [
+    "customer_id_repeats",
+    "untrimmed_names",
+    "bad_costs",
+    "end_before_start",
+    "measure_mismatch",
+    "future_birthdates",
+    "old_birthdates",
+    "untrimmed_categories",
+]
+
+
+def row_checks(
+    as_of: dt.date = DEFAULT_AS_OF, oldest: dt.date = OLDEST_PLAUSIBLE_BIRTHDATE
+) -> dict[str, dict[str, Column]]:
+    """For each feed's raw and clean table, the conditions of rows that fail a check."""
+    padded = lambda *columns: reduce(or_, [F.coalesce(F.col(c) != F.trim(c), F.lit(False)) for c in columns])
+    amount, quantity, price = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    measured = (amount > 0) & (quantity > 0) & (price > 0) & (amount == quantity.cast("bigint") * price)
+    return {
+        "crm_cust_info": {"untrimmed_names": padded("cst_firstname", "cst_lastname")},
+        "crm_prd_info": {
+            "bad_costs": F.col("prd_cost").isNull() | (F.col("prd_cost") < 0),
+            "end_before_start": F.col("prd_end_dt") < F.col("prd_start_dt"),
+        },
+        "crm_sales_details": {"measure_mismatch": ~F.coalesce(measured, F.lit(False))},
+        "erp_cust_az12": {
+            "future_birthdates": F.col("bdate") > F.lit(as_of).cast("date"),
+            "old_birthdates": F.col("bdate") < F.lit(oldest).cast("date"),
+            "unknown_gender": F.col("gen") == F.lit(ERP_UNKNOWN),
+        },
+        "erp_loc_a101": {"unknown_country": F.col("cntry") == F.lit(ERP_UNKNOWN)},
+        "erp_px_cat_g1v2": {"untrimmed_categories": padded("cat", "subcat", "maintenance")},
+    }
+
+
+def repeated_ids(customers: DataFrame) -> int:
+    """How many customer rows have no id or one that another row has."""
+    rows = customers.groupBy("cst_id").agg(F.count("*").alias("rows"))
+    bad = rows.where(F.col("cst_id").isNull() | (F.col("rows") > 1))
+    return bad.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
 
 
 def scorecard(results: dict[str, DataFrame]) -> DataFrame:

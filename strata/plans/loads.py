@@ -1,7 +1,6 @@
 """Load jobs: raw feeds to bronze, bronze to silver, silver to the gold star schema.
 
-Every table write goes through :class:`strata.sources.store.TableStore`, so
-a table is replaced only after its new snapshot is complete and readers never
+A table is replaced only after its new contents are complete, so readers never
 see a partial table.  Each load appends an audit row (layer, table, status,
 rows, seconds, error) to a stored audit table; a failed load is audited and
 then raised, which stops the run at the first error.
@@ -15,7 +14,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -26,7 +25,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from strata.plans import gold, silver
+from strata.plans import checks, gold, silver
 from strata.plans.raw import RawTables
 from strata.plans.schemas import (
     DEFAULT_AS_OF,
@@ -35,7 +34,7 @@ from strata.plans.schemas import (
     FEEDS,
 )
 from strata.sources.feeds import read_delimited
-from strata.sources.store import TableStore, conform, publish_view
+from strata.sources.store import Warehouse, conform, publish_view
 
 AUDIT_SCHEMA = StructType(
     [
@@ -79,7 +78,7 @@ def parquet_feeds(folder: str, names=tuple(FEEDS)) -> dict[str, Feed]:
 class Loader:
     """Runs table loads into one store, auditing each one under a run id."""
 
-    def __init__(self, store: TableStore, run_id: str | None = None, on_commit: CommitHook | None = None):
+    def __init__(self, store: Warehouse, run_id: str | None = None, on_commit: CommitHook | None = None):
         self.store = store
         self.spark = store.spark
         self.run_id = run_id or uuid.uuid4().hex
@@ -89,17 +88,22 @@ class Loader:
         row = (self.run_id, layer, name, status, rows, float(seconds), error, dt.datetime.now())
         self.store.append(self.spark.createDataFrame([row], AUDIT_SCHEMA), AUDIT_LAYER, AUDIT_TABLE)
 
-    def load(self, layer: str, name: str, build: Callable[[], DataFrame]) -> int:
-        """Replace ``layer.name`` with ``build()``; audit the outcome; raise on failure."""
+    def load(
+        self, layer: str, name: str, build: Callable[[], DataFrame], counts: Mapping[str, Column] | None = None
+    ) -> dict[str, int]:
+        """Replace ``layer.name`` with ``build()``; audit the outcome; raise on failure.
+
+        Returns the number of ``rows`` and of those that meet each of ``counts``.
+        """
         start = time.monotonic()
         try:
             hook = (lambda: self.on_commit(layer, name)) if self.on_commit else None
-            rows = self.store.replace(build(), layer, name, before_commit=hook)
+            found = self.store.refresh(build(), layer, name, counts, hook)
         except Exception as exc:
             self._audit(layer, name, "failed", None, time.monotonic() - start, f"{type(exc).__name__}: {exc}")
             raise
-        self._audit(layer, name, "ok", rows, time.monotonic() - start, None)
-        return rows
+        self._audit(layer, name, "ok", found["rows"], time.monotonic() - start, None)
+        return found
 
 
 def read_feed(spark: SparkSession, name: str, feed: Feed) -> DataFrame:
@@ -124,12 +128,12 @@ def load_bronze(loader: Loader, feeds: Mapping[str, Feed]) -> DataFrame:
     """
     counts = []
     for name in FEEDS:  # declared order: CRM, then ERP
-        rows = loader.load("bronze", name, lambda n=name: read_feed(loader.spark, n, feeds[n]))
-        counts.append((name, rows))
+        found = loader.load("bronze", name, lambda n=name: read_feed(loader.spark, n, feeds[n]))
+        counts.append((name, found["rows"]))
     return loader.spark.createDataFrame(counts, "table_name string, rows_loaded bigint")
 
 
-def bronze_tables(store: TableStore) -> RawTables:
+def bronze_tables(store: Warehouse) -> RawTables:
     """The committed raw tables of a store."""
     return RawTables(**{n: conform(store.table("bronze", n), s) for n, s in FEEDS.items()})
 
@@ -162,11 +166,42 @@ def load_silver(
     Returns ``table_name`` (the raw table read) and ``rows_written``.
     """
     builders = silver_builders(bronze_tables(loader.store), as_of, load_stamp, price_rule)
-    counts = [(name, loader.load("silver", name, build)) for name, build in builders.items()]
+    counts = [(name, loader.load("silver", name, build)["rows"]) for name, build in builders.items()]
     return loader.spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
-def silver_tables(store: TableStore) -> dict[str, DataFrame]:
+CHECKS_TABLE = "load_checks"
+
+
+def load_silver_with_checks(loader: Loader, feeds: Mapping[str, Feed], as_of: dt.date = DEFAULT_AS_OF) -> None:
+    """Refresh the raw and the clean tables, and store how many rows of each fail each check.
+
+    Rows are checked while they are written; only repeated ids take a pass of
+    their own.  The results are kept by run (see :func:`check_results`), those
+    of earlier runs too.  A failing check doesn't stop the load.
+    """
+    tests, failing = checks.row_checks(as_of), {}
+    steps = {
+        "bronze": {n: lambda n=n: read_feed(loader.spark, n, feeds[n]) for n in FEEDS},
+        "silver": {n: lambda n=n: silver_builders(bronze_tables(loader.store), as_of)[n]() for n in FEEDS},
+    }
+    for layer, builders in steps.items():
+        for name, build in builders.items():
+            failing[layer] = failing.get(layer, {}) | loader.load(layer, name, build, tests[name])
+        failing[layer]["customer_id_repeats"] = checks.repeated_ids(loader.store.table(layer, "crm_cust_info"))
+    raw, clean = failing["bronze"], failing["silver"]
+    rows = [(loader.run_id, check, raw[check], clean[check], clean[check] == 0) for check in clean if check != "rows"]
+    schema = "run_id string, check_name string, raw_failing_rows bigint, clean_failing_rows bigint, passed boolean"
+    loader.store.replace_parts(loader.spark.createDataFrame(rows, schema), AUDIT_LAYER, CHECKS_TABLE, ["run_id"])
+
+
+def check_results(store: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Stored results of all checked loads, or of one."""
+    found = store.table(AUDIT_LAYER, CHECKS_TABLE)
+    return found if run_id is None else found.where(F.col("run_id") == run_id)
+
+
+def silver_tables(store: Warehouse) -> dict[str, DataFrame]:
     """The committed clean tables of a store, keyed by raw table name."""
     return {n: store.table("silver", n) for n in FEEDS}
 
@@ -198,7 +233,7 @@ def publish_gold(loader: Loader) -> DataFrame:
     )
     for name in GOLD_TABLES:
         publish_view(store.table("gold", name), name)
-    return loader.spark.createDataFrame(list(counts.items()), "view_name string, row_count bigint")
+    return loader.spark.createDataFrame([(name, found["rows"]) for name, found in counts.items()], "view_name string, row_count bigint")
 
 
 def refresh_warehouse(
@@ -220,7 +255,7 @@ def refresh_warehouse(
     return loader.spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
-def load_audit(store: TableStore, run_id: str | None = None) -> DataFrame:
+def load_audit(store: Warehouse, run_id: str | None = None) -> DataFrame:
     """The stored audit rows, optionally of one run, as the queryable load log."""
     audit = store.table(AUDIT_LAYER, AUDIT_TABLE)
     if run_id is not None:
@@ -228,8 +263,8 @@ def load_audit(store: TableStore, run_id: str | None = None) -> DataFrame:
     return audit
 
 
-def stored_row_counts(store: TableStore) -> DataFrame:
-    """Row counts of every committed layer table, from the store's catalog (no scan)."""
+def stored_row_counts(store: Warehouse) -> DataFrame:
+    """Row counts of every stored layer table, from the files' footers."""
     rows = []
     for layer, names in (("bronze", FEEDS), ("silver", FEEDS), ("gold", GOLD_TABLES)):
         for name in names:

@@ -1,83 +1,200 @@
-"""Incremental loads: append and merge batches into stored tables.
+"""Incremental loads: batches appended and merged into stored tables.
 
-A merge keeps, as stored state, the raw rows that decide the clean result
-(the winning raw row per customer; every raw product version), so the clean
-table after any sequence of batches equals a full refresh over all rows seen,
-whatever the batch order, and merging a batch twice changes nothing.
+Merged tables are partitioned into buckets by their key, and a merge rewrites
+only the buckets that a batch has keys of.  Beside its clean columns each row
+keeps the raw row that it comes from, so rows that arrive in any order, or
+twice, lead to the table that one full refresh over all of them gives.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.model import latest_per_key
 from strata.plans import silver
-from strata.plans.schemas import CRM_CUST_INFO, CRM_PRD_INFO, DEFAULT_LOAD_STAMP
-from strata.sources.store import TableStore, conform
+from strata.plans.schemas import CRM_CUST_INFO, CRM_PRD_INFO, CRM_SALES_DETAILS, DEFAULT_LOAD_STAMP, DEFAULT_PRICE_RULE
+from strata.sources.store import Warehouse, conform
 
-STATE_LAYER = "state"
+#: Buckets of a merged table.  One task rewrites a bucket, so large tables need more.
+BUCKETS = 16
+#: What tells versions of a customer apart.
+CUSTOMER_ATTRIBUTES = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
 
 
-def append_batch(store: TableStore, batch: DataFrame, layer: str, name: str) -> int:
+def append_batch(store: Warehouse, batch: DataFrame, layer: str, name: str) -> None:
     """Append a batch to a stored table without truncating it, binding columns by name."""
-    return store.append(batch, layer, name)
+    store.append(batch, layer, name)
 
 
-def _stored(store: TableStore, layer: str, name: str, schema) -> DataFrame | None:
-    return conform(store.table(layer, name), schema) if store.exists(layer, name) else None
+def merged_table(store: Warehouse, layer: str, name: str) -> DataFrame:
+    """A merged table's clean columns."""
+    return store.table(layer, name).drop("raw", "bucket")
+
+
+def _bucket(buckets: int, *keys: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def _touched(rows: DataFrame) -> list[int]:
+    """The buckets that ``rows`` fall in; no more than there are buckets."""
+    return [row["bucket"] for row in rows.select("bucket").distinct().collect()]
+
+
+def merge_newest(
+    store: Warehouse,
+    rows: DataFrame,
+    layer: str,
+    name: str,
+    bucket: Column,
+    newest: Callable[[DataFrame], DataFrame],
+    clean: Callable[[DataFrame, Sequence[str]], DataFrame],
+) -> None:
+    """Merge raw ``rows`` into a clean table that keeps one of them for each key.
+
+    ``newest`` picks each key's row, ``clean`` cleans raw rows and keeps the
+    columns that it is given, and ``bucket`` depends on the key alone.
+    """
+    columns = rows.columns
+    rows = rows.withColumn("bucket", bucket)
+    touched = _touched(rows)
+    if not touched:
+        return
+    if store.exists(layer, name):
+        held = store.table(layer, name).where(F.col("bucket").isin(touched))
+        rows = held.select("raw.*", "bucket").unionByName(rows)
+    kept = newest(rows.repartition("bucket")).withColumn("raw", F.struct(*columns))
+    store.replace_parts(clean(kept, ["raw", "bucket"]), layer, name, ["bucket"])
 
 
 def merge_customer_batch(
-    store: TableStore,
+    store: Warehouse,
     batch: DataFrame,
     load_stamp: dt.datetime = DEFAULT_LOAD_STAMP,
     layer: str = "silver",
     name: str = "crm_cust_info",
-) -> int:
+    buckets: int = BUCKETS,
+) -> None:
     """Merge raw customer rows into the clean customer table by ``cst_id``.
 
     Rows without an id are dropped; each id keeps the raw row that wins by the
     clean-load rule (newest date, NULL date loses, then the raw tie order).
-    A stored customer is therefore replaced only by a winning incoming row,
-    and the merge is order-independent and idempotent.  Only the ids the
-    batch touches are re-ranked; untouched stored rows are carried over.
-    Returns the clean table's row count.
     """
-    incoming = conform(batch, CRM_CUST_INFO).where(F.col("cst_id").isNotNull())
-    state = _stored(store, STATE_LAYER, name, CRM_CUST_INFO)
-    if state is None:
-        winners = silver.newest_customer_rows(incoming)
-    else:
-        touched = incoming.select("cst_id").distinct()
-        kept = state.join(touched, "cst_id", "left_anti")
-        contest = state.join(touched, "cst_id", "left_semi").unionByName(incoming)
-        winners = kept.unionByName(silver.newest_customer_rows(contest))
-    winners = winners.checkpoint(eager=True)
-    store.replace(winners, STATE_LAYER, name)
-    return store.replace(silver.clean_customer_columns(winners, load_stamp), layer, name)
+    merge_newest(
+        store,
+        conform(batch, CRM_CUST_INFO).where(F.col("cst_id").isNotNull()),
+        layer,
+        name,
+        _bucket(buckets, "cst_id"),
+        lambda rows: silver.newest_customer_rows(rows, ["bucket"]),
+        lambda rows, keep: silver.clean_customer_columns(rows, load_stamp, keep),
+    )
 
 
 def merge_product_batch(
-    store: TableStore,
+    store: Warehouse,
     batch: DataFrame,
+    batch_id: int,
     load_stamp: dt.datetime = DEFAULT_LOAD_STAMP,
     layer: str = "silver",
     name: str = "crm_prd_info",
-) -> int:
-    """Merge raw product versions into the clean product table.
-
-    The batch's rows join the stored raw versions, and validity end dates are
-    re-derived from them, so versions stored by earlier merges are closed as
-    newer ones arrive.  The product table is small (thousands of rows per
-    unit of scale) and re-deriving it is one window pass, so the clean table
-    is rebuilt from the stored versions rather than patched.  Returns the
-    clean table's row count.
+    buckets: int = BUCKETS,
+) -> None:
+    """Merge a batch of raw product versions into the clean product table.
+
+    All raw versions are kept by batch, so a batch that comes again under its
+    id replaces itself.  End dates are derived anew for products in the
+    touched buckets, which closes their earlier versions.
     """
-    incoming = conform(batch, CRM_PRD_INFO)
-    state = _stored(store, STATE_LAYER, name, CRM_PRD_INFO)
-    versions = incoming if state is None else state.unionByName(incoming)
-    versions = versions.checkpoint(eager=True)
-    store.replace(versions, STATE_LAYER, name)
-    return store.replace(silver.silver_products(versions, load_stamp), layer, name)
+    state = f"{name}_versions"
+    key = F.upper(F.rtrim("prd_key"))
+    rows = conform(batch, CRM_PRD_INFO).select("*", F.lit(batch_id).cast("bigint").alias("batch_id"), _bucket(buckets, key))
+    touched = _touched(rows)
+    if not touched:
+        return
+    store.replace_parts(rows, layer, state, ["batch_id"])
+    versions = store.table(layer, state).where(F.col("bucket").isin(touched))
+    clean = silver.silver_products(versions, load_stamp, ["bucket"])
+    store.replace_parts(clean.repartition("bucket"), layer, name, ["bucket"])
+
+
+def merge_sales_delivery(
+    store: Warehouse,
+    delivery: DataFrame,
+    layer: str = "silver",
+    name: str = "sales_lines",
+    price_rule: str = DEFAULT_PRICE_RULE,
+    load_stamp: dt.datetime = DEFAULT_LOAD_STAMP,
+    buckets: int = BUCKETS,
+) -> None:
+    """Merge one delivery of order lines (one ``load_ts``) into the clean sales table.
+
+    A line is its order number and line number.  The latest delivery wins, in
+    whatever order they come; within one, the row smallest by its raw values.
+    Rows without either number go to the table ``<name>_rejects``, by delivery,
+    so the same delivery merged again changes nothing there either.  Orders
+    numbered one after another share a bucket, so a delivery touches few.
+    """
+    numbered = F.col("sls_ord_num").isNotNull() & F.col("sls_line_num").isNotNull()
+    rejects = delivery.where(~numbered)
+    if not rejects.isEmpty():
+        store.replace_parts(rejects, layer, f"{name}_rejects", ["load_ts"])
+    raw = [field for field in CRM_SALES_DETAILS.names if field != "sls_ord_num"]
+    neighbours = F.substr("sls_ord_num", F.lit(1), F.greatest(F.length("sls_ord_num") - 3, F.lit(0)))
+    merge_newest(
+        store,
+        delivery.where(numbered),
+        layer,
+        name,
+        _bucket(buckets, neighbours),
+        lambda rows: latest_per_key(rows, ["bucket", "sls_ord_num", "sls_line_num"], ["load_ts"], raw),
+        lambda rows, keep: silver.clean_sales_columns(rows, price_rule, load_stamp, ["sls_line_num", "load_ts", *keep]),
+    )
+
+
+def apply_customer_load(
+    store: Warehouse, load: DataFrame, layer: str = "silver", name: str = "customer_history", buckets: int = BUCKETS
+) -> None:
+    """Add a load of new and changed customers (one ``load_ts``) to the stored history of their attributes.
+
+    A customer's first load, and each one that changes a clean attribute, opens
+    a version and closes the one before at the load's time.  Loads are applied
+    in order; one that isn't newer than a customer's version doesn't change it.
+    """
+    load = load.where(F.col("cst_id").isNotNull())
+    newest = silver.newest_customer_rows(load, ["load_ts"])
+    arrived = silver.clean_customer_columns(newest, keep=["load_ts"]).select(
+        F.col("cst_id").alias("id"), "load_ts", F.struct(*CUSTOMER_ATTRIBUTES).alias("new"), _bucket(buckets, "cst_id")
+    )
+    touched = _touched(load.select(_bucket(buckets, "cst_id")))
+    if not touched:
+        return
+    attributes = [F.col(f"new.{a}").alias(a) for a in CUSTOMER_ATTRIBUTES]
+    opened = lambda number: F.struct(
+        F.col("id").alias("cst_id"),
+        number.cast("int").alias("version_no"),
+        *attributes,
+        F.col("load_ts").alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        F.lit(True).alias("is_current"),
+        F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("bucket"),
+    )
+    if not store.exists(layer, name):
+        history = arrived.select(opened(F.lit(1)).alias("version"))
+    else:
+        held = store.table(layer, name).where(F.col("bucket").isin(touched))
+        columns = held.columns
+        both = held.join(arrived.drop("bucket"), (F.col("cst_id") == F.col("id")) & F.col("is_current"), "full")
+        changed = F.coalesce(
+            ~F.struct(*CUSTOMER_ATTRIBUTES).eqNullSafe(F.col("new")) & (F.col("load_ts") > F.col("valid_from")), F.lit(False)
+        )
+        closed = {"valid_to": F.when(changed, F.col("load_ts")).otherwise(F.col("valid_to")), "is_current": F.col("is_current") & ~changed}
+        old = F.struct(*[closed.get(c, F.col(c)).alias(c) for c in columns])
+        new = opened(F.coalesce("version_no", F.lit(0)) + 1)
+        new = F.struct(*[new[c].alias(c) for c in columns])
+        versions = F.array(F.when(F.col("cst_id").isNotNull(), old), F.when(F.col("cst_id").isNull() | changed, new))
+        history = both.select(F.explode(F.filter(versions, lambda v: v.isNotNull())).alias("version"))
+    store.replace_parts(history.select("version.*").repartition("bucket"), layer, name, ["bucket"])

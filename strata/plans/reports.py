@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import match_key
-from strata.operators.model import prefix_sum
+from strata.operators.model import in_force, prefix_sum
 from strata.plans.schemas import DEFAULT_AS_OF
 from strata.session import shared_dir
 
@@ -726,3 +726,16 @@ def approx_top_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
         .where(F.col("est_lines") > F.lit(share) * F.col("__t"))
         .select("product_number", F.col("est_lines").cast("bigint"))
     )
+
+
+def sales_at_cost_in_force(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each clean order line with the product version in force on its order date, and its cost and margin then.
+
+    Lines without a product or date, or from before the first version, have none.
+    """
+    lines = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales")
+    dated = in_force(lines, products, ("sls_prd_key", "prd_key"), "sls_order_dt", "prd_start_dt", ["prd_id", "prd_cost"])
+    cost = F.col("sls_quantity").cast("bigint") * F.col("prd_cost")
+    return dated.select(
+        *lines.columns, "prd_id", "prd_start_dt", "prd_cost", cost.alias("line_cost"), (F.col("sls_sales") - cost).alias("margin")
+    )

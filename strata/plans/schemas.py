@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 
@@ -57,6 +58,13 @@ ERP_PX_CAT_G1V2 = _schema(
     ("maintenance", StringType()),
 )
 
+# Feeds as successive loads deliver them, each row with its load's time.
+_LOAD = StructField("load_ts", TimestampNTZType())
+CRM_CUST_LOADS = StructType([_LOAD, *CRM_CUST_INFO.fields])
+CRM_SALES_LOADS = StructType(
+    [_LOAD, CRM_SALES_DETAILS.fields[0], StructField("sls_line_num", LongType()), *CRM_SALES_DETAILS.fields[1:]]
+)
+
 # Feeds in load order: CRM first, then ERP.
 FEEDS: dict[str, StructType] = {
     "crm_cust_info": CRM_CUST_INFO,

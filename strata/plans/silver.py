@@ -9,6 +9,7 @@ projections.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +39,8 @@ from strata.sources.store import with_load_stamp
 CUSTOMER_TIE_BREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
 
 
-def clean_customer_columns(raw: DataFrame, load_stamp=DEFAULT_LOAD_STAMP) -> DataFrame:
-    """Row-wise cleaning of customer rows (names trimmed, codes decoded)."""
+def clean_customer_columns(raw: DataFrame, load_stamp=DEFAULT_LOAD_STAMP, keep: Sequence[str] = ()) -> DataFrame:
+    """Row-wise cleaning of customer rows (names trimmed, codes decoded); the columns ``keep`` stay as they are."""
     out = raw.select(
         "cst_id",
         "cst_key",
@@ -48,18 +49,19 @@ def clean_customer_columns(raw: DataFrame, load_stamp=DEFAULT_LOAD_STAMP) -> Dat
         decode("cst_marital_status", MARITAL_STATUS, CRM_UNKNOWN).alias("cst_marital_status"),
         decode("cst_gndr", CRM_GENDER, CRM_UNKNOWN).alias("cst_gndr"),
         "cst_create_date",
+        *keep,
     )
     return with_load_stamp(out, load_stamp)
 
 
-def newest_customer_rows(raw: DataFrame) -> DataFrame:
-    """The winning raw row per non-NULL ``cst_id``.
+def newest_customer_rows(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The winning raw row per non-NULL ``cst_id`` (and value of the columns ``within``).
 
     Latest ``cst_create_date`` wins and a NULL date loses; remaining ties go
     to the row smallest in :data:`CUSTOMER_TIE_BREAK` (NULL first, bytes).
     """
     return latest_per_key(
-        drop_null_keys(raw, ["cst_id"]), ["cst_id"], ["cst_create_date"], CUSTOMER_TIE_BREAK
+        drop_null_keys(raw, ["cst_id"]), [*within, "cst_id"], ["cst_create_date"], CUSTOMER_TIE_BREAK
     )
 
 
@@ -68,7 +70,7 @@ def silver_customers(raw: DataFrame, load_stamp=DEFAULT_LOAD_STAMP) -> DataFrame
     return clean_customer_columns(newest_customer_rows(raw), load_stamp)
 
 
-def silver_products(raw: DataFrame, load_stamp=DEFAULT_LOAD_STAMP) -> DataFrame:
+def silver_products(raw: DataFrame, load_stamp=DEFAULT_LOAD_STAMP, keep: Sequence[str] = ()) -> DataFrame:
     """Clean product versions with end dates rebuilt from the next version's start.
 
     Versions group by the *unsplit* product key, compared ignoring case and
@@ -86,14 +88,15 @@ def silver_products(raw: DataFrame, load_stamp=DEFAULT_LOAD_STAMP) -> DataFrame:
         decode("prd_line", PRODUCT_LINE, ERP_UNKNOWN).alias("prd_line"),
         "prd_start_dt",
         F.col("__end").alias("prd_end_dt"),
+        *keep,
     )
     return with_load_stamp(out, load_stamp)
 
 
 def clean_sales_columns(
-    raw: DataFrame, price_rule: str = DEFAULT_PRICE_RULE, load_stamp=DEFAULT_LOAD_STAMP
+    raw: DataFrame, price_rule: str = DEFAULT_PRICE_RULE, load_stamp=DEFAULT_LOAD_STAMP, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Row-wise cleaning of order lines; a projection, no shuffle."""
+    """Row-wise cleaning of order lines; a projection, no shuffle.  The columns ``keep`` stay as they are."""
     out = raw.select(
         "sls_ord_num",
         "sls_prd_key",
@@ -104,6 +107,7 @@ def clean_sales_columns(
         repaired_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
         "sls_quantity",
         repaired_price("sls_sales", "sls_quantity", "sls_price", price_rule).alias("sls_price"),
+        *keep,
     )
     return with_load_stamp(out, load_stamp)
 

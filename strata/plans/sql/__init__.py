@@ -2,7 +2,7 @@
 
 Each statement is plain SQL over the six raw tables registered as views
 under their own names, and states what the query of the same name returns.
-The statements share one chain of common table expressions
+Some read feeds as successive loads deliver them.  The statements share one chain of common table expressions
 (:data:`LAYERS`) that spells out the clean tables and the star schema; the
 tests run them in DuckDB and compare them with the Spark results.
 """
@@ -24,6 +24,23 @@ def _key(c: str) -> str:
     return f"upper(rtrim({c}, ' '))"
 
 
+# A raw customer's clean columns but for the date, and a raw order line's.
+_CLEAN_CUSTOMER = """cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
+    CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END
+      AS cst_marital_status,
+    CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS cst_gndr"""
+_CLEAN_SALES = f"""sls_ord_num, sls_prd_key, sls_cust_id,
+    {_int_date("sls_order_dt")} AS sls_order_dt,
+    {_int_date("sls_ship_dt")} AS sls_ship_dt,
+    {_int_date("sls_due_dt")} AS sls_due_dt,
+    CASE WHEN sls_sales IS NULL OR sls_sales <= 0
+           OR (sls_quantity IS NOT NULL AND sls_price IS NOT NULL
+               AND sls_sales <> CAST(sls_quantity AS BIGINT) * abs(sls_price))
+         THEN CAST(sls_quantity AS BIGINT) * abs(sls_price) ELSE sls_sales END AS sls_sales,
+    sls_quantity,
+    CASE WHEN sls_price IS NULL OR sls_price <= 0
+         THEN sls_sales // nullif(CAST(sls_quantity AS BIGINT), 0) ELSE sls_price END AS sls_price"""
+
 # The clean tables and the star schema, as one chain of CTEs.
 LAYERS = f"""
 cust_ranked AS (
@@ -33,10 +50,7 @@ cust_ranked AS (
              cst_lastname ASC NULLS FIRST, cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
   FROM crm_cust_info WHERE cst_id IS NOT NULL),
 silver_customers AS (
-  SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
-    CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END
-      AS cst_marital_status,
-    CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS cst_gndr,
+  SELECT {_CLEAN_CUSTOMER},
     cst_create_date, {STAMP} AS dwh_create_date
   FROM cust_ranked WHERE rn = 1),
 silver_products AS (
@@ -53,17 +67,7 @@ silver_products AS (
     {STAMP} AS dwh_create_date
   FROM crm_prd_info),
 silver_sales AS (
-  SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-    {_int_date("sls_order_dt")} AS sls_order_dt,
-    {_int_date("sls_ship_dt")} AS sls_ship_dt,
-    {_int_date("sls_due_dt")} AS sls_due_dt,
-    CASE WHEN sls_sales IS NULL OR sls_sales <= 0
-           OR (sls_quantity IS NOT NULL AND sls_price IS NOT NULL
-               AND sls_sales <> CAST(sls_quantity AS BIGINT) * abs(sls_price))
-         THEN CAST(sls_quantity AS BIGINT) * abs(sls_price) ELSE sls_sales END AS sls_sales,
-    sls_quantity,
-    CASE WHEN sls_price IS NULL OR sls_price <= 0
-         THEN sls_sales // nullif(CAST(sls_quantity AS BIGINT), 0) ELSE sls_price END AS sls_price,
+  SELECT {_CLEAN_SALES},
     {STAMP} AS dwh_create_date
   FROM crm_sales_details),
 silver_demographics AS (
@@ -502,6 +506,76 @@ SELECT * FROM (
          WHEN sls_cust_id IS NULL THEN 'missing_customer' END AS reason
   FROM crm_sales_details)
 WHERE reason IS NOT NULL""",
+    "merge_sales_deliveries": f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY sls_ord_num, sls_line_num
+    ORDER BY load_ts DESC, sls_prd_key NULLS FIRST, sls_cust_id NULLS FIRST, sls_order_dt NULLS FIRST,
+             sls_ship_dt NULLS FIRST, sls_due_dt NULLS FIRST, sls_sales NULLS FIRST, sls_quantity NULLS FIRST,
+             sls_price NULLS FIRST) AS rn
+  FROM crm_sales_loads WHERE sls_ord_num IS NOT NULL AND sls_line_num IS NOT NULL),
+clean AS (SELECT {_CLEAN_SALES}, sls_line_num, load_ts FROM ranked WHERE rn = 1)
+SELECT sls_ord_num, sls_line_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales,
+  sls_quantity, sls_price, load_ts
+FROM clean""",
+    "slowly_changing_customers": f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY load_ts, cst_id
+    ORDER BY cst_create_date DESC NULLS LAST, cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST,
+             cst_lastname ASC NULLS FIRST, cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
+  FROM crm_cust_loads WHERE cst_id IS NOT NULL),
+states AS (SELECT {_CLEAN_CUSTOMER}, load_ts FROM ranked WHERE rn = 1),
+packed AS (
+  SELECT cst_id, load_ts, {{'cst_key': cst_key, 'first': cst_firstname, 'last': cst_lastname,
+    'marital': cst_marital_status, 'gender': cst_gndr}} AS now FROM states),
+marked AS (
+  SELECT *, lag(now) OVER (PARTITION BY cst_id ORDER BY load_ts) AS before,
+    row_number() OVER (PARTITION BY cst_id ORDER BY load_ts) AS n FROM packed),
+opened AS (SELECT * FROM marked WHERE n = 1 OR now IS DISTINCT FROM before)
+SELECT cst_id, CAST(row_number() OVER w AS INTEGER), now.cst_key, now.first, now.last, now.marital, now.gender,
+  load_ts, lead(load_ts) OVER w, lead(load_ts) OVER w IS NULL
+FROM opened WINDOW w AS (PARTITION BY cst_id ORDER BY load_ts)""",
+    "sales_at_cost_in_force": f"""
+WITH lines AS (SELECT *, row_number() OVER () AS line FROM silver_sales),
+ranked AS (
+  SELECT l.*, p.prd_id, p.prd_start_dt, p.prd_cost, row_number() OVER (
+    PARTITION BY line ORDER BY p.prd_start_dt DESC NULLS LAST, p.prd_id DESC NULLS LAST, p.prd_cost DESC NULLS LAST) AS rn
+  FROM lines l LEFT JOIN silver_products p ON {_key("l.sls_prd_key")} = {_key("p.prd_key")}
+    AND l.sls_order_dt IS NOT NULL AND (p.prd_start_dt IS NULL OR p.prd_start_dt <= l.sls_order_dt))
+SELECT sls_ord_num, sls_prd_key, sls_order_dt, sls_quantity, sls_sales, prd_id, prd_start_dt, prd_cost,
+  CAST(sls_quantity AS BIGINT) * prd_cost, sls_sales - CAST(sls_quantity AS BIGINT) * prd_cost
+FROM ranked WHERE rn = 1""",
+    "gold_views_for_later_sessions": """
+SELECT 'dim_customers', count(*), 10 FROM dim_customers UNION ALL SELECT 'dim_products', count(*), 11 FROM dim_products
+UNION ALL SELECT 'fact_sales', count(*), 9 FROM fact_sales""",
+    "load_silver_with_checks": f"""
+WITH measures AS (
+  SELECT 'raw' AS layer, sls_sales AS a, sls_quantity AS q, sls_price AS p FROM crm_sales_details
+  UNION ALL SELECT 'clean', sls_sales, sls_quantity, sls_price FROM silver_sales),
+customers AS (
+  SELECT 'raw' AS layer, cst_id, cst_firstname, cst_lastname FROM crm_cust_info
+  UNION ALL SELECT 'clean', cst_id, cst_firstname, cst_lastname FROM silver_customers),
+products AS (
+  SELECT 'raw' AS layer, prd_cost, prd_start_dt, prd_end_dt FROM crm_prd_info
+  UNION ALL SELECT 'clean', prd_cost, prd_start_dt, prd_end_dt FROM silver_products),
+births AS (SELECT 'raw' AS layer, bdate FROM erp_cust_az12 UNION ALL SELECT 'clean', bdate FROM silver_demographics),
+failing AS (
+  SELECT 'customer_id_repeats' AS check_name, layer, count(*) OVER (PARTITION BY layer, cst_id) > 1 OR cst_id IS NULL AS bad
+  FROM customers
+  UNION ALL SELECT 'untrimmed_names', layer,
+    cst_firstname <> trim(cst_firstname, ' ') OR cst_lastname <> trim(cst_lastname, ' ') FROM customers
+  UNION ALL SELECT 'bad_costs', layer, prd_cost IS NULL OR prd_cost < 0 FROM products
+  UNION ALL SELECT 'end_before_start', layer, prd_end_dt < prd_start_dt FROM products
+  UNION ALL SELECT 'measure_mismatch', layer, NOT coalesce(a > 0 AND q > 0 AND p > 0 AND a = CAST(q AS BIGINT) * p, false)
+  FROM measures
+  UNION ALL SELECT 'future_birthdates', layer, bdate > {AS_OF} FROM births
+  UNION ALL SELECT 'old_birthdates', layer, bdate < DATE '1924-01-01' FROM births
+  UNION ALL SELECT 'untrimmed_categories', unnest(['raw', 'clean']),
+    cat <> trim(cat, ' ') OR subcat <> trim(subcat, ' ') OR maintenance <> trim(maintenance, ' ') FROM erp_px_cat_g1v2)
+SELECT check_name, count(*) FILTER (bad AND layer = 'raw'), count(*) FILTER (bad AND layer = 'clean'),
+  count(*) FILTER (bad AND layer = 'clean') = 0
+FROM failing GROUP BY 1""",
 }
 
 # Column lists used to spell out whole-row grouping per raw table.

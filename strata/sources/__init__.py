@@ -1,13 +1,14 @@
-"""Feed readers and the snapshot table store."""
+"""Feed readers and the warehouse's tables."""
 
 from strata.sources.feeds import read_delimited, read_keep_nulls
-from strata.sources.store import TableStore, conform, publish_view, with_load_stamp
+from strata.sources.store import Warehouse, conform, publish_lasting_view, publish_view, with_load_stamp
 
 __all__ = [
     "read_delimited",
     "read_keep_nulls",
-    "TableStore",
+    "Warehouse",
     "conform",
+    "publish_lasting_view",
     "publish_view",
     "with_load_stamp",
 ]

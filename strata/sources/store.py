@@ -1,161 +1,132 @@
-"""A store of immutable table snapshots with atomic replacement.
-
-Each write goes to a new folder; only after Spark has committed it is the
-snapshot recorded in the store's catalog log (a small Parquet table of one row
-per write).  Readers resolve a table through the log, so they see either the
-complete old snapshot or the complete new one -- never a partly written
-table -- and a failed load leaves the previous contents readable.  Appends
-add snapshots after the last replacement.  All paths live under one root,
-normally in the cluster's shared checkpoint folder.
+"""A warehouse's tables in Spark's catalog.
+
+A full refresh writes a new folder and then points the table at it, so readers
+see the complete old contents until the complete new ones are there, and a
+failed load changes nothing.  Merges and streams rewrite only the partitions
+that they touch, so repeating one gives the same table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import time
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-CATALOG_SCHEMA = StructType(
-    [
-        StructField("layer", StringType()),
-        StructField("table_name", StringType()),
-        StructField("kind", StringType()),
-        StructField("path", StringType()),
-        StructField("schema_json", StringType()),
-        StructField("row_count", LongType()),
-        StructField("seq", LongType()),
-    ]
-)
-
-
-class TableStore:
-    """Snapshot tables under ``root``, addressed by ``(layer, table_name)``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._catalog = f"{self.root}/_catalog"
-        self._log: list | None = None
-
-    def _read_log(self) -> list:
-        """All catalog entries, read once per store object and then kept current in memory.
-
-        One store object is the only writer of its root, so after the first
-        read every commit is appended to the in-memory copy as well.
-        """
-        if self._log is None:
-            if self._catalog_exists():
-                log = self.spark.read.schema(CATALOG_SCHEMA).parquet(self._catalog)
-                self._log = [r.asDict() for r in log.collect()]
-            else:  # the log does not exist before the first write
-                self._log = []
-        return self._log
-
-    def _catalog_exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._catalog)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-    def _entries(self, layer: str, name: str) -> list:
-        rows = sorted(
-            (r for r in self._read_log() if r["layer"] == layer and r["table_name"] == name),
-            key=lambda r: r["seq"],
-        )
-        live = []
-        for r in rows:
-            if r["kind"] == "replace":
-                live = [r]
-            else:
-                live.append(r)
-        return live
-
-    def batch_ids(self, layer: str, name: str) -> set[int]:
-        """Micro-batch ids committed to a table since its last replacement."""
-        return {int(r["kind"][6:]) for r in self._entries(layer, name) if r["kind"].startswith("batch:")}
+from pyspark.sql.types import StructType
 
-    def exists(self, layer: str, name: str) -> bool:
-        return bool(self._entries(layer, name))
-
-    def _commit(self, layer: str, name: str, kind: str, path: str, schema: StructType, rows: int):
-        row = (layer, name, kind, path, schema.json(), rows, time.time_ns())
-        log = self._read_log()
-        self.spark.createDataFrame([row], CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._catalog
-        )
-        log.append(dict(zip(CATALOG_SCHEMA.names, row)))
-
-    def _write(self, df: DataFrame, layer: str, name: str, kind: str, before_commit=None) -> int:
-        path = f"{self.root}/{layer}/{name}/snapshot-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        rows = int(obs.get["rows"])
-        if before_commit is not None:
-            before_commit()
-        self._commit(layer, name, kind, path, df.schema, rows)
-        return rows
 
-    def replace(self, df: DataFrame, layer: str, name: str, before_commit=None) -> int:
-        """Replace a table's contents with ``df``; returns the rows written.
+@contextmanager
+def _only_written_partitions(spark: SparkSession) -> Iterator[None]:
+    """Makes an overwrite replace the partitions that it writes and keep the others."""
+    name = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
-        The old snapshot stays readable until the new one is committed;
-        ``before_commit`` (no arguments) runs between the two.  A snapshot
-        written but never committed is ignored by readers.
-        """
-        return self._write(df, layer, name, "replace", before_commit)
 
-    def append(self, df: DataFrame, layer: str, name: str) -> int:
-        """Add rows without truncating, binding columns by name.
+class Warehouse:
+    """Parquet tables under ``folder``, named ``<layer>_<name>`` in a database of the session's catalog.
 
-        The first write of a table fixes its column order; later batches may
-        list the same columns in any order.
-        """
-        live = self._entries(layer, name)
-        if live:
-            schema = StructType.fromJson(json.loads(live[0]["schema_json"]))
-            missing = set(schema.names) ^ set(df.columns)
-            if missing:
-                raise ValueError(f"columns do not match {layer}.{name}: {sorted(missing)}")
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        return self._write(df, layer, name, "append" if live else "replace")
-
-    def append_batch(self, df: DataFrame, layer: str, name: str, batch_id: int) -> int:
-        """Append ``df`` as micro-batch ``batch_id``, at most once.
-
-        A batch already committed is skipped, so a stream replaying a batch
-        after a restart does not add its rows twice.  Returns the rows
-        written (0 when skipped).
-        """
-        tag = f"batch:{int(batch_id)}"
-        if any(r["kind"] == tag for r in self._entries(layer, name)):
-            return 0
-        live = self._entries(layer, name)
-        if live:
-            schema = StructType.fromJson(json.loads(live[0]["schema_json"]))
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        return self._write(df, layer, name, tag)
+    The database is ``database``, or one named after the folder.  Its tables last
+    as long as the catalog does; with a shared metastore, other sessions see them
+    too.  One writer at a time may change a table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
+        self.spark, self.folder = spark, folder.rstrip("/")
+        plain = re.sub(r"\W+", "_", self.folder.rsplit("/", 1)[-1])
+        self.database = database or f"{plain}_{sha256(self.folder.encode()).hexdigest()[:8]}"
+        self._replaced: dict[str, list[str]] = {}
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.folder}'")
+
+    def name(self, layer: str, name: str) -> str:
+        """The table's name for SQL."""
+        return f"{self.database}.{layer}_{name}"
+
+    def exists(self, layer: str, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.name(layer, name))
 
     def table(self, layer: str, name: str) -> DataFrame:
-        """The committed contents of a table."""
-        live = self._entries(layer, name)
-        if not live:
-            raise KeyError(f"table {layer}.{name} has no committed snapshot")
-        schema = StructType.fromJson(json.loads(live[0]["schema_json"]))
-        return self.spark.read.schema(schema).parquet(*[r["path"] for r in live])
+        """The table's contents as they are now, also after a later refresh."""
+        return self.spark.table(self.name(layer, name))
 
     def row_count(self, layer: str, name: str) -> int:
-        """Rows of the committed contents, from the catalog log (no scan)."""
-        return sum(int(r["row_count"]) for r in self._entries(layer, name))
+        return self.table(layer, name).count()
+
+    def _fit(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """``df`` with the table's columns, bound by name, in its order and types."""
+        fields = self.table(layer, name).schema.fields
+        if wrong := {f.name for f in fields} ^ set(df.columns):
+            raise ValueError(f"columns do not match {layer}.{name}: {sorted(wrong)}")
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in fields])
+
+    def refresh(
+        self, df: DataFrame, layer: str, name: str, counts: Mapping[str, Column] | None = None, before_commit=None
+    ) -> dict[str, int]:
+        """Replace a table's contents with ``df`` at once.
+
+        Returns the number of ``rows`` and, for each of ``counts``, how many rows
+        meet the condition, all counted while writing.  ``before_commit`` (no
+        arguments) runs between writing and replacing.
+        """
+        full = self.name(layer, name)
+        path = f"{self.folder}/{layer}_{name}/load-{uuid.uuid4().hex[:12]}"
+        if self.exists(layer, name):
+            df = self._fit(df, layer, name)
+        seen = Observation(f"load_{uuid.uuid4().hex[:12]}")
+        tested = [F.count_if(condition).alias(test) for test, condition in (counts or {}).items()]
+        df.observe(seen, F.count("*").alias("rows"), *tested).write.parquet(path)
+        if before_commit is not None:
+            before_commit()
+        if self.exists(layer, name):
+            self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+        else:
+            self.spark.catalog.createTable(full, path=path, source="parquet", schema=df.schema)
+        self._forget(full, path)
+        return {test: int(n) for test, n in seen.get.items()}
+
+    def _forget(self, full: str, path: str) -> None:
+        """Delete contents that this object wrote, but for the last two, which readers may still use."""
+        written = self._replaced.setdefault(full, [])
+        written.append(path)
+        if len(written) > 2:
+            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+
+    def replace(self, df: DataFrame, layer: str, name: str) -> int:
+        """Replace a table's contents with ``df``; returns the rows written."""
+        return self.refresh(df, layer, name)["rows"]
+
+    def append(self, df: DataFrame, layer: str, name: str) -> None:
+        """Add rows without truncating, binding columns by name; the first batch creates the table."""
+        if self.exists(layer, name):
+            self._fit(df, layer, name).write.insertInto(self.name(layer, name))
+        else:
+            self.replace(df, layer, name)
+
+    def replace_parts(self, df: DataFrame, layer: str, name: str, by: Sequence[str]) -> None:
+        """Replace the partitions (by the columns ``by``) that ``df`` has rows of, and keep the others.
+
+        ``df`` may read the same table.
+        """
+        if not self.exists(layer, name):
+            empty = self.spark.createDataFrame([], df.schema)
+            path = f"{self.folder}/{layer}_{name}"
+            empty.write.partitionBy(*by).option("path", path).mode("append").saveAsTable(self.name(layer, name))
+        with _only_written_partitions(self.spark):
+            self._fit(df, layer, name).write.mode("overwrite").insertInto(self.name(layer, name))
+
+    def append_batch(self, df: DataFrame, layer: str, name: str, batch_id: int) -> None:
+        """Add ``df`` as the partition ``batch_id``; a batch that comes again replaces itself."""
+        self.replace_parts(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), layer, name, ["batch_id"])
 
 
 def conform(
@@ -188,10 +159,15 @@ def with_load_stamp(df: DataFrame, at: dt.datetime | str | None = None, name: st
 
 
 def publish_view(df: DataFrame, name: str) -> None:
-    """Create or replace a named view so SQL users can query ``df``."""
+    """Create or replace a named view so that this session's SQL users can query ``df``."""
     df.createOrReplaceTempView(name)
 
 
+def publish_lasting_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or replace a view in the catalog, which later sessions can read; it stores no rows."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Union DataFrames by column name."""
     out = frames[0]

@@ -4,7 +4,7 @@ Sources are folders of Parquet files read with ``readStream`` (new files are
 new input).  Every query keeps its progress in a checkpoint folder, so a
 stopped query resumes where it stopped.  Sinks are exactly-once: the file
 sink commits through its own log, and ``foreachBatch`` sinks commit each
-micro-batch to a :class:`~strata.sources.store.TableStore` under its batch
+micro-batch to a :class:`~strata.sources.store.Warehouse` under its batch
 id, skipping a batch replayed after a restart.
 """
 
@@ -21,7 +21,7 @@ from strata.functions.dates import int_to_date
 from strata.plans import silver
 from strata.plans.merges import merge_customer_batch
 from strata.plans.schemas import CRM_CUST_INFO, CRM_SALES_DETAILS, DEFAULT_LOAD_STAMP, DEFAULT_PRICE_RULE
-from strata.sources.store import TableStore
+from strata.sources.store import Warehouse
 
 SALES_COLUMNS = CRM_SALES_DETAILS.names
 
@@ -118,7 +118,7 @@ def daily_sales_updates(lines: DataFrame, lateness_days: int = 90) -> DataFrame:
     )
 
 
-def upsert_by_key(store: TableStore, updates: DataFrame, layer: str, name: str, keys: list[str]) -> None:
+def upsert_by_key(store: Warehouse, updates: DataFrame, layer: str, name: str, keys: list[str]) -> None:
     """Replace the stored rows of the keys in ``updates`` by their new values.
 
     Used for small result tables (one row per day or group); replaying the
@@ -137,7 +137,7 @@ def upsert_by_key(store: TableStore, updates: DataFrame, layer: str, name: str,
 
 
 def stream_daily_sales(
-    lines: DataFrame, store: TableStore, checkpoint: str, lateness_days: int = 90, name: str = "daily_sales"
+    lines: DataFrame, store: Warehouse, checkpoint: str, lateness_days: int = 90, name: str = "daily_sales"
 ) -> StreamingQuery:
     """Keep a stored table of daily sales totals current from arriving lines."""
     updates = daily_sales_updates(lines, lateness_days)
@@ -207,7 +207,7 @@ def quarantine_reason():
 
 def stream_quarantine_bad_lines(
     lines: DataFrame,
-    store: TableStore,
+    store: Warehouse,
     checkpoint: str,
     quarantine: str = "sales_quarantine",
     clean: str = "sales_clean",
@@ -238,7 +238,7 @@ def stream_quarantine_bad_lines(
 
 def stream_latest_customers(
     records: DataFrame,
-    store: TableStore,
+    store: Warehouse,
     checkpoint: str,
     load_stamp: dt.datetime = DEFAULT_LOAD_STAMP,
 ) -> StreamingQuery:
@@ -263,7 +263,7 @@ def stream_country_category_totals(
     lines: DataFrame,
     dim_customers: DataFrame,
     dim_products: DataFrame,
-    store: TableStore,
+    store: Warehouse,
     checkpoint: str,
     name: str = "country_category_totals",
 ) -> StreamingQuery:

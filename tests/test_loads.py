@@ -12,7 +12,7 @@ from strata.jobs import batch
 from strata.plans import loads, merges
 from strata.plans.schemas import CRM_PRD_INFO, FEEDS
 from strata.sources.feeds import read_delimited
-from strata.sources.store import TableStore
+from strata.sources.store import Warehouse
 
 
 def write_text(folder: str, name: str, text: str) -> str:
@@ -48,7 +48,7 @@ def test_csv_keeps_padding_and_fails_on_bad_rows(spark, scratch):
 
 
 def test_failed_load_keeps_old_table_and_is_audited(spark, scratch, data_dir):
-    store = TableStore(spark, scratch + "/wh")
+    store = Warehouse(spark, scratch + "/wh")
     loader = loads.Loader(store)
     feeds = loads.parquet_feeds(f"{data_dir}/sf0.001")
     loads.load_bronze(loader, feeds)
@@ -64,7 +64,7 @@ def test_failed_load_keeps_old_table_and_is_audited(spark, scratch, data_dir):
 
 
 def test_refresh_is_repeatable_and_survives_a_stop(spark, scratch, data_dir):
-    store = TableStore(spark, scratch + "/wh")
+    store = Warehouse(spark, scratch + "/wh")
     feeds = loads.parquet_feeds(f"{data_dir}/sf0.001")
     first = sorted(tuple(r) for r in loads.refresh_warehouse(loads.Loader(store), feeds).collect())
     assert len(first) == 15
@@ -86,7 +86,7 @@ def test_refresh_is_repeatable_and_survives_a_stop(spark, scratch, data_dir):
 
 
 def test_append_binds_by_name(spark, scratch):
-    store = TableStore(spark, scratch + "/wh")
+    store = Warehouse(spark, scratch + "/wh")
     a = spark.createDataFrame([(1, "x")], "id int, v string")
     b = spark.createDataFrame([("y", 2)], "v string, id int")
     merges.append_batch(store, a, "bronze", "t")
@@ -95,7 +95,7 @@ def test_append_binds_by_name(spark, scratch):
 
 
 def test_batch_append_is_idempotent(spark, scratch):
-    store = TableStore(spark, scratch + "/wh")
+    store = Warehouse(spark, scratch + "/wh")
     df = spark.createDataFrame([(1,), (2,)], "id int")
     assert store.append_batch(df, "streams", "t", 0) == 2
     assert store.append_batch(df, "streams", "t", 0) == 0
@@ -110,7 +110,7 @@ def test_customer_merge_is_order_independent_and_idempotent(spark, scratch, data
     years = [r[0] for r in raw.select(year).distinct().collect()]
     expected = sorted((tuple(r) for r in batch.silver_customers(spark, src).collect()), key=str)
     for order in (sorted(years, key=lambda y: (y is None, y)), sorted(years, key=lambda y: (y is not None, -(y or 0)))):
-        store = TableStore(spark, f"{scratch}/wh-{len(os.listdir(scratch))}")
+        store = Warehouse(spark, f"{scratch}/wh-{len(os.listdir(scratch))}")
         for y in order + order[:1]:
             merges.merge_customer_batch(store, raw.where(year.eqNullSafe(F.lit(y))))
         assert sorted((tuple(r) for r in store.table("silver", "crm_cust_info").collect()), key=str) == expected
@@ -121,7 +121,7 @@ def test_product_merge_matches_full_refresh(spark, scratch, data_dir):
     raw = spark.read.schema(FEEDS["crm_prd_info"]).parquet(f"{src}/crm_prd_info.parquet")
     year = F.year("prd_start_dt")
     years = [r[0] for r in raw.select(year).distinct().collect()]
-    store = TableStore(spark, scratch + "/wh")
+    store = Warehouse(spark, scratch + "/wh")
     for y in sorted(years, key=lambda v: (v is None, -(v or 0))):
         merges.merge_product_batch(store, raw.where(year.eqNullSafe(F.lit(y))))
     expected = sorted((tuple(r) for r in batch.silver_products(spark, src).collect()), key=str)

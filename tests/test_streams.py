@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from strata.jobs import batch
 from strata.jobs import streams as jobs
 from strata.plans.schemas import CRM_SALES_DETAILS
-from strata.sources.store import TableStore
+from strata.sources.store import Warehouse
 from strata.streaming import sales as streams
 
 
@@ -44,7 +44,7 @@ def test_sales_stream_resumes_exactly_once(spark, scratch, data_dir):
 
 def test_latest_customers_and_daily_totals_streams(spark, scratch, data_dir):
     src = f"{data_dir}/odd"
-    store = TableStore(spark, f"{scratch}/store")
+    store = Warehouse(spark, f"{scratch}/store")
     from strata.plans.schemas import CRM_CUST_INFO
 
     records = streams.read_stream(spark, src, CRM_CUST_INFO, file_pattern="crm_cust_info.parquet")
@@ -59,7 +59,7 @@ def test_latest_customers_and_daily_totals_streams(spark, scratch, data_dir):
 
 def test_late_lines_count_after_newer_ones(spark, scratch):
     """Order lines made up for this test; the second batch is exactly 90 days late."""
-    store = TableStore(spark, f"{scratch}/store")
+    store = Warehouse(spark, f"{scratch}/store")
     for k, day in enumerate([20200401, 20200102, 20200401]):
         line = ("SO1", "P", 1, day, day, day, 5, 1, 5)
         spark.createDataFrame([line], CRM_SALES_DETAILS).coalesce(1).write.parquet(f"{scratch}/in/b{k}")
