@@ -121,7 +121,7 @@ class Warehouse:
             empty = self.spark.createDataFrame([], df.schema)
             path = f"{self.folder}/{layer}_{name}"
             empty.write.partitionBy(*by).option("path", path).mode("append").saveAsTable(self.name(layer, name))
-        with _only_written_partitions(self.spark):
+        with _only_written_partitions(df.sparkSession):  # a stream's batches have a session of their own
             self._fit(df, layer, name).write.mode("overwrite").insertInto(self.name(layer, name))
 
     def append_batch(self, df: DataFrame, layer: str, name: str, batch_id: int) -> None:

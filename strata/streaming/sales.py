@@ -2,10 +2,9 @@
 
 Sources are folders of Parquet files read with ``readStream`` (new files are
 new input).  Every query keeps its progress in a checkpoint folder, so a
-stopped query resumes where it stopped.  Sinks are exactly-once: the file
-sink commits through its own log, and ``foreachBatch`` sinks commit each
-micro-batch to a :class:`~strata.sources.store.Warehouse` under its batch
-id, skipping a batch replayed after a restart.
+stopped query resumes where it stopped.  Sinks are exactly-once: the file sink
+commits through its own log, and ``foreachBatch`` sinks write each micro-batch
+as a partition of its own, which a batch replayed after a restart replaces.
 """
 
 from __future__ import annotations
@@ -13,14 +12,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from strata.functions.dates import int_to_date
 from strata.plans import silver
 from strata.plans.merges import merge_customer_batch
-from strata.plans.schemas import CRM_CUST_INFO, CRM_SALES_DETAILS, DEFAULT_LOAD_STAMP, DEFAULT_PRICE_RULE
+from strata.plans.schemas import CRM_CUST_INFO, CRM_SALES_DETAILS, DEFAULT_AS_OF, DEFAULT_LOAD_STAMP, DEFAULT_PRICE_RULE
 from strata.sources.store import Warehouse
 
 SALES_COLUMNS = CRM_SALES_DETAILS.names
@@ -91,26 +90,28 @@ def stream_sales_to_silver(
 # -- daily totals with late data ---------------------------------------------
 
 
-def daily_sales_updates(lines: DataFrame, lateness_days: int = 90) -> DataFrame:
+def daily_sales_updates(lines: DataFrame, lateness_days: int = 90, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Running daily totals by order date, accepting lines up to ``lateness_days`` late.
 
     The order date is the event time; the watermark trails the latest order
     date by the allowed lateness, so state for a day is dropped once no line
     for it can still arrive.  Spark drops rows at the watermark itself, so it
-    trails by one day more.
+    trails by one day more.  Dates after ``as_of``, by which all lines have
+    arrived, are mistakes: they have no event time, so they are counted without
+    making other lines late.
     """
     clean = silver.clean_sales_columns(lines).where(F.col("sls_order_dt").isNotNull())
-    ts = clean.withColumn("event_time", F.col("sls_order_dt").cast("timestamp"))
+    ts = clean.withColumn("event_time", F.when(F.col("sls_order_dt") <= F.lit(as_of), F.col("sls_order_dt").cast("timestamp")))
     return (
         ts.withWatermark("event_time", f"{int(lateness_days) + 1} days")
-        .groupBy("event_time")
+        .groupBy("event_time", "sls_order_dt")
         .agg(
             F.count(F.lit(1)).alias("line_count"),
             F.sum("sls_sales").alias("total_sales"),
             F.sum("sls_quantity").alias("total_quantity"),
         )
         .select(
-            F.to_date("event_time").alias("order_date"),
+            F.col("sls_order_dt").alias("order_date"),
             "line_count",
             F.coalesce(F.col("total_sales"), F.lit(0)).cast("bigint").alias("total_sales"),
             F.coalesce(F.col("total_quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
@@ -133,14 +134,19 @@ def upsert_by_key(store: Warehouse, updates: DataFrame, layer: str, name: str, k
         merged = old.join(updates, cond, "left_anti").unionByName(updates)
     else:
         merged = updates
-    store.replace(merged.checkpoint(eager=True), layer, name)
+    store.replace(merged, layer, name)
 
 
 def stream_daily_sales(
-    lines: DataFrame, store: Warehouse, checkpoint: str, lateness_days: int = 90, name: str = "daily_sales"
+    lines: DataFrame,
+    store: Warehouse,
+    checkpoint: str,
+    lateness_days: int = 90,
+    name: str = "daily_sales",
+    as_of: dt.date = DEFAULT_AS_OF,
 ) -> StreamingQuery:
     """Keep a stored table of daily sales totals current from arriving lines."""
-    updates = daily_sales_updates(lines, lateness_days)
+    updates = daily_sales_updates(lines, lateness_days, as_of)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(store, batch, "streams", name, ["order_date"])
@@ -152,45 +158,59 @@ def stream_daily_sales(
 # -- removing resent lines ----------------------------------------------------
 
 
-def distinct_lines(lines: DataFrame, copy_delay_days: int = 30, lateness_days: int = 90) -> DataFrame:
-    """Drop whole-line copies arriving up to ``copy_delay_days`` after the first copy.
+def distinct_dated_lines(
+    lines: DataFrame, copy_delay_days: int = 30, lateness_days: int = 90, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Lines with an order date up to ``as_of``, without the copies that arrive up to ``copy_delay_days`` after the first.
 
-    Lines with a valid order date are deduplicated within an event-time
-    watermark of lateness plus copy delay, so a line is remembered only while
-    a copy can still arrive.  Lines without a usable order date count from
-    when they arrive, and are remembered for the copy delay.
+    The order date is the event time, and a line is remembered for the lateness
+    plus the copy delay, while a copy can still arrive.
     """
-    cols = SALES_COLUMNS
-    event = int_to_date("sls_order_dt").cast("timestamp")
-    dated = (
-        lines.where(event.isNotNull())
-        .withColumn("event_time", event)
+    event = int_to_date("sls_order_dt")
+    return (
+        lines.where(event <= F.lit(as_of))
+        .withColumn("event_time", event.cast("timestamp"))
         .withWatermark("event_time", f"{int(lateness_days + copy_delay_days) + 1} days")
-        .dropDuplicatesWithinWatermark(cols)
-        .select(*cols)
+        .dropDuplicatesWithinWatermark(SALES_COLUMNS)
+        .select(*SALES_COLUMNS)
     )
-    undated = (
-        lines.where(event.isNull())
-        .withColumn("arrival", F.current_timestamp())
+
+
+def distinct_undated_lines(
+    lines: DataFrame, copy_delay_days: int = 30, as_of: dt.date = DEFAULT_AS_OF, arrival: Column | None = None
+) -> DataFrame:
+    """All other lines without their copies, remembered for the copy delay after their ``arrival`` (default: now)."""
+    dated = F.coalesce(int_to_date("sls_order_dt") <= F.lit(as_of), F.lit(False))
+    return (
+        lines.where(~dated)
+        .withColumn("arrival", F.current_timestamp() if arrival is None else arrival)
         .withWatermark("arrival", f"{int(copy_delay_days) + 1} days")
-        .dropDuplicatesWithinWatermark(cols)
-        .select(*cols)
+        .dropDuplicatesWithinWatermark(SALES_COLUMNS)
+        .select(*SALES_COLUMNS)
     )
-    return dated.unionByName(undated)
 
 
 def stream_dedup_order_lines(
-    lines: DataFrame, paths: StreamPaths, copy_delay_days: int = 30, lateness_days: int = 90
-) -> StreamingQuery:
-    """Write each distinct order line once to a Parquet table."""
-    writer = (
-        distinct_lines(lines, copy_delay_days, lateness_days)
-        .writeStream.format("parquet")
-        .option("path", paths.output)
-        .option("checkpointLocation", paths.checkpoint)
-        .outputMode("append")
-    )
-    return run_to_end(writer)
+    lines: DataFrame, paths: StreamPaths, copy_delay_days: int = 30, lateness_days: int = 90, as_of: dt.date = DEFAULT_AS_OF
+) -> list[StreamingQuery]:
+    """Write each distinct order line once to the Parquet folders ``dated`` and ``undated`` of the output.
+
+    The two kinds of line are two queries: within one query the slower
+    watermark would hold back the other, and nothing would be forgotten.
+    """
+    kinds = {
+        "dated": distinct_dated_lines(lines, copy_delay_days, lateness_days, as_of),
+        "undated": distinct_undated_lines(lines, copy_delay_days, as_of),
+    }
+    return [
+        run_to_end(
+            distinct.writeStream.format("parquet")
+            .option("path", f"{paths.output}/{kind}")
+            .option("checkpointLocation", f"{paths.checkpoint}/{kind}")
+            .outputMode("append")
+        )
+        for kind, distinct in kinds.items()
+    ]
 
 
 # -- quarantine -----------------------------------------------------------------
@@ -216,9 +236,8 @@ def stream_quarantine_bad_lines(
 ) -> StreamingQuery:
     """Route lines without usable order date, product or customer to a quarantine table.
 
-    Valid lines are cleaned and appended to the clean table.  Both writes of
-    a micro-batch are committed under its batch id, so a replay after a
-    restart adds nothing twice.
+    Valid lines are cleaned and appended to the clean table.  In both tables a
+    micro-batch is a partition, so a replay after a restart adds nothing twice.
     """
     tagged = lines.withColumn("reason", quarantine_reason())
 
@@ -266,59 +285,39 @@ def stream_country_category_totals(
     store: Warehouse,
     checkpoint: str,
     name: str = "country_category_totals",
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Keep sales totals and distinct orders by country and category from arriving lines.
 
     Each line is cleaned and joined to the static dimensions exactly as the
-    sales fact is built.  Per micro-batch, the sums are committed as a delta
-    and the (country, category, order) pairs not seen in earlier batches are
-    committed to a pair table and counted; the totals table is the sum of
-    all deltas.  Commits are keyed by batch id, so replays add nothing.
+    sales fact is built.  One query keeps the sums; the other remembers in its
+    keyed state which orders each group has had, and stores how many are new in
+    each micro-batch.  No batch reads earlier lines or orders again.
     """
     from strata.plans.gold import fact_sales
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        clean = silver.silver_sales(batch.select(*SALES_COLUMNS))
-        fact = fact_sales(clean, dim_products, dim_customers, ["category"], ["country"])
-        fact = fact.select("country", "category", "order_number", "sales_amount", "quantity").persist()
-        pairs = fact.where(F.col("order_number").isNotNull()).select("country", "category", "order_number").distinct()
-        if store.exists("streams", f"{name}_orders"):
-            seen = store.table("streams", f"{name}_orders").where(F.col("batch_id") < F.lit(batch_id))
-            on = (
-                pairs["country"].eqNullSafe(seen["country"])
-                & pairs["category"].eqNullSafe(seen["category"])
-                & (pairs["order_number"] == seen["order_number"])
-            )
-            pairs = pairs.join(seen, on, "left_anti")
-        pairs = pairs.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-        store.append_batch(pairs, "streams", f"{name}_orders", batch_id)
-        new_orders = pairs.groupBy("country", "category").agg(F.count(F.lit(1)).alias("new_orders"))
-        sums = fact.groupBy("country", "category").agg(
-            F.sum("sales_amount").cast("bigint").alias("sales_amount"),
-            F.sum("quantity").cast("bigint").alias("quantity"),
-        )
-        on = sums["country"].eqNullSafe(new_orders["country"]) & sums["category"].eqNullSafe(new_orders["category"])
-        delta = sums.join(new_orders, on, "left").select(
-            sums["country"],
-            sums["category"],
-            "sales_amount",
-            "quantity",
-            F.coalesce(F.col("new_orders"), F.lit(0)).cast("bigint").alias("new_orders"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        store.append_batch(delta, "streams", f"{name}_deltas", batch_id)
-        fact.unpersist()
-        pairs.unpersist()
-        totals = (
-            store.table("streams", f"{name}_deltas")
-            .groupBy("country", "category")
-            .agg(
-                F.sum("sales_amount").cast("bigint").alias("sales_amount"),
-                F.sum("quantity").cast("bigint").alias("quantity"),
-                F.sum("new_orders").cast("bigint").alias("order_count"),
-            )
-        )
-        store.replace(totals, "streams", name)
-
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return run_to_end(writer)
+    group = ["country", "category"]
+    fact = fact_sales(silver.silver_sales(lines.select(*SALES_COLUMNS)), dim_products, dim_customers, ["category"], ["country"])
+    sums = fact.groupBy(*group).agg(
+        F.sum("sales_amount").cast("bigint").alias("sales_amount"), F.sum("quantity").cast("bigint").alias("quantity")
+    )
+    orders = fact.where(F.col("order_number").isNotNull()).select(*group, "order_number").dropDuplicates()
+
+    def keep_sums(batch: DataFrame, batch_id: int) -> None:
+        store.replace(batch, "streams", f"{name}_sums")
+
+    def count_orders(batch: DataFrame, batch_id: int) -> None:
+        store.append_batch(batch.groupBy(*group).agg(F.count("*").alias("new_orders")), "streams", f"{name}_orders", batch_id)
+
+    def writer(df: DataFrame, mode: str, part: str, write) -> DataStreamWriter:
+        return df.writeStream.outputMode(mode).option("checkpointLocation", f"{checkpoint}/{part}").foreachBatch(write)
+
+    queries = [
+        run_to_end(writer(sums, "complete", "sums", keep_sums)),
+        run_to_end(writer(orders, "append", "orders", count_orders)),
+    ]
+    kept, new = store.table("streams", f"{name}_sums"), store.table("streams", f"{name}_orders")
+    counts = new.groupBy(*[F.col(c).alias(f"of_{c}") for c in group]).agg(F.sum("new_orders").alias("order_count"))
+    same = F.col("country").eqNullSafe(F.col("of_country")) & F.col("category").eqNullSafe(F.col("of_category"))
+    totals = kept.join(counts, same, "left")
+    store.replace(totals.select(*kept.columns, F.coalesce("order_count", F.lit(0)).alias("order_count")), "streams", name)
+    return queries

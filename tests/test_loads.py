@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import batch
+from strata.jobs import loads as jobs
 from strata.plans import loads, merges
-from strata.plans.schemas import CRM_PRD_INFO, FEEDS
+from strata.plans.schemas import CRM_CUST_LOADS, CRM_PRD_INFO, CRM_SALES_LOADS, FEEDS
+from strata.plans.views import publish_star_views
 from strata.sources.feeds import read_delimited
 from strata.sources.store import Warehouse
 
@@ -97,9 +99,8 @@ def test_append_binds_by_name(spark, scratch):
 def test_batch_append_is_idempotent(spark, scratch):
     store = Warehouse(spark, scratch + "/wh")
     df = spark.createDataFrame([(1,), (2,)], "id int")
-    assert store.append_batch(df, "streams", "t", 0) == 2
-    assert store.append_batch(df, "streams", "t", 0) == 0
-    assert store.append_batch(df, "streams", "t", 1) == 2
+    for batch_id in (0, 0, 1):
+        store.append_batch(df, "streams", "t", batch_id)
     assert store.table("streams", "t").count() == 4
 
 
@@ -113,7 +114,7 @@ def test_customer_merge_is_order_independent_and_idempotent(spark, scratch, data
         store = Warehouse(spark, f"{scratch}/wh-{len(os.listdir(scratch))}")
         for y in order + order[:1]:
             merges.merge_customer_batch(store, raw.where(year.eqNullSafe(F.lit(y))))
-        assert sorted((tuple(r) for r in store.table("silver", "crm_cust_info").collect()), key=str) == expected
+        assert sorted((tuple(r) for r in merges.merged_table(store, "silver", "crm_cust_info").collect()), key=str) == expected
 
 
 def test_product_merge_matches_full_refresh(spark, scratch, data_dir):
@@ -122,7 +123,51 @@ def test_product_merge_matches_full_refresh(spark, scratch, data_dir):
     year = F.year("prd_start_dt")
     years = [r[0] for r in raw.select(year).distinct().collect()]
     store = Warehouse(spark, scratch + "/wh")
-    for y in sorted(years, key=lambda v: (v is None, -(v or 0))):
-        merges.merge_product_batch(store, raw.where(year.eqNullSafe(F.lit(y))))
+    order = sorted(years, key=lambda v: (v is None, -(v or 0)))
+    for y in order + order[:2]:
+        merges.merge_product_batch(store, raw.where(year.eqNullSafe(F.lit(y))), y or 0)
     expected = sorted((tuple(r) for r in batch.silver_products(spark, src).collect()), key=str)
-    assert sorted((tuple(r) for r in store.table("silver", "crm_prd_info").collect()), key=str) == expected
+    assert sorted((tuple(r) for r in merges.merged_table(store, "silver", "crm_prd_info").collect()), key=str) == expected
+
+
+def test_deliveries_in_any_order_and_twice(spark, scratch):
+    """Deliveries made up for the test: corrections, a tie, a repeat and lines without a number."""
+    line = lambda day, order, number, amount: (dt.datetime(2025, 1, day), order, number, "P", 1, 20250101, None, None, amount, 1, None)
+    days = {
+        1: [line(1, "SO0001", 1, 5), line(1, "SO0001", 2, 5), line(1, None, 1, 5), line(1, "SO0002", None, 6)],
+        2: [line(2, "SO0001", 1, 9), line(2, "SO0001", 1, 8)],
+        3: [line(3, "SO9990001", 1, 7), line(3, "", 1, 4)],
+    }
+    expected = [("", 1, 4), ("SO0001", 1, 8), ("SO0001", 2, 5), ("SO9990001", 1, 7)]
+    for order in ((1, 2, 3), (3, 2, 1, 2, 1), (2, 2, 1, 3, 1)):
+        store = Warehouse(spark, f"{scratch}/wh-{'-'.join(map(str, order))}")
+        for day in order:
+            merges.merge_sales_delivery(store, spark.createDataFrame(days[day], CRM_SALES_LOADS))
+        found = merges.merged_table(store, "silver", "sales_lines")
+        assert sorted((r["sls_ord_num"], r["sls_line_num"], r["sls_sales"]) for r in found.collect()) == expected
+        assert store.table("silver", "sales_lines_rejects").count() == 2
+
+
+def test_latest_load_again_changes_no_history(spark, scratch, data_dir):
+    store = Warehouse(spark, f"{scratch}/wh")
+    parts = jobs.deliveries(spark, f"{data_dir}/odd", "crm_cust_loads", CRM_CUST_LOADS)[:4]
+    for load in parts:
+        merges.apply_customer_load(store, load)
+    before = sorted(map(tuple, store.table("silver", "customer_history").collect()), key=str)
+    merges.apply_customer_load(store, parts[-1])
+    assert sorted(map(tuple, store.table("silver", "customer_history").collect()), key=str) == before
+
+
+def test_lasting_views_equal_the_built_star(spark, scratch, data_dir):
+    src = f"{data_dir}/odd"
+    loader = loads.Loader(Warehouse(spark, f"{scratch}/wh"))
+    loads.load_silver_with_checks(loader, loads.parquet_feeds(src))
+    for _ in range(2):
+        names = publish_star_views(loader.store)
+    for name in names:
+        built = getattr(batch, name.split(".")[1])(spark, src)
+        seen = spark.newSession().table(name)
+        assert seen.columns == built.columns
+        assert sorted(map(str, seen.collect())) == sorted(map(str, built.collect()))
+    loads.load_silver_with_checks(loads.Loader(loader.store), loads.parquet_feeds(src))
+    assert loads.check_results(loader.store).count() == 2 * loads.check_results(loader.store, loader.run_id).count() > 0

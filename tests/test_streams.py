@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+
+import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import batch
 from strata.jobs import streams as jobs
+from strata.plans.merges import merged_table
 from strata.plans.schemas import CRM_SALES_DETAILS
 from strata.sources.store import Warehouse
 from strata.streaming import sales as streams
@@ -32,8 +36,6 @@ def test_sales_stream_resumes_exactly_once(spark, scratch, data_dir):
     landing = f"{scratch}/landing"
     pieces = split_into_files(spark, src, f"{scratch}/pieces", 3)
     paths = streams.StreamPaths(f"{scratch}/out", f"{scratch}/chk")
-    import shutil
-
     for piece in pieces:
         shutil.copytree(piece, f"{landing}/{piece.rsplit('/', 1)[1]}", ignore=shutil.ignore_patterns("_*", ".*"))
         lines = streams.read_stream(spark, f"{landing}/*", CRM_SALES_DETAILS, files_per_batch=1)
@@ -49,7 +51,7 @@ def test_latest_customers_and_daily_totals_streams(spark, scratch, data_dir):
 
     records = streams.read_stream(spark, src, CRM_CUST_INFO, file_pattern="crm_cust_info.parquet")
     streams.stream_latest_customers(records, store, f"{scratch}/chk1")
-    assert rows(store.table("streams", "customers")) == rows(batch.silver_customers(spark, src))
+    assert rows(merged_table(store, "streams", "customers")) == rows(batch.silver_customers(spark, src))
     lines = streams.read_stream(spark, src, CRM_SALES_DETAILS, file_pattern="crm_sales_details.parquet")
     streams.stream_daily_sales(lines, store, f"{scratch}/chk2")
     daily = store.table("streams", "daily_sales")
@@ -69,6 +71,49 @@ def test_late_lines_count_after_newer_ones(spark, scratch):
     assert {str(r["order_date"]): r["line_count"] for r in daily.collect()} == {"2020-01-02": 1, "2020-04-01": 2}
 
 
+# Order lines made up for the tests: order date by arrival, some of them wrong on purpose.
+def arrive(spark, scratch, k: int, *days: int | None) -> None:
+    lines = [(f"SO{k}-{n}", "P", 1, day, day, day, 5, 1, 5) for n, day in enumerate(days)]
+    spark.createDataFrame(lines, CRM_SALES_DETAILS).coalesce(1).write.parquet(f"{scratch}/in/b{k}")
+
+
+def test_far_future_date_makes_no_other_line_late(spark, scratch):
+    store = Warehouse(spark, f"{scratch}/store")
+    for k, days in enumerate([(20200401,), (20991231,), (20200402, 20200403), (20991231, None)]):
+        arrive(spark, scratch, k, *days)
+        lines = streams.read_stream(spark, f"{scratch}/in/*", CRM_SALES_DETAILS)
+        streams.stream_daily_sales(lines, store, f"{scratch}/chk")
+    found = {str(r["order_date"]): r["line_count"] for r in store.table("streams", "daily_sales").collect()}
+    assert found == {"2020-04-01": 1, "2020-04-02": 1, "2020-04-03": 1, "2099-12-31": 2}
+
+
+def test_lines_are_forgotten_once_no_copy_can_arrive(spark, scratch):
+    paths, kept = streams.StreamPaths(f"{scratch}/out", f"{scratch}/chk"), []
+    for k, days in enumerate([(20200101, 20200102, 20200103, None), (20210101,), (20220101, 20991231), (20220102,)]):
+        arrive(spark, scratch, k, *days)
+        arrive(spark, scratch, 100 + k, *days)
+        lines = streams.read_stream(spark, f"{scratch}/in/*", CRM_SALES_DETAILS)
+        dated, _ = streams.stream_dedup_order_lines(lines, paths)
+        kept.append(dated.lastProgress["stateOperators"][0]["numRowsTotal"])
+    assert spark.read.parquet(f"{paths.output}/dated", f"{paths.output}/undated").count() == 2 * 8
+    assert kept[-1] < kept[0]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_quarantine_bad_lines", "stream_dedup_order_lines", "stream_latest_customers", "stream_country_category_totals"]
+)
+def test_stopped_streams_go_on_where_they_stopped(spark, scratch, data_dir, name):
+    source, feed = f"{scratch}/feeds", "crm_cust_info" if name == "stream_latest_customers" else "crm_sales_details"
+    shutil.copytree(f"{data_dir}/odd", source, ignore=shutil.ignore_patterns(f"{feed}.parquet"))
+    table = spark.read.parquet(f"{data_dir}/odd/{feed}.parquet")
+    later = F.col("cst_create_date") > "2022-01-01" if feed == "crm_cust_info" else F.col("sls_order_dt") > 20220101
+    half = F.when(later, 1).otherwise(0)
+    for part in (0, 1, 2):  # nothing new comes with the last run
+        table.where(half == part).write.mode("append").parquet(f"{source}/{feed}.parquet")
+        found = rows(getattr(jobs, name)(spark, source, f"{scratch}/work"))
+    assert found == rows(getattr(jobs, name)(spark, f"{data_dir}/odd"))
+
+
 def test_streams_read_files_folders_and_uris(spark, scratch, data_dir):
     table = spark.read.schema(CRM_SALES_DETAILS).parquet(f"{data_dir}/odd/crm_sales_details.parquet")
     table.repartition(3).write.parquet(f"{scratch}/crm_sales_details.parquet")
