@@ -1,8 +1,8 @@
 """Exact de-duplication against a persistent index of text digests.
 
 The index is a table bucketed and sorted by digest.  A new batch of documents
-is merged against it without shuffling or sorting what is stored: digests that
-it lacks are found by a sort-merge anti-join and appended.
+is merged against it without shuffling what is stored: digests that it lacks
+are found by a sort-merge anti-join and appended.
 """
 
 from __future__ import annotations
@@ -52,7 +52,9 @@ class DigestIndex:
             .agg(F.count("*").alias("copies")),
             "digests",
         )
-        groups = rows.groupBy("digest").agg(first_row().alias("first"), F.sum("copies").alias("group_size"))
+        groups = stored(
+            rows.groupBy("digest").agg(first_row().alias("first"), F.sum("copies").alias("group_size")), "digest-groups"
+        )
         known = self.spark.table(self.name)
         (
             groups.join(known.select("digest").hint("merge"), "digest", "left_anti")
@@ -60,7 +62,9 @@ class DigestIndex:
             .repartition(self.buckets, "digest")
             .write.insertInto(self.name)
         )
-        keepers = groups.select("digest", "group_size").join(self.spark.table(self.name), "digest")
+        # One stored row for each text: then both sides of the last join are
+        # plain shuffles, and Spark splits the rows of a text that many have.
+        keepers = stored(groups.select("digest", "group_size").join(self.spark.table(self.name), "digest"), "digest-keepers")
         is_keeper = (F.col("key") == F.col("keep_key")) & (F.col("tie") == F.col("keep_tie"))
         return (
             rows.join(keepers, "digest")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.texts import stored
@@ -41,39 +41,47 @@ COPIED_OWNERS = 3
 COPIED_REPOSITORIES = 10
 
 
-def find_spans(text: Column, kind: Kind, rank: int) -> Column:
-    r"""Leftmost non-overlapping matches of a kind, in order, without those that are too short.
+def find_matches(text: Column, kind: Kind, rank: int) -> Column:
+    r"""Leftmost non-overlapping matches of a kind, in order.
 
     Spark's functions give matched texts, not places.  So each match is taken
     with the text since the last one (``\G``), and the lengths add up to places.
     """
     pieces = F.regexp_extract_all(text, F.lit(rf"(?s)\G.*?(?:{kind.pattern})"), F.lit(0))
     whole = rf"(?s)^.*?({kind.pattern})\z"
-    parts = F.transform(
+    return F.transform(
         pieces,
         lambda x: F.struct(
+            F.lit(rank).alias("rank"),
+            F.lit(kind.name).alias("kind"),
             F.length(x).cast("bigint").alias("size"),
             F.length(F.regexp_extract(x, whole, 1)).alias("matched"),
-            F.regexp_extract(x, whole, 2).alias("value"),
+            (F.length(F.regexp_extract(x, whole, 2)) >= kind.least).alias("long"),
+            F.sha2(F.regexp_extract(x, whole, 2), 256).alias("digest"),
         ),
     )
-    ends = F.aggregate(
-        parts,
-        F.array(F.lit(0).cast("bigint")),
-        lambda ends, x: F.concat(ends, F.array(F.element_at(ends, -1) + x["size"])),
-    )
-    spans = F.transform(
-        F.arrays_zip(parts.alias("part"), F.slice(ends, 2, 1 << 30).alias("end")),
-        lambda x: F.struct(
-            (x["end"] - x["part"]["matched"]).alias("start"),
-            F.lit(rank).alias("rank"),
-            x["end"].alias("end"),
-            F.lit(kind.name).alias("kind"),
-            F.length(x["part"]["value"]).alias("size"),
-            F.sha2(x["part"]["value"], 256).alias("digest"),
-        ),
+
+
+def placed_spans(found: DataFrame) -> DataFrame:
+    """A row for each match that is long enough: start, end and what ``found`` knows of it.
+
+    Opaque values that overlap a span of another kind are left out.  Running
+    sums and extremes per text take time in proportion to its matches.
+    """
+    matches = found.select("row", "copy", "owner", "repository", F.posexplode("matches").alias("at", "match")).select("*", "match.*")
+    in_order = Window.partitionBy("row", "rank").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    spans = matches.withColumn("end", F.sum("size").over(in_order)).withColumn("start", F.col("end") - F.col("matched")).where("long")
+    base = F.col("rank") < len(KINDS)
+    upward, downward = Window.partitionBy("row").orderBy("start"), Window.partitionBy("row").orderBy(F.desc("start"))
+    reach = (Window.unboundedPreceding, Window.currentRow)
+    before = F.max(F.when(base, F.col("end"))).over(upward.rangeBetween(*reach))
+    after = F.min(F.when(base, F.col("start"))).over(downward.rangeBetween(*reach))
+    overlaps = F.coalesce(before > F.col("start"), F.lit(False)) | F.coalesce(after < F.col("end"), F.lit(False))
+    return (
+        spans.withColumn("overlaps", overlaps)
+        .where(base | ~F.col("overlaps"))
+        .select("row", "copy", "owner", "repository", "start", "rank", "end", "kind", "digest")
     )
-    return F.filter(spans, lambda x: x["size"] >= kind.least)
 
 
 def _listed(spans: Column) -> Column:
@@ -106,18 +114,13 @@ def scan_secrets(
         F.xxhash64(text).alias("copy"),
         F.col(owner).alias("owner"),
         F.col(repository).alias("repository"),
-        F.array_sort(F.concat(*[find_spans(text, kind, k) for k, kind in enumerate(KINDS)])).alias("base"),
-        find_spans(text, OPAQUE, len(KINDS)).alias("more"),
-    )
-    apart = F.filter(
-        "more", lambda x: ~F.exists("base", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
+        F.flatten(F.array(*[find_matches(text, kind, k) for k, kind in enumerate((*KINDS, OPAQUE))])).alias("matches"),
     )
-    found = stored(found.withColumn("more", apart), "secrets")
-    spans = found.select("row", "copy", "owner", "repository", F.explode(F.concat("base", "more")).alias("span"))
+    found = stored(found, "secrets")
+    spans = stored(placed_spans(found), "spans")
     # Repeats go in each step before the shuffle, so a value in a third of all texts is no large group.
-    digest = F.col("span.digest").alias("digest")
     owners = (
-        spans.groupBy(digest, "copy")
+        spans.groupBy("digest", "copy")
         .agg(F.min(F.xxhash64("owner")).alias("owner"))
         .select("digest", "owner")
         .distinct()
@@ -125,25 +128,29 @@ def scan_secrets(
         .agg(F.count("*").alias("owners"))
     )
     repositories = (
-        spans.select(digest, "owner", "repository").distinct().groupBy("digest").agg(F.count("*").alias("repositories"))
+        spans.select("digest", "owner", "repository").distinct().groupBy("digest").agg(F.count("*").alias("repositories"))
     )
+    # Stored, so that Spark splits the rows of a value that many texts have.
+    counts = stored(owners.join(repositories, "digest"), "ownership")
     copied = (F.col("owners") >= copied_owners) | (F.col("repositories") >= copied_repositories)
-    counted = F.struct("span.*", "owners", "repositories")
+    base = F.col("rank") < len(KINDS)
     judged = (
-        spans.select("row", "span", digest)
-        .join(owners.join(repositories, "digest"), "digest")
+        spans.join(counts, "digest")
         .groupBy("row")
         .agg(
             F.count_if(~copied).alias("n_live"),
             F.count_if(copied).alias("n_copied"),
-            F.array_sort(F.collect_list(F.when((F.col("span.rank") < len(KINDS)) | ~copied, counted))).alias("reported"),
+            F.array_sort(F.collect_list(F.when(base, F.struct("start", "rank", "end", "kind")))).alias("base"),
+            F.array_sort(
+                F.collect_list(F.when(base | ~copied, F.struct("start", "rank", "end", "kind", "owners", "repositories")))
+            ).alias("reported"),
         )
     )
-    number = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    number = lambda kind: F.coalesce(F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("bigint"), F.lit(0)).alias(f"n_{kind}")
     return found.join(judged, "row", "left").select(
         "doc_id",
         *[number(kind.name) for kind in KINDS],
-        F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
+        F.sha2(F.coalesce(_listed(F.col("base")), F.lit("")), 256).alias("base_sha256"),
         F.coalesce(_listed(F.col("reported")), F.lit("")).alias("spans"),
         F.coalesce("n_live", F.lit(0)).alias("n_live"),
         F.coalesce("n_copied", F.lit(0)).alias("n_copied"),

@@ -58,6 +58,29 @@ def test_one_of_repeated_rows_stays(spark, index):
     assert sorted((r["kept"], r["keep_id"], r["group_size"]) for r in rows) == [(False, 1, 3), (False, 1, 3), (True, 1, 3)]
 
 
+def test_rows_of_one_frequent_text_are_split(spark, index):
+    # Partitions of a few rows each, as large tables have of many.
+    few = {
+        "spark.sql.files.maxPartitionBytes": "16k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {name: spark.conf.get(name, None) for name in few}
+    for name, value in few.items():
+        spark.conf.set(name, value)
+    try:
+        texts = [(k, "a text that most rows have" if k % 5 else f"text {k}") for k in range(8000)]
+        found = index.add(documents(spark, texts).repartition(8))
+        assert sum(row["kept"] for row in found.collect()) == 1601
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_empty_batch(spark, index):
     assert index.add(documents(spark, [])).count() == 0
     assert near_duplicates(documents(spark, [])).count() == 0
