@@ -62,6 +62,7 @@ def test_rows_of_one_frequent_text_are_split(spark, index):
     # Partitions of a few rows each, as large tables have of many.
     few = {
         "spark.sql.files.maxPartitionBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
