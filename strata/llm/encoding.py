@@ -14,11 +14,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from strata.llm.merges import Merges
 from strata.llm.texts import Words, ragged, split_words, utf8, word_codes
 
-#: Distinct pieces of text whose ids a worker keeps at least, and the longest of them in characters.
-KNOWN_PIECES, KNOWN_LENGTH = 300_000, 64
+#: Distinct pieces of text whose ids a worker keeps, and their bytes.
+KNOWN_PIECES, KNOWN_BYTES = 400_000, 32 << 20
 
 # ASCII letters, digits and signs are split from each other.  Apostrophes
 # (contractions), bars (special tokens) and bytes of other characters (0)
@@ -38,15 +40,8 @@ _SEEN[0xE1:0xE4] = False
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[9, 10, 13]] = True
 
-# Byte-level tokenizers write each byte as a printed character: Latin-1's own,
-# and for the others those from U+0100 on, in order.
-_OWN = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_WRITTEN = dict(zip([b for b in range(256) if b not in _OWN], range(0x100, 0x200), strict=False))
-
-
-def _written(text: str) -> str:
-    """``text`` as a byte-level tokenizer's merges see it."""
-    return text.encode().decode("latin-1").translate(_WRITTEN)
+_LETTERS = np.zeros(256, bool)
+_LETTERS[[*range(65, 91), *range(97, 123)]] = True
 
 
 #: Splits off contractions, letters, single digits and signs, and drops the rest.
@@ -112,9 +107,12 @@ class Encoder:
         added = all(not (x["lstrip"] or x["rstrip"] or x["normalized"]) and "|" in x["content"] for x in settings["added_tokens"])
         self.drops_space = added and _drops_space(settings)
         self.joins_space = added and _joins_space(settings)
-        # Ids of pieces since the last turn, and of those before it, of which used ones move on.
-        self.known: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        model = settings["model"]
+        plain = model["type"] == "BPE" and not (model["dropout"] or model["continuing_subword_prefix"] or model["ignore_merges"])
+        self.merges = Merges(model) if plain and (self.drops_space or self.joins_space) else None
+        # Pieces met so far, and where each one's ids are among all of theirs.
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.starts, self.lengths = (np.zeros(0, np.int32) for _ in range(3))
 
     def _cut(self, data: np.ndarray, bounds: np.ndarray) -> Words:
         if self.drops_space:
@@ -123,45 +121,65 @@ class Encoder:
             return spaced_pieces(data, bounds)
         return Words(bounds[:-1], bounds[1:], np.arange(len(bounds)))
 
-    def _plain(self, piece: str) -> str | None:
-        """What the merges see of a piece that is one word; None for other pieces."""
+    def _words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that the merges see, and which pieces are one word of Latin-1 letters, perhaps after a space."""
+        after = np.concatenate(([False], data[:-1] == 0xC3))  # second bytes of Latin-1's accented letters
+        letters = _LETTERS[data] | (data == 0xC3) | (after & (data != 0x97) & (data != 0xB7))  # but for the signs × and ÷
+        lengths = np.diff(bounds)
         if self.drops_space:
-            return _written(piece.lower()) if piece.isalpha() and max(piece) <= "\xff" else None
-        if self.joins_space:
-            word = piece.removeprefix(" ")
-            return _written(piece) if word.isalpha() or (word.isascii() and word.isdigit()) else None
-        return None
+            capital = ((data >= 65) & (data <= 90)) | (after & (data >= 0x80) & (data <= 0x9E))
+            data = data + np.where(capital, np.uint8(32), np.uint8(0))
+            spaced = np.zeros(len(lengths), bool)
+        else:
+            spaced = (lengths > 1) & (np.append(data, np.uint8(0))[bounds[:-1]] == 32)
+        others = np.concatenate(([0], np.cumsum(~letters)))
+        return data, (lengths > 0) & (others[bounds[1:]] - others[bounds[:-1]] == spaced)
+
+    def _learn(self, pieces: pa.Array) -> None:
+        data, bounds = utf8(pieces)
+        lengths = np.zeros(len(pieces), np.int32)
+        ids, word = np.zeros(0, np.int64), np.zeros(len(pieces), bool)
+        if self.merges:
+            data, word = self._words(data, bounds)
+            sizes = np.diff(bounds)[word]
+            ids, lengths[word] = self.merges(data[ragged(bounds[:-1][word], sizes)], sizes)
+        rest = self.tokenizer.encode_batch_fast(pieces.filter(pa.array(~word)).to_pylist(), add_special_tokens=False)
+        rest = [x.ids for x in rest]
+        lengths[~word] = np.fromiter(map(len, rest), np.int32, len(rest))
+        # Words come first among the ids, then the other pieces.
+        ids = np.concatenate((ids, np.fromiter(chain.from_iterable(rest), np.int64))).astype(np.int32)
+        order = np.concatenate((np.flatnonzero(word), np.flatnonzero(~word)))
+        starts = np.empty(len(pieces), np.int32)
+        starts[order] = np.cumsum(lengths[order], dtype=np.int32) - lengths[order]
+        self.known = pa.concat_arrays([self.known, pieces])
+        self.starts = np.concatenate((self.starts, starts + np.int32(len(self.ids))))
+        self.lengths = np.concatenate((self.lengths, lengths))
+        self.ids = np.concatenate((self.ids, ids))
+
+    def _forget(self, used: np.ndarray) -> None:
+        """Keep only the pieces ``used`` last."""
+        lengths = self.lengths[used]
+        self.known, self.ids = self.known.take(pa.array(used)), self.ids[ragged(self.starts[used], lengths)]
+        self.starts, self.lengths = np.cumsum(lengths, dtype=np.int32) - lengths, lengths
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a slice's texts one after another, and each text's number of ids."""
         data, bounds = utf8(column)
         words = self._cut(data, bounds)
         codes, pieces = word_codes(data, words)
-        pieces = pieces.to_pylist()
-        if len(self.known) > KNOWN_PIECES:
-            self.known, self.older = {}, self.known
-        found = list(map(self.known.get, pieces))
-        new = [k for k, ids in enumerate(found) if ids is None]
-        merge, older, other = self.tokenizer.model.tokenize, self.older.get, []
-        for k in new:
-            found[k] = older(pieces[k])
-            if found[k] is not None:
-                continue
-            plain = self._plain(pieces[k])
-            if plain is None:
-                other.append(k)
-            else:
-                found[k] = [x.id for x in merge(plain)]
-        coded = self.tokenizer.encode_batch_fast([pieces[k] for k in other], add_special_tokens=False)
-        for k, x in zip(other, coded, strict=True):
-            found[k] = x.ids
-        self.known.update((pieces[k], found[k]) for k in new if len(pieces[k]) <= KNOWN_LENGTH)
-        # A slice has fewer ids than bytes, so 32 bits do for their places.
-        lengths = np.fromiter(map(len, found), np.int32, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))
-        each = lengths[codes]
+        places = pc.index_in(pieces, value_set=self.known).fill_null(-1).to_numpy()
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            places = places.copy()
+            places[new] = np.arange(len(self.known), len(self.known) + len(new))
+            self._learn(pieces.take(pa.array(new)))
+        which = places[codes]
+        each = self.lengths[which]
+        ids = self.ids[ragged(self.starts[which], each)]
         ends = np.concatenate(([0], np.cumsum(each)))
-        return ids[ragged((np.cumsum(lengths, dtype=np.int32) - lengths)[codes], each)], np.diff(ends[words.bounds])
+        if len(self.known) > KNOWN_PIECES or self.known.nbytes > KNOWN_BYTES:
+            self._forget(places if pieces.nbytes < KNOWN_BYTES // 2 else places[:0])
+        return ids, np.diff(ends[words.bounds])
 
 
 @lru_cache(maxsize=2)
