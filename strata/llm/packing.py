@@ -23,7 +23,7 @@ from strata.llm.texts import ragged, ranges, slices, stored
 #: Tokens whose documents share an index; it is the most that a task holds, but for a longer document.
 SHARD_TOKENS = 1 << 20
 #: Text bytes encoded at a time.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 8 << 20
 #: BM25's saturation of repeats and its share of length normalisation.
 SATURATION, NORMALISATION = 1.2, 0.75
 
@@ -119,7 +119,7 @@ class Index:
         terms = np.repeat(np.arange(len(opens)), self.size)
         order = np.argsort(self.docs, kind="stable")
         self.terms, self.term_bounds = terms[order], np.searchsorted(self.docs[order], np.arange(len(lengths) + 1))
-        self.n = len(lengths)
+        self.n = self.held = len(lengths)
 
     def search(self, doc: int) -> np.ndarray:
         """The score of every document of the shard for the terms of ``doc``."""
@@ -127,6 +127,13 @@ class Index:
         places = ragged(self.first[terms], self.size[terms])
         return np.bincount(self.docs[places], self.scores[places], self.n)
 
+    def keep(self, docs: np.ndarray) -> None:
+        """Drop the postings of all documents but these (a flag for each)."""
+        kept = docs[self.docs]
+        self.size = np.bincount(np.repeat(np.arange(len(self.size)), self.size)[kept], minlength=len(self.size))
+        self.first = np.cumsum(self.size) - self.size
+        self.docs, self.scores, self.held = self.docs[kept], self.scores[kept], int(docs.sum())
+
 
 def neighbour_order(ids: np.ndarray, lengths: np.ndarray, corpus: Corpus, window: int, filled: int = 0) -> np.ndarray:
     """All documents of a shard in the order in which they fill windows.
@@ -136,14 +143,17 @@ def neighbour_order(ids: np.ndarray, lengths: np.ndarray, corpus: Corpus, window
     last of them is the next query.  Equal scores go by place.
     """
     index, unused = Index(ids, lengths, corpus), np.ones(len(lengths), bool)
-    order, query, following = [], None, 0
+    order, query, following, left = [], None, 0, len(lengths)
     while True:
+        if left < 0.8 * index.held:
+            index.keep(unused)
         if query is None:
             following += int(np.argmax(unused[following:])) if following < len(unused) else 0
             if following >= len(unused) or not unused[following]:
                 return np.concatenate(order) if order else np.zeros(0, np.int64)
             query, unused[following] = following, False
             order.append(np.array([query]))
+            left -= 1
             filled += int(lengths[query])
         room = -filled % window
         scores = np.where(unused, index.search(query), 0.0)
@@ -153,6 +163,7 @@ def neighbour_order(ids: np.ndarray, lengths: np.ndarray, corpus: Corpus, window
         taken = int(np.searchsorted(ends, room)) + 1 if room else 0
         chosen = found[:taken]
         unused[chosen] = False
+        left -= len(chosen)
         order.append(chosen)
         filled += int(lengths[chosen].sum())
         # A neighbour that goes on in the next window asks for the next neighbours.
