@@ -1,14 +1,17 @@
 """Near-duplicates by SimHash, with exact comparison in tiles.
 
-Two fingerprints that differ in at most ``radius`` bits agree in at least one
-of ``radius + 1`` bands of bits.  Fingerprints with an equal band share a tile,
-where numpy compares them by exclusive-or and bit counts.  What differs in its
-population count by more than the radius is never compared.
+If 64 bits are cut into blocks, two fingerprints that differ in at most
+``radius`` bits agree in all blocks but ``radius``.  Each choice of the others
+is a band.  Fingerprints with an equal band share a tile, where numpy compares
+them by exclusive-or and bit counts.  What differs in its population count by
+more than the radius is never compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,8 @@ from strata.llm.texts import BLANK, first_row, join_words, row_keys, slices, spl
 SEED = 42
 #: Fingerprints in a tile beyond which it is split by population count and hash.
 TILE = 1 << 16
+#: Fingerprints in a tile, on average, beyond which wider bands are taken, and the most bands to take.
+CROWD, MOST_BANDS = 256, 50
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -104,6 +109,24 @@ def compare(tile: np.ndarray, prints: np.ndarray, radius: int, held: int = 1 <<
     return merge(root, *map(np.concatenate, zip(*links, strict=True))) if links else root
 
 
+def band_masks(radius: int, count: int) -> list[int]:
+    """The bits of each band, as signed 64-bit integers, for ``count`` fingerprints.
+
+    More blocks give more and wider bands, so that tiles stay small in a large
+    corpus.  The links found are the same.
+    """
+    masks: list[int] = []
+    for blocks in range(radius + 1, 65):
+        if masks and comb(blocks, radius) > MOST_BANDS:
+            break
+        edges = [64 * k // blocks for k in range(blocks + 1)]
+        parts = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:], strict=False)]
+        masks = [sum(chosen) for chosen in combinations(parts, blocks - radius)]
+        if count >> min(mask.bit_count() for mask in masks) < CROWD:
+            break
+    return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+
+
 def near_links(prints: DataFrame, radius: int = 3, tile: int = TILE) -> DataFrame:
     """Links that join all fingerprints within ``radius`` bits, directly or through others.
 
@@ -111,13 +134,8 @@ def near_links(prints: DataFrame, radius: int = 3, tile: int = TILE) -> DataFram
     link for each of its fingerprints, so near copies by the thousand don't
     make millions of pairs.
     """
-    edges = [64 * k // (radius + 1) for k in range(radius + 2)]
-    bands = [
-        F.shiftrightunsigned("print", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-        for low, high in zip(edges, edges[1:], strict=False)
-    ]
+    bands = [F.col("print").bitwiseAND(F.lit(mask).cast("bigint")) for mask in band_masks(radius, prints.count())]
     placed = prints.select("print", F.bit_count("print").alias("ones"), F.posexplode(F.array(*bands)).alias("band", "bits"))
-    # At most (radius + 1) * 65,536 tiles exist at a radius of 3.
     full = placed.groupBy("band", "bits").count().where(F.col("count") > tile)
     parts = F.ceil(F.col("count") / (8 * tile)).cast("int")
     placed = placed.join(full.select("band", "bits", parts.alias("parts")), ["band", "bits"], "left")

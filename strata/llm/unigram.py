@@ -108,10 +108,16 @@ def read_vocabulary(path: str, ranked: bool = False) -> Vocabulary:
     ``ranked`` is for models that give merge ranks, not log probabilities: the
     piece of rank ``r`` then has the log probability by Zipf's law, that of
     ``1 / (r + 2)`` up to a constant.
+
+    A model that changes texts before it cuts them is an error: its ids would
+    differ from those found here, and no text could be had back exactly.
     """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
+    sample = "\ufb01  \uff21 "
+    if model.normalize(sample) != MARKER + sample.replace(" ", MARKER):
+        raise ValueError(f"{path} normalises texts; only models that keep them as they are can be used")
     numbers = range(model.vocab_size())
     pieces = [b"" if model.is_control(k) or model.is_unknown(k) else model.id_to_piece(k).replace(MARKER, " ").encode() for k in numbers]
     byte_ids = np.array([k for k in numbers if model.is_byte(k)])

@@ -1,7 +1,8 @@
 """URL filter by host rules and a character model of accepted and rejected URLs.
 
-URLs that a rule decides train two Markov models, one of accepted and one of
-rejected URLs.  The rest are judged by which model makes them likelier.  A
+Most URLs that a rule decides train two Markov models, one of accepted and one
+of rejected URLs; the others set the threshold.  URLs without a rule are judged
+by which model makes them likelier.  A
 context of two characters falls back to one and to none where it is rare.
 """
 
@@ -38,6 +39,8 @@ ALPHABET = string.ascii_lowercase + "0./:-_?=&#%^"
 SYMBOLS = len(ALPHABET) + 1
 #: Share of accepted URLs that the threshold may reject.
 LOSS = 0.01
+#: One in so many of the URLs that rules decide sets the threshold instead of training the models.
+HELD_OUT = 5
 
 
 def lower_ascii(text: Column) -> Column:
@@ -133,16 +136,19 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, loss: float =
     Returns for each row: page_id, host, path, rule (the longest that fits,
     else null), verdict (``allow`` or ``block``: the rule's, else the model's)
     and score.  The model blocks scores under a threshold that lets pass all
-    but the share ``loss`` of URLs that rules accept.  If rules accept none or
+    but the share ``loss`` of accepted URLs that the models haven't seen (of all
+    accepted ones, if they have seen each).  If rules accept none or
     reject none, there is nothing to tell apart and the model allows all.  A
     null URL counts as empty.
     """
     host, path = url_parts(F.col("url").cast("string"))
     placed = pages.select("page_id", F.col("url").cast("string").alias("url"), host.alias("host"), path.alias("path"))
     placed = placed.select("*", matching_rule(F.col("host"), F.col("path"), rules).alias("found"), grams(F.col("url")).alias("grams"))
-    scored = placed.withColumn("score", likelihood_difference(placed, F.col("found.allow")))
+    held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
+    scored = placed.withColumn("score", likelihood_difference(placed, F.when(~held_out, F.col("found.allow"))))
+    lowest = lambda accepted: F.percentile_approx(F.when(accepted, F.col("score")), loss, 10_000)
     known = scored.where("found IS NOT NULL").agg(
-        F.percentile_approx(F.when(F.col("found.allow"), F.col("score")), loss, 10_000).alias("least"),
+        F.coalesce(lowest(F.col("found.allow") & held_out), lowest(F.col("found.allow"))).alias("least"),
         F.count_if(~F.col("found.allow")).alias("rejected"),
     )
     least, rejected = known.first()

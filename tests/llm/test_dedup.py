@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import uuid
 from hashlib import sha256
@@ -14,7 +15,7 @@ from rows import TEXTS, by_id, documents
 
 from strata.llm.components import connected
 from strata.llm.digests import DigestIndex
-from strata.llm.simhash import compare, near_duplicates, near_links
+from strata.llm.simhash import band_masks, compare, near_duplicates, near_links
 
 
 def plain(text: str | None) -> str:
@@ -137,3 +138,24 @@ def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(200)] + [(500, 501), (7, 7)], "a int, b int")
     found = {r["node"]: r["root"] for r in connected(links).collect()}
     assert found == {**{k: 0 for k in range(1, 201)}, 501: 500}
+
+
+@pytest.mark.parametrize("radius", [0, 1, 3, 7])
+@pytest.mark.parametrize("count", [0, 10**6, 10**9, 10**12])
+def test_close_fingerprints_agree_in_a_band(radius, count):
+    draw = random.Random(count + radius)
+    masks = band_masks(radius, count)
+    for _ in range(300):
+        changed = sum(1 << bit for bit in draw.sample(range(64), radius))
+        assert any(changed & mask == 0 for mask in masks)
+
+
+def test_larger_corpora_get_wider_bands():
+    widths = [min((mask % 2**64).bit_count() for mask in band_masks(3, count)) for count in (10**6, 10**9, 10**11)]
+    assert widths == [16, 25, 31]
+
+
+def test_radius_zero_links_equal_fingerprints_only(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a  B c"), (3, "a b d"), (4, None), (5, "")], "doc_id int, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, radius=0).collect()}
+    assert found == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -75,3 +76,18 @@ def test_odd_ids_decode(spark, words):
     ids = spark.createDataFrame([(1, [1, 2]), (2, None), (3, []), (4, [int(words.byte_ids[32]), int(words.byte_ids[0xC3])])], "k int, ids array<int>")
     texts = {r["k"]: r["t"] for r in ids.select("k", decode(F.col("ids"), words).alias("t")).collect()}
     assert texts == {1: "", 2: "", 3: "", 4: "\ufffd"}
+
+
+def test_models_that_change_texts_are_refused(tmp_path):
+    """The model is made up: two pieces and the default normaliser, which joins spaces."""
+
+    def field(number: int, data: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(data)]) + data
+
+    def piece(text: str, score: float, kind: int) -> bytes:
+        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + b"\x18" + bytes([kind]))
+
+    model = tmp_path / "made_up.model"
+    model.write_bytes(piece("<unk>", 0.0, 2) + piece("a", -1.0, 1) + field(3, field(1, b"identity")))
+    with pytest.raises(ValueError, match="normalises"):
+        read_vocabulary(str(model))
