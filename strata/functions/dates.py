@@ -15,10 +15,7 @@ def int_to_date(c: str | Column) -> Column:
     real calendar date (``20190230`` and ``0`` give NULL).
     """
     v = _col(c)
-    eight_digits = v.between(10000000, 99999999)
-    return F.when(eight_digits, F.try_to_date(v.cast("string"), "yyyyMMdd"))
-
-
-def is_valid_int_date(c: str | Column) -> Column:
-    """True when :func:`int_to_date` gives a date; never NULL."""
-    return int_to_date(c).isNotNull()
+    digits = v.cast("string")
+    # A cast reads ISO dates several times as fast as a format pattern does.
+    iso = F.concat_ws("-", *[F.substring(digits, start, length) for start, length in ((1, 4), (5, 2), (7, 2))])
+    return F.when(v.between(10000000, 99999999), iso.try_cast("date"))

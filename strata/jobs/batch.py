@@ -263,6 +263,13 @@ def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.monthly_sales_forecast(_star(spark, source_dir).fact(["category"]))
 
 
+def predict_repeat_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's chance to buy again in the year after a cutoff, and what really happened."""
+    from strata.plans import models
+
+    return models.predict_repeat_purchase(_star(spark, source_dir).fact())
+
+
 # -- checks -----------------------------------------------------------------
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.plans import checks, loads, merges, views
-from strata.plans.schemas import CRM_CUST_LOADS, CRM_SALES_LOADS
+from strata.plans import checks, loads, merges, reports, views
+from strata.plans.schemas import CRM_CUST_LOADS, CRM_PRD_LOADS, CRM_SALES_LOADS
 from strata.session import run_dir
 from strata.sources.store import Warehouse, conform
 
@@ -105,6 +105,20 @@ def slowly_changing_customers(spark: SparkSession, source_dir: str) -> DataFrame
     return merges.merged_table(store, "silver", "customer_history")
 
 
+def sync_product_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply all deliveries of the product feed to an empty product table; the log of changes."""
+    store = Warehouse(spark, run_dir(spark, "product-deliveries"))
+    for delivery in deliveries(spark, source_dir, "crm_prd_loads", CRM_PRD_LOADS):
+        merges.sync_product_delivery(store, delivery)
+    return store.table("silver", "products_changes").select("load_ts", "prd_id", "change", "changed_columns")
+
+
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late and corrected order lines change each month's revenue from one reporting date to the next."""
+    rows = spark.read.parquet(f"{source_dir.rstrip('/')}/crm_sales_loads.parquet")
+    return reports.revenue_restatements(conform(rows, CRM_SALES_LOADS))
+
+
 def gold_views_for_later_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish lasting star-schema views over empty clean tables, load these, and read the views elsewhere.
 

@@ -19,6 +19,9 @@ from strata.session import run_dir, shared_dir
 
 ColumnLike = str | Column
 
+#: Hash slots for rows without a join key, so that no shuffle partition gets them all.
+NULL_KEY_SLOTS = 1024
+
 
 def _c(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -34,64 +37,61 @@ def current_versions(df: DataFrame, end_col: str) -> DataFrame:
     return df.where(F.col(end_col).isNull())
 
 
+def _left_match(
+    df: DataFrame, key: Column, sources: Sequence[tuple[DataFrame, Column, Sequence[str]]], row_id: ColumnLike
+) -> DataFrame:
+    """Left-join the columns of each source by one key; both sides of the joins share its partitioning.
+
+    Rows without a key match nothing.  ``row_id`` spreads them over the tasks.
+    """
+    slot = F.when(key.isNull(), F.pmod(F.xxhash64(_c(row_id)), F.lit(NULL_KEY_SLOTS)) + 1).otherwise(F.lit(0))
+    out = df.select("*", key.alias("__key"), slot.alias("__slot"))
+    for table, table_key, columns in sources:
+        right = table.select(table_key.alias("__match"), F.lit(0).alias("__at"), *columns).where("__match IS NOT NULL")
+        found = (F.col("__key") == F.col("__match")) & (F.col("__slot") == F.col("__at"))
+        out = out.join(right, found, "left").drop("__match", "__at")
+    return out.drop("__key", "__slot")
+
+
 def enrich(
     master: DataFrame,
     master_key: ColumnLike,
     sources: Sequence[tuple[DataFrame, ColumnLike, Sequence[str]]],
+    row_id: ColumnLike,
 ) -> DataFrame:
     """Left-join attributes from several sources onto a master table.
 
     ``sources`` holds ``(table, key, columns)``; keys are compared with
     :func:`match_key`.  Unmatched master rows get NULLs, and a key repeated in
-    a source multiplies master rows, as a plain left join does.
+    a source multiplies master rows, as a plain left join does.  ``row_id``
+    tells master rows without a key apart.
     """
-    out = master.withColumn("__mk", match_key(_c(master_key)))
-    for i, (table, key, cols) in enumerate(sources):
-        k = f"__sk{i}"
-        right = table.select(match_key(_c(key)).alias(k), *cols)
-        out = out.join(right, out["__mk"] == right[k], "left").drop(k)
-    return out.drop("__mk")
+    keyed = [(table, match_key(key), columns) for table, key, columns in sources]
+    return _left_match(master, match_key(master_key), keyed, row_id)
 
 
 def lookup(
-    df: DataFrame,
-    table: DataFrame,
-    on: tuple[ColumnLike, ColumnLike],
-    columns: Mapping[str, str],
+    df: DataFrame, table: DataFrame, on: tuple[ColumnLike, ColumnLike], columns: Mapping[str, str], row_id: ColumnLike
 ) -> DataFrame:
     """Add attributes from a reference table: ``columns`` maps new name to source name."""
-    left_key, right_key = on
-    right = table.select(
-        match_key(_c(right_key)).alias("__lk"), *[F.col(s).alias(n) for n, s in columns.items()]
-    )
-    out = df.withColumn("__dk", match_key(_c(left_key)))
-    return out.join(right, out["__dk"] == right["__lk"], "left").drop("__dk", "__lk")
+    renamed = [F.col(source).alias(name) for name, source in columns.items()]
+    return enrich(df, on[0], [(table, on[1], renamed)], row_id)
 
 
 def resolve_keys(
-    fact: DataFrame,
-    dimensions: Sequence[tuple[DataFrame, ColumnLike, ColumnLike, str, bool]],
-    carry: Mapping[int, Sequence[str]] | None = None,
+    fact: DataFrame, dimensions: Sequence[tuple[DataFrame, Column, Column, Sequence[str]]], row_id: ColumnLike
 ) -> DataFrame:
-    """Swap business keys for surrogate keys with left joins.
+    """Add the surrogate keys of dimensions to fact lines with left joins.
 
-    ``dimensions`` holds ``(dim, fact_key, dim_natural_key, surrogate_name,
-    normalise)``; ``normalise`` compares keys with :func:`match_key`.  Orphan
-    lines keep a NULL surrogate key; a business key present twice in a
-    dimension repeats the line.  ``carry`` optionally names dimension columns
-    to bring along (by dimension index) so reports need not join again.
+    ``dimensions`` holds ``(dimension, fact key, dimension's business key,
+    columns)``; the columns are the surrogate key and any attributes that
+    reports need, which saves them a second join.  Keys compare as given.
+    Orphan lines keep a NULL surrogate key; a business key present twice in a
+    dimension repeats the line.  ``row_id`` tells lines without a key apart.
     """
-    carry = carry or {}
-    out = fact
-    for i, (dim, fk, nk, sk, normalise) in enumerate(dimensions):
-        fkey = match_key(_c(fk)) if normalise else _c(fk)
-        dkey = match_key(_c(nk)) if normalise else _c(nk)
-        right = dim.select(dkey.alias(f"__nk{i}"), F.col(sk), *carry.get(i, ()))
-        out = out.withColumn(f"__fk{i}", fkey)
-        out = out.join(right, out[f"__fk{i}"] == right[f"__nk{i}"], "left").drop(
-            f"__fk{i}", f"__nk{i}"
-        )
-    return out
+    for dimension, fact_key, business_key, columns in dimensions:
+        fact = _left_match(fact, fact_key, [(dimension, business_key, columns)], row_id)
+    return fact
 
 
 def unmatched_keys(

@@ -1,16 +1,17 @@
 """Data-quality operators.
 
 Each returns the offending rows or values, so an empty result means the check
-passes.  Per-column checks over many columns share one aggregation: every
-column contributes a narrow ``(column_name, value)`` projection, the
-projections are unioned and counted once, so each column is read once and
-filtered before the single shuffle.
+passes.  Checks over many columns share one scan and one aggregation: rows
+without a value to report are dropped first, and only the values of the others
+are counted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,19 +36,15 @@ def column_values(
     ``row_count``.  ``keep`` filters values per column before counting; NULL is
     one value of its own.
     """
-    parts = []
-    for c in cols:
-        v = F.col(c).cast("string")
-        part = df.select(F.lit(c).alias("column_name"), v.alias("value"))
-        if keep is not None:
-            part = part.where(keep(F.col("value")))
-        parts.append(part)
-    if not parts:
+    if not cols:
         raise ValueError("no columns to inspect")
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    out = union.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
+    if keep is not None:
+        df = df.where(reduce(or_, [keep(F.col(c).cast("string")) for c in cols]))
+    named = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols]
+    values = df.select(F.inline(F.array(*named)))
+    if keep is not None:
+        values = values.where(keep(F.col("value")))
+    out = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
     if table_name is not None:
         out = out.select(F.lit(table_name).alias("table_name"), "*")
     return out

@@ -1,9 +1,8 @@
 """Data-quality checks of the sales warehouse.
 
 Every check returns the offending rows, keys or values, so an empty result
-passes.  Checks over many columns or tables build one narrow projection per
-column and aggregate the union once, so each table is scanned once and
-filtered before its single shuffle.
+passes.  A check over many columns scans each table once and filters it before
+its single shuffle.
 """
 
 from __future__ import annotations
@@ -201,33 +200,29 @@ def invalid_sales_dates(raw: RawTables) -> DataFrame:
 
     One row per (bad line, column) with problem ``invalid``; for lines whose
     three dates are valid, ``after_ship`` and ``after_due`` flag an order date
-    later than the ship or due date.  All problems come from one scan,
-    exploded per line, with no shuffle.
+    later than the ship or due date.  Good lines are dropped in the scan, and
+    nothing is shuffled.
     """
-    s = raw.crm_sales_details
-    parsed = {c: int_to_date(c) for c in SALES_DATE_COLUMNS}
-    all_valid = parsed["sls_order_dt"].isNotNull() & parsed["sls_ship_dt"].isNotNull() & parsed[
-        "sls_due_dt"
-    ].isNotNull()
+    # Valid dates are in order just when their integers are.
+    order, ship, due = map(F.col, SALES_DATE_COLUMNS)
+    invalid = {c: int_to_date(c).isNull() for c in SALES_DATE_COLUMNS}
+    any_invalid = reduce(or_, invalid.values())
+    bad_lines = raw.crm_sales_details.where((order > ship) | (order > due) | any_invalid)
 
-    def problem(column: str, raw_col: str, label: str, cond):
+    def problem(column: str, label: str, cond: Column) -> Column:
         return F.when(
             cond,
             F.struct(
                 F.lit(column).alias("column_name"),
-                F.col(raw_col).cast("int").alias("raw_value"),
+                F.col(column).cast("int").alias("raw_value"),
                 F.lit(label).alias("problem"),
             ),
         )
 
-    problems = [problem(c, c, "invalid", parsed[c].isNull()) for c in SALES_DATE_COLUMNS]
-    problems.append(
-        problem("sls_order_dt", "sls_order_dt", "after_ship", all_valid & (parsed["sls_order_dt"] > parsed["sls_ship_dt"]))
-    )
-    problems.append(
-        problem("sls_order_dt", "sls_order_dt", "after_due", all_valid & (parsed["sls_order_dt"] > parsed["sls_due_dt"]))
-    )
-    found = s.select(
+    problems = [problem(c, "invalid", invalid[c]) for c in SALES_DATE_COLUMNS]
+    problems.append(problem("sls_order_dt", "after_ship", ~any_invalid & (order > ship)))
+    problems.append(problem("sls_order_dt", "after_due", ~any_invalid & (order > due)))
+    found = bad_lines.select(
         "sls_ord_num",
         "sls_prd_key",
         F.explode(F.filter(F.array(*problems), lambda x: x.isNotNull())).alias("p"),

@@ -12,11 +12,12 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.keys import match_key
-from strata.operators.model import surrogate_key
+from strata.operators.cleanse import prefer_source
+from strata.operators.model import current_versions, enrich, lookup, project_rename, resolve_keys, surrogate_key
 from strata.plans.raw import RawTables
 from strata.plans.schemas import (
     CRM_UNKNOWN,
@@ -61,17 +62,6 @@ FACT_COLUMNS = [
     "price",
 ]
 
-# NULL join keys never match; spreading them over this many hash slots keeps
-# a mass of NULL keys from landing in one shuffle partition.
-NULL_KEY_SLOTS = 1024
-
-
-def _null_spread(key: Column, row: Sequence[str]) -> Column:
-    """0 for real keys; a deterministic slot in [1, NULL_KEY_SLOTS] for NULL keys."""
-    return F.when(
-        key.isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in row]), F.lit(NULL_KEY_SLOTS)) + 1
-    ).otherwise(F.lit(0))
-
 
 def dim_customers(
     customers: DataFrame, demographics: DataFrame, locations: DataFrame
@@ -83,32 +73,20 @@ def dim_customers(
     its number ignoring case and trailing spaces; several matches multiply
     rows.  Gender is the CRM value unless unknown, then the ERP value.
     """
-    c = customers.withColumn("__ck", match_key("cst_key"))
-    c = c.withColumn("__cs", _null_spread(F.col("__ck"), customers.columns))
-    d = demographics.select(
-        match_key("cid").alias("__dk"), F.lit(0).alias("__ds"), "bdate", "gen"
-    ).where(F.col("__dk").isNotNull())
-    loc = locations.select(match_key("cid").alias("__lk"), F.lit(0).alias("__ls"), "cntry").where(
-        F.col("__lk").isNotNull()
-    )
-    joined = c.join(d, (c["__ck"] == d["__dk"]) & (c["__cs"] == d["__ds"]), "left").join(
-        loc, (F.col("__ck") == loc["__lk"]) & (F.col("__cs") == loc["__ls"]), "left"
-    )
-    crm_gender = F.col("cst_gndr")
-    gender = F.when(crm_gender.isNotNull() & (crm_gender != F.lit(CRM_UNKNOWN)), crm_gender).otherwise(
-        F.coalesce(F.col("gen"), F.lit(CRM_UNKNOWN))
-    )
-    rows = joined.select(
-        F.col("cst_id").alias("customer_id"),
-        F.col("cst_key").alias("customer_number"),
-        F.col("cst_firstname").alias("first_name"),
-        F.col("cst_lastname").alias("last_name"),
-        F.col("cntry").alias("country"),
-        F.col("cst_marital_status").alias("marital_status"),
-        gender.alias("gender"),
-        F.col("bdate").alias("birth_date"),
-        F.col("cst_create_date").alias("create_date"),
-    )
+    sources = [(demographics, "cid", ["bdate", "gen"]), (locations, "cid", ["cntry"])]
+    joined = prefer_source(enrich(customers, "cst_key", sources, "cst_id"), "gender", "cst_gndr", "gen", CRM_UNKNOWN)
+    columns = {
+        "customer_id": "cst_id",
+        "customer_number": "cst_key",
+        "first_name": "cst_firstname",
+        "last_name": "cst_lastname",
+        "country": "cntry",
+        "marital_status": "cst_marital_status",
+        "gender": "gender",
+        "birth_date": "bdate",
+        "create_date": "cst_create_date",
+    }
+    rows = project_rename(joined, columns)
     return surrogate_key(rows, "customer_key", CUSTOMER_COLUMNS)
 
 
@@ -119,25 +97,19 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     the category code (ignoring case and trailing spaces) and numbers rows by
     start date, product number and then the remaining columns.
     """
-    current = products.where(F.col("prd_end_dt").isNull())
-    p = current.withColumn("__pk", match_key("cat_id"))
-    p = p.withColumn("__ps", _null_spread(F.col("__pk"), products.columns))
-    cat = categories.select(
-        match_key("id").alias("__ck"), F.lit(0).alias("__cs"), "cat", "subcat", "maintenance"
-    ).where(F.col("__ck").isNotNull())
-    joined = p.join(cat, (p["__pk"] == cat["__ck"]) & (p["__ps"] == cat["__cs"]), "left")
-    rows = joined.select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("sub_category"),
-        F.col("maintenance"),
-        F.col("prd_cost").alias("product_cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"),
-    )
+    attributes = {"category": "cat", "sub_category": "subcat", "maintenance": "maintenance"}
+    joined = lookup(current_versions(products, "prd_end_dt"), categories, ("cat_id", "id"), attributes, "prd_id")
+    columns = {
+        "product_id": "prd_id",
+        "product_number": "prd_key",
+        "product_name": "prd_nm",
+        "category_id": "cat_id",
+        **{name: name for name in attributes},
+        "product_cost": "prd_cost",
+        "product_line": "prd_line",
+        "start_date": "prd_start_dt",
+    }
+    rows = project_rename(joined, columns)
     return surrogate_key(rows, "product_key", ["start_date", "product_number"] + PRODUCT_COLUMNS[:-1])
 
 
@@ -156,37 +128,21 @@ def fact_sales(
     surrogate key and keeps the line; several matching dimension rows repeat
     it.  ``*_attributes`` name dimension columns to carry along.
     """
-    s = sales.withColumn("__pk", match_key("sls_prd_key"))
-    s = s.withColumn("__ps", _null_spread(F.col("__pk"), sales.columns))
-    s = s.withColumn("__cs", _null_spread(F.col("sls_cust_id"), sales.columns))
-    p = products.select(
-        match_key("product_number").alias("__dpk"),
-        F.lit(0).alias("__dps"),
-        "product_key",
-        *product_attributes,
-    ).where(F.col("__dpk").isNotNull())
-    c = customers.select(
-        F.col("customer_id").alias("__dck"),
-        F.lit(0).alias("__dcs"),
-        "customer_key",
-        *customer_attributes,
-    ).where(F.col("__dck").isNotNull())
-    joined = s.join(p, (s["__pk"] == p["__dpk"]) & (s["__ps"] == p["__dps"]), "left").join(
-        c, (F.col("sls_cust_id") == c["__dck"]) & (F.col("__cs") == c["__dcs"]), "left"
-    )
-    return joined.select(
-        F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
-        *product_attributes,
-        *customer_attributes,
-    )
+    product = (products, match_key("sls_prd_key"), match_key("product_number"), ["product_key", *product_attributes])
+    customer = (customers, F.col("sls_cust_id"), F.col("customer_id"), ["customer_key", *customer_attributes])
+    columns = {
+        "order_number": "sls_ord_num",
+        "product_key": "product_key",
+        "customer_key": "customer_key",
+        "order_date": "sls_order_dt",
+        "shipping_date": "sls_ship_dt",
+        "due_date": "sls_due_dt",
+        "sales_amount": "sls_sales",
+        "quantity": "sls_quantity",
+        "price": "sls_price",
+        **{name: name for name in (*product_attributes, *customer_attributes)},
+    }
+    return project_rename(resolve_keys(sales, [product, customer], "sls_ord_num"), columns)
 
 
 @dataclass

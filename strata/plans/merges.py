@@ -16,13 +16,21 @@ from pyspark.sql import functions as F
 
 from strata.operators.model import latest_per_key
 from strata.plans import silver
-from strata.plans.schemas import CRM_CUST_INFO, CRM_PRD_INFO, CRM_SALES_DETAILS, DEFAULT_LOAD_STAMP, DEFAULT_PRICE_RULE
+from strata.plans.schemas import (
+    CRM_CUST_INFO,
+    CRM_PRD_INFO,
+    CRM_SALES_DETAILS,
+    DEFAULT_LOAD_STAMP,
+    DEFAULT_PRICE_RULE,
+)
 from strata.sources.store import Warehouse, conform
 
 #: Buckets of a merged table.  One task rewrites a bucket, so large tables need more.
 BUCKETS = 16
 #: What tells versions of a customer apart.
 CUSTOMER_ATTRIBUTES = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
+#: What is compared between two deliveries of a product version.
+PRODUCT_ATTRIBUTES = ["cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt"]
 
 
 def append_batch(store: Warehouse, batch: DataFrame, layer: str, name: str) -> None:
@@ -198,3 +206,42 @@ def apply_customer_load(
         versions = F.array(F.when(F.col("cst_id").isNotNull(), old), F.when(F.col("cst_id").isNull() | changed, new))
         history = both.select(F.explode(F.filter(versions, lambda v: v.isNotNull())).alias("version"))
     store.replace_parts(history.select("version.*").repartition("bucket"), layer, name, ["bucket"])
+
+
+def sync_product_delivery(store: Warehouse, delivery: DataFrame, layer: str = "silver", name: str = "products") -> None:
+    """Bring the stored products in step with a delivery (one ``load_ts``) of the whole product feed.
+
+    Versions missing from the delivery stay, marked as withdrawn.  What was
+    added, changed, withdrawn or brought back goes to ``<name>_changes``, and
+    rows without an id to ``<name>_rejects``, both by delivery.  Of several rows
+    for an id the smallest by its raw values counts.  The log is written before
+    the table, so a run that stopped between them can be repeated.  A delivery
+    no newer than the last one applied changes nothing.
+    """
+    at = delivery.agg(F.max("load_ts")).first()[0]
+    known = store.exists(layer, name)
+    if at is None or known and at <= store.table(layer, name).agg(F.max("load_ts")).first()[0]:
+        return
+    rejects = delivery.where("prd_id IS NULL")
+    if not rejects.isEmpty():
+        store.replace_parts(rejects, layer, f"{name}_rejects", ["load_ts"])
+    rows = latest_per_key(delivery.where("prd_id IS NOT NULL"), ["prd_id"], [], CRM_PRD_INFO.names[1:])
+    clean = silver.clean_product_columns(rows)
+    if not known:
+        empty = clean.limit(0).select("prd_id", *PRODUCT_ATTRIBUTES, F.lit(False).alias("withdrawn"), F.lit(at).alias("load_ts"))
+        store.replace(empty, layer, name)
+    held = store.table(layer, name).select("prd_id", F.struct(*PRODUCT_ATTRIBUTES).alias("old"), "withdrawn")
+    both = held.join(clean.select("prd_id", F.struct(*PRODUCT_ATTRIBUTES).alias("new")), "prd_id", "full")
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), c) for c in PRODUCT_ATTRIBUTES]))
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), F.when(~F.col("withdrawn"), "withdrawn"))
+        .when(F.col("withdrawn"), "returned")
+        .when(F.size(differing) > 0, "changed")
+    )
+    changed_columns = F.when(F.col("change") == "changed", differing).otherwise(F.array().cast("array<string>"))
+    changes = both.withColumn("change", change).where("change IS NOT NULL")
+    log = changes.select("prd_id", "change", changed_columns.alias("changed_columns"), F.lit(at).cast("timestamp_ntz").alias("load_ts"))
+    store.replace_parts(log, layer, f"{name}_changes", ["load_ts"])
+    now = both.select("prd_id", F.coalesce("new", "old").alias("version"), F.col("new").isNull().alias("withdrawn"))
+    store.replace(now.select("prd_id", "version.*", "withdrawn", F.lit(at).alias("load_ts")), layer, name)

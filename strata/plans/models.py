@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.plans.schemas import DEFAULT_AS_OF
 
+#: Numbers that a repeat purchase is predicted from.
+HABITS = ["silent", "known", "days", "recent_lines", "spent", "overdue"]
+
 
 def customer_features(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Recency (days), frequency (orders) and monetary value (sales) per buying customer."""
@@ -174,35 +177,64 @@ def monthly_sales_forecast(fact: DataFrame, horizon: int = 3) -> DataFrame:
     )
 
 
-def forecast_backtest(fact: DataFrame, holdout: int = 3) -> DataFrame:
-    """Fit on all but the last ``holdout`` months and compare with what happened.
+def purchase_habits(lines: DataFrame, day: Column, months: int) -> DataFrame:
+    """What the lines before ``day`` tell about each customer who had some.
 
-    Returns per category and held-out month the forecast, the actual sales
-    and the absolute percentage error, so forecast quality can be tracked.
+    Returns customer_key, the numbers named in :data:`HABITS`, and
+    ``bought_again``: whether the customer bought in the ``months`` from
+    ``day`` on, the only thing that later lines tell.
     """
-    dated = fact.where(F.col("order_date").isNotNull())
-    cutoff = dated.agg(F.add_months(F.max(F.trunc("order_date", "month")), 1 - holdout).alias("cut"))
-    train = dated.join(F.broadcast(cutoff), F.col("order_date") < F.col("cut")).drop("cut")
-    fc = monthly_sales_forecast(train, holdout)
-    actual = monthly_category_sales(fact).select(
-        F.col("category").alias("a_category"), F.col("month").alias("a_month"), F.col("sales").alias("a_sales")
-    )
-    on = F.col("category").eqNullSafe(F.col("a_category")) & (F.col("forecast_month") == F.col("a_month"))
-    a = F.coalesce(F.col("a_sales"), F.lit(0.0))
-    return fc.join(actual, on, "left").select(
-        "category",
-        "forecast_month",
-        "forecast_sales",
-        a.alias("actual_sales"),
-        F.when(a != 0, F.abs(F.col("forecast_sales") - a) / a).alias("abs_pct_error"),
-    )
+    date = F.col("order_date")
+    past = F.when(date < day, date)
+    habits = lines.groupBy("customer_key").agg(
+        F.datediff(day, F.max(past)).alias("silent"),
+        F.datediff(day, F.min(past)).alias("known"),
+        F.count_distinct(past).alias("days"),
+        F.count_if(past >= F.add_months(day, -12)).alias("recent_lines"),
+        F.greatest(F.sum(F.when(date < day, F.col("sales_amount"))), F.lit(0)).alias("spent"),
+        (F.count_if((date >= day) & (date < F.add_months(day, months))) > 0).alias("bought_again"),
+    )
+    # How long the customer has been silent beside the usual time between two purchases.
+    overdue = F.log1p(F.col("silent") * F.col("days") / F.col("known"))
+    logs = [F.log1p(F.coalesce(c, F.lit(0)).cast("double")).alias(c) for c in HABITS[:-1]]
+    return habits.where("known IS NOT NULL").select("customer_key", *logs, overdue.alias("overdue"), "bought_again")
+
+
+def predict_repeat_purchase(fact: DataFrame, cutoff: dt.date = dt.date(2024, 1, 1), horizon_months: int = 12) -> DataFrame:
+    """How likely each customer who bought before ``cutoff`` is to buy again within ``horizon_months``.
+
+    A logistic regression learns from the period of equal length that ends at
+    the cutoff: from habits before it, and whether the customer bought in it.
+    Where the history is too short to show both outcomes, everyone gets the
+    share of buyers in it, drawn towards one half.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    at = F.lit(cutoff).cast("date")
+    lines = fact.where("customer_key IS NOT NULL AND order_date IS NOT NULL")
+    earlier = purchase_habits(lines.where(F.col("order_date") < at), F.add_months(at, -horizon_months), horizon_months)
+    known = earlier.withColumn("label", F.col("bought_again").cast("double")).persist()
+    customers, buyers = known.agg(F.count("*"), F.count_if(F.col("bought_again"))).first()
+    scored = purchase_habits(lines, at, horizon_months)
+    if 0 < buyers < customers:
+        regression = LogisticRegression(featuresCol="habits", regParam=1e-3)
+        model = Pipeline(stages=[VectorAssembler(inputCols=HABITS, outputCol="habits"), regression]).fit(known)
+        scored = model.transform(scored).withColumn("chance", vector_to_array("probability")[1])
+    else:
+        scored = scored.withColumn("chance", F.lit((buyers + 1) / (customers + 2)))
+    known.unpersist()
+    return scored.select("customer_key", "bought_again", F.col("chance").alias("probability"))
 
 
 __all__ = [
     "customer_features",
     "customer_kmeans_segments",
-    "forecast_backtest",
     "monthly_category_sales",
     "monthly_sales_forecast",
+    "predict_repeat_purchase",
+    "purchase_habits",
 ]
 

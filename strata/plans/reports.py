@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import match_key
-from strata.operators.model import in_force, prefix_sum
-from strata.plans.schemas import DEFAULT_AS_OF
+from strata.operators.model import in_force, latest_per_key, prefix_sum
+from strata.plans import silver
+from strata.plans.schemas import CRM_SALES_DETAILS, DEFAULT_AS_OF
 from strata.session import shared_dir
 
 
@@ -135,9 +136,6 @@ def category_share_of_sales(fact: DataFrame) -> DataFrame:
     return per_cat.select("category", "total_sales", pct.cast("double").alias("percent_of_total"))
 
 
-COST_BANDS = [(100, "Below 100"), (500, "100-500"), (1000, "500-1000")]
-
-
 def product_cost_segments(dim_products: DataFrame) -> DataFrame:
     """Number of current products per cost band."""
     c = F.col("product_cost")
@@ -739,3 +737,32 @@ def sales_at_cost_in_force(sales: DataFrame, products: DataFrame) -> DataFrame:
     return dated.select(
         *lines.columns, "prd_id", "prd_start_dt", "prd_cost", cost.alias("line_cost"), (F.col("sls_sales") - cost).alias("margin")
     )
+
+
+def revenue_restatements(loads: DataFrame) -> DataFrame:
+    """Each order month's revenue as known on the first day of every month, and its change since the month before.
+
+    ``loads`` are raw order lines as successive loads delivered them.  A line
+    counts as its latest load before the reporting date gave it.  Every version
+    of a line is added when it becomes known and taken off when the next one
+    does, so lines are summed once and not anew for each reporting date.
+    """
+    known = F.add_months(F.trunc("load_ts", "month"), 1)
+    line = ["sls_ord_num", "sls_line_num"]
+    numbered = loads.where("sls_ord_num IS NOT NULL AND sls_line_num IS NOT NULL").withColumn("known", known)
+    versions = latest_per_key(numbered, [*line, "known"], ["load_ts"], CRM_SALES_DETAILS.names[1:])
+    replaced = F.lead("known").over(Window.partitionBy(*line).orderBy("known"))
+    clean = silver.clean_sales_columns(versions, keep=["sls_line_num", "known"]).withColumn("replaced", replaced)
+    amount = F.coalesce("sls_sales", F.lit(0))
+    step = lambda day, sign: F.struct(
+        F.col(day).alias("day"), F.lit(sign).cast("bigint").alias("lines"), (sign * amount).alias("amount")
+    )
+    steps = clean.select(_month("sls_order_dt").alias("order_month"), F.inline(F.array(step("known", 1), step("replaced", -1))))
+    steps = steps.where("day IS NOT NULL").groupBy("order_month", "day").agg(F.sum("lines").alias("lines"), F.sum("amount").alias("amount"))
+    # From here on there is a row for each two months at most.
+    dates = loads.agg(F.min(known).alias("first"), F.max(known).alias("last"))
+    dates = dates.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("reported_at"))
+    totals = dates.join(steps, F.col("day") <= F.col("reported_at")).groupBy("reported_at", "order_month")
+    totals = totals.agg(F.sum("lines").alias("line_count"), F.sum("amount").alias("sales_amount"))
+    before = F.lag("sales_amount", 1, 0).over(Window.partitionBy("order_month").orderBy("reported_at"))
+    return totals.withColumn("restated_by", F.col("sales_amount") - before).where("line_count > 0")

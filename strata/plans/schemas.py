@@ -61,6 +61,7 @@ ERP_PX_CAT_G1V2 = _schema(
 # Feeds as successive loads deliver them, each row with its load's time.
 _LOAD = StructField("load_ts", TimestampNTZType())
 CRM_CUST_LOADS = StructType([_LOAD, *CRM_CUST_INFO.fields])
+CRM_PRD_LOADS = StructType([_LOAD, *CRM_PRD_INFO.fields])
 CRM_SALES_LOADS = StructType(
     [_LOAD, CRM_SALES_DETAILS.fields[0], StructField("sls_line_num", LongType()), *CRM_SALES_DETAILS.fields[1:]]
 )

@@ -14,21 +14,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.codes import decode, standardize
-from strata.functions.dates import int_to_date
 from strata.functions.keys import match_key
-from strata.functions.measures import repaired_amount, repaired_price
-from strata.operators.cleanse import drop_null_keys, strip_prefix
+from strata.operators.cleanse import (
+    decode_codes,
+    drop_null_keys,
+    fill_missing,
+    null_future_dates,
+    parse_int_dates,
+    remove_separator,
+    repair_amount,
+    repair_price,
+    split_key,
+    standardize_values,
+    strip_prefix,
+    trim_columns,
+)
 from strata.operators.model import latest_per_key, validity_end
 from strata.plans.schemas import (
     COUNTRY,
+    CRM_CUST_INFO,
     CRM_GENDER,
+    CRM_PRD_INFO,
+    CRM_SALES_DETAILS,
     CRM_UNKNOWN,
     DEFAULT_AS_OF,
     DEFAULT_LOAD_STAMP,
     DEFAULT_PRICE_RULE,
+    ERP_CUST_AZ12,
     ERP_GENDER,
     ERP_ID_PREFIX,
+    ERP_LOC_A101,
     ERP_UNKNOWN,
     MARITAL_STATUS,
     PRODUCT_LINE,
@@ -41,17 +56,9 @@ CUSTOMER_TIE_BREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_s
 
 def clean_customer_columns(raw: DataFrame, load_stamp=DEFAULT_LOAD_STAMP, keep: Sequence[str] = ()) -> DataFrame:
     """Row-wise cleaning of customer rows (names trimmed, codes decoded); the columns ``keep`` stay as they are."""
-    out = raw.select(
-        "cst_id",
-        "cst_key",
-        F.trim("cst_firstname").alias("cst_firstname"),
-        F.trim("cst_lastname").alias("cst_lastname"),
-        decode("cst_marital_status", MARITAL_STATUS, CRM_UNKNOWN).alias("cst_marital_status"),
-        decode("cst_gndr", CRM_GENDER, CRM_UNKNOWN).alias("cst_gndr"),
-        "cst_create_date",
-        *keep,
-    )
-    return with_load_stamp(out, load_stamp)
+    out = trim_columns(raw.select(*CRM_CUST_INFO.names, *keep), ["cst_firstname", "cst_lastname"])
+    out = decode_codes(out, "cst_marital_status", MARITAL_STATUS, CRM_UNKNOWN)
+    return with_load_stamp(decode_codes(out, "cst_gndr", CRM_GENDER, CRM_UNKNOWN), load_stamp)
 
 
 def newest_customer_rows(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -78,38 +85,27 @@ def silver_products(raw: DataFrame, load_stamp=DEFAULT_LOAD_STAMP, keep: Sequenc
     source end date is ignored.
     """
     tie = ["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
-    versioned = validity_end(raw, [match_key("prd_key")], "prd_start_dt", "__end", tie)
-    out = versioned.select(
-        "prd_id",
-        F.translate(F.substring("prd_key", 1, 5), "-", "_").alias("cat_id"),
-        F.substr(F.col("prd_key"), F.lit(7)).alias("prd_key"),
-        "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
-        decode("prd_line", PRODUCT_LINE, ERP_UNKNOWN).alias("prd_line"),
-        "prd_start_dt",
-        F.col("__end").alias("prd_end_dt"),
-        *keep,
-    )
-    return with_load_stamp(out, load_stamp)
+    versioned = validity_end(raw, [match_key("prd_key")], "prd_start_dt", "prd_end_dt", tie)
+    return with_load_stamp(clean_product_columns(versioned, keep), load_stamp)
+
+
+def clean_product_columns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Row-wise cleaning of product versions; the end date and the columns ``keep`` stay as they are."""
+    out = fill_missing(split_key(raw, "prd_key", "cat_id", "prd_key"), {"prd_cost": 0})
+    out = decode_codes(out, "prd_line", PRODUCT_LINE, ERP_UNKNOWN)
+    return out.select("prd_id", "cat_id", *CRM_PRD_INFO.names[1:], *keep)
 
 
 def clean_sales_columns(
     raw: DataFrame, price_rule: str = DEFAULT_PRICE_RULE, load_stamp=DEFAULT_LOAD_STAMP, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Row-wise cleaning of order lines; a projection, no shuffle.  The columns ``keep`` stay as they are."""
-    out = raw.select(
-        "sls_ord_num",
-        "sls_prd_key",
-        "sls_cust_id",
-        int_to_date("sls_order_dt").alias("sls_order_dt"),
-        int_to_date("sls_ship_dt").alias("sls_ship_dt"),
-        int_to_date("sls_due_dt").alias("sls_due_dt"),
-        repaired_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
-        "sls_quantity",
-        repaired_price("sls_sales", "sls_quantity", "sls_price", price_rule).alias("sls_price"),
-        *keep,
-    )
-    return with_load_stamp(out, load_stamp)
+    measures = ("sls_sales", "sls_quantity", "sls_price")
+    out = parse_int_dates(raw, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"])
+    # Both repairs read the raw measures.
+    out = repair_price(repair_amount(out, *measures, "__amount"), *measures, "__price", price_rule)
+    repaired = {"sls_sales": F.col("__amount").alias("sls_sales"), "sls_price": F.col("__price").alias("sls_price")}
+    return with_load_stamp(out.select(*[repaired.get(c, c) for c in CRM_SALES_DETAILS.names], *keep), load_stamp)
 
 
 def silver_sales(
@@ -123,22 +119,14 @@ def silver_demographics(
     raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF, load_stamp=DEFAULT_LOAD_STAMP
 ) -> DataFrame:
     """Clean demographics: id prefix removed, future birth dates NULL, gender decoded."""
-    stripped = strip_prefix(raw, "cid", ERP_ID_PREFIX)
-    out = stripped.select(
-        "cid",
-        F.when(F.col("bdate") <= F.lit(as_of).cast("date"), F.col("bdate")).alias("bdate"),
-        decode("gen", ERP_GENDER, ERP_UNKNOWN).alias("gen"),
-    )
-    return with_load_stamp(out, load_stamp)
+    out = null_future_dates(strip_prefix(raw.select(*ERP_CUST_AZ12.names), "cid", ERP_ID_PREFIX), ["bdate"], as_of)
+    return with_load_stamp(decode_codes(out, "gen", ERP_GENDER, ERP_UNKNOWN), load_stamp)
 
 
 def silver_locations(raw: DataFrame, load_stamp=DEFAULT_LOAD_STAMP) -> DataFrame:
     """Clean locations: hyphens removed from ids, country names standardised."""
-    out = raw.select(
-        F.replace(F.col("cid"), F.lit("-"), F.lit("")).alias("cid"),
-        standardize("cntry", COUNTRY, ERP_UNKNOWN).alias("cntry"),
-    )
-    return with_load_stamp(out, load_stamp)
+    out = remove_separator(raw.select(*ERP_LOC_A101.names), "cid", "-")
+    return with_load_stamp(standardize_values(out, "cntry", COUNTRY, ERP_UNKNOWN), load_stamp)
 
 
 def silver_categories(raw: DataFrame, load_stamp=DEFAULT_LOAD_STAMP) -> DataFrame:

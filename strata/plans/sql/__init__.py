@@ -546,6 +546,49 @@ ranked AS (
 SELECT sls_ord_num, sls_prd_key, sls_order_dt, sls_quantity, sls_sales, prd_id, prd_start_dt, prd_cost,
   CAST(sls_quantity AS BIGINT) * prd_cost, sls_sales - CAST(sls_quantity AS BIGINT) * prd_cost
 FROM ranked WHERE rn = 1""",
+    "sync_product_deliveries": """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY load_ts, prd_id ORDER BY prd_key NULLS FIRST, prd_nm NULLS FIRST,
+    prd_cost NULLS FIRST, prd_line NULLS FIRST, prd_start_dt NULLS FIRST, prd_end_dt NULLS FIRST) AS rn
+  FROM crm_prd_loads WHERE prd_id IS NOT NULL),
+versions AS (
+  SELECT load_ts, prd_id, min(load_ts) OVER (PARTITION BY prd_id) AS first_load,
+    replace(substr(prd_key, 1, 5), '-', '_') AS cat_id, substr(prd_key, 7) AS prd_key, prd_nm, coalesce(prd_cost, 0) AS prd_cost,
+    CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road' WHEN 'S' THEN 'Other Sales'
+      WHEN 'T' THEN 'Touring' ELSE 'N/A' END AS prd_line, prd_start_dt
+  FROM ranked WHERE rn = 1),
+steps AS (SELECT load_ts, lag(load_ts) OVER (ORDER BY load_ts) AS previous FROM (SELECT DISTINCT load_ts FROM crm_prd_loads)),
+arrived AS (
+  SELECT n.load_ts, n.prd_id, n.first_load, o.prd_id IS NULL AS absent,
+    list_filter([
+      CASE WHEN o.cat_id IS DISTINCT FROM n.cat_id THEN 'cat_id' END,
+      CASE WHEN o.prd_key IS DISTINCT FROM n.prd_key THEN 'prd_key' END,
+      CASE WHEN o.prd_nm IS DISTINCT FROM n.prd_nm THEN 'prd_nm' END,
+      CASE WHEN o.prd_cost IS DISTINCT FROM n.prd_cost THEN 'prd_cost' END,
+      CASE WHEN o.prd_line IS DISTINCT FROM n.prd_line THEN 'prd_line' END,
+      CASE WHEN o.prd_start_dt IS DISTINCT FROM n.prd_start_dt THEN 'prd_start_dt' END], lambda c: c IS NOT NULL) AS differing
+  FROM versions n JOIN steps s USING (load_ts) LEFT JOIN versions o ON o.load_ts = s.previous AND o.prd_id = n.prd_id)
+SELECT load_ts, prd_id, CASE WHEN load_ts = first_load THEN 'added' WHEN absent THEN 'returned' ELSE 'changed' END,
+  CASE WHEN absent THEN [] ELSE differing END
+FROM arrived WHERE absent OR len(differing) > 0
+UNION ALL
+SELECT s.load_ts, o.prd_id, 'withdrawn', [] FROM versions o JOIN steps s ON o.load_ts = s.previous
+WHERE NOT EXISTS (SELECT 1 FROM versions n WHERE n.load_ts = s.load_ts AND n.prd_id = o.prd_id)""",
+    "revenue_restatements": f"""
+WITH dates AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(load_ts)) + INTERVAL 1 MONTH,
+    date_trunc('month', max(load_ts)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS reported_at FROM crm_sales_loads),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY reported_at, sls_ord_num, sls_line_num ORDER BY load_ts DESC,
+    sls_prd_key NULLS FIRST, sls_cust_id NULLS FIRST, sls_order_dt NULLS FIRST, sls_ship_dt NULLS FIRST,
+    sls_due_dt NULLS FIRST, sls_sales NULLS FIRST, sls_quantity NULLS FIRST, sls_price NULLS FIRST) AS rn
+  FROM dates JOIN crm_sales_loads ON load_ts < reported_at WHERE sls_ord_num IS NOT NULL AND sls_line_num IS NOT NULL),
+lines AS (SELECT reported_at, {_CLEAN_SALES} FROM ranked WHERE rn = 1),
+totals AS (
+  SELECT reported_at, CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, count(*) AS line_count,
+    CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS sales_amount FROM lines GROUP BY 1, 2)
+SELECT n.*, n.sales_amount - coalesce(o.sales_amount, 0) FROM totals n
+LEFT JOIN totals o ON o.reported_at = n.reported_at - INTERVAL 1 MONTH AND o.order_month IS NOT DISTINCT FROM n.order_month""",
     "gold_views_for_later_sessions": """
 SELECT 'dim_customers', count(*), 10 FROM dim_customers UNION ALL SELECT 'dim_products', count(*), 11 FROM dim_products
 UNION ALL SELECT 'fact_sales', count(*), 9 FROM fact_sales""",

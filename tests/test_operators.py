@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from strata.operators.model import latest_per_key, prefix_sum, surrogate_key, unmatched_keys, validity_end
+from strata.operators.cleanse import fill_missing, null_future_dates, prefer_source, remove_separator, split_key, trim_columns
+from strata.operators.model import (
+    current_versions,
+    enrich,
+    latest_per_key,
+    lookup,
+    prefix_sum,
+    project_rename,
+    resolve_keys,
+    surrogate_key,
+    unmatched_keys,
+    validity_end,
+)
 from strata.operators.quality import key_violations, repeated_rows, untrimmed_rows
 
 
@@ -73,3 +85,34 @@ def test_quality_checks(spark):
     assert leading == {" a"}
     rep = repeated_rows(df, "t").first()
     assert (rep.total_rows, rep.distinct_rows, rep.surplus_rows, rep.repeated_groups) == (5, 4, 1, 1)
+
+
+def values(df) -> list[tuple]:
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_row_wise_cleaning(spark):
+    df = spark.createDataFrame([(" a\t ", "CA-TE-X-1", None, "2025-01-02"), (None, "CA", 3, "2025-01-01")], "t string, k string, n int, d string")
+    df = null_future_dates(df.withColumn("d", F.col("d").cast("date")), ["d"], "2025-01-01")
+    df = fill_missing(trim_columns(split_key(df, "k", "code", "k"), ["t"]), {"n": 0})
+    got = values(df.select("t", "k", "n", F.col("d").cast("string"), "code"))
+    assert got == values(spark.createDataFrame([("a\t", "X-1", 0, None, "CA_TE"), (None, "", 3, "2025-01-01", "CA")], "a string, b string, c int, d string, e string"))
+    assert values(remove_separator(spark.createDataFrame([("-a--b",), (None,)], "k string"), "k")) == [("ab",), (None,)]
+
+
+def test_joins_keep_rows_without_key_and_repeat_rows_of_repeated_keys(spark):
+    people = spark.createDataFrame([(1, "a"), (2, "B "), (3, None), (4, "z")], "id int, k string")
+    ages = spark.createDataFrame([("A", 30), ("b", 40), ("b", 41), (None, 99)], "k string, age int")
+    towns = spark.createDataFrame([("a ", "Ulm"), (None, "?")], "k string, town string")
+    joined = enrich(people, "k", [(ages, "k", ["age"]), (towns, "k", ["town"])], "id")
+    assert values(joined.select("id", "age", "town")) == [(1, 30, "Ulm"), (2, 40, None), (2, 41, None), (3, None, None), (4, None, None)]
+    named = lookup(people, towns, ("k", "k"), {"place": "town"}, "id")
+    assert values(project_rename(named, {"who": "id", "place": "place"})) == [(1, "Ulm"), (2, None), (3, None), (4, None)]
+    keyed = resolve_keys(people, [(ages, F.col("k"), F.lower("k"), ["age"])], "id")
+    assert values(keyed.select("id", "age")) == [(1, 30), (2, None), (3, None), (4, None)]
+
+
+def test_preferred_values_and_current_versions(spark):
+    df = spark.createDataFrame([("F", "M", None), ("n/a", "M", "x"), (None, None, None)], "a string, b string, until string")
+    assert values(prefer_source(df, "out", "a", "b", "n/a").select("out")) == [("F",), ("M",), ("n/a",)]
+    assert current_versions(df, "until").count() == 2
