@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strata.jobs import batch
 from strata.jobs import loads as jobs
 from strata.plans import loads, merges
-from strata.plans.schemas import CRM_CUST_LOADS, CRM_PRD_INFO, CRM_SALES_LOADS, FEEDS
+from strata.plans.schemas import CRM_CUST_LOADS, CRM_PRD_INFO, CRM_PRD_LOADS, CRM_SALES_LOADS, FEEDS
 from strata.plans.views import publish_star_views
 from strata.sources.feeds import read_delimited
 from strata.sources.store import Warehouse
@@ -171,3 +171,28 @@ def test_lasting_views_equal_the_built_star(spark, scratch, data_dir):
         assert sorted(map(str, seen.collect())) == sorted(map(str, built.collect()))
     loads.load_silver_with_checks(loads.Loader(loader.store), loads.parquet_feeds(src))
     assert loads.check_results(loader.store).count() == 2 * loads.check_results(loader.store, loader.run_id).count() > 0
+
+
+def test_product_delivery_applied_again_changes_nothing(spark, scratch):
+    store = Warehouse(spark, scratch + "/wh")
+
+    def delivery(month: int, *rows: tuple):
+        """Products made up for this test."""
+        at = dt.datetime(2024, month, 1)
+        return spark.createDataFrame([(at, k, "AB-CD-" + str(k), name, 1, "R", None, None) for k, name in rows], CRM_PRD_LOADS)
+
+    def state() -> list:
+        tables = [store.table("silver", name) for name in ("products", "products_changes", "products_rejects")]
+        return [sorted(map(str, table.collect())) for table in tables]
+
+    merges.sync_product_delivery(store, delivery(1, (1, "a"), (2, "b"), (None, "c")))
+    second = delivery(2, (1, "A"), (None, "d"))
+    merges.sync_product_delivery(store, second)
+    before = state()
+    merges.sync_product_delivery(store, second)
+    assert state() == before
+    products = {r["prd_id"]: (r["prd_nm"], r["withdrawn"]) for r in store.table("silver", "products").collect()}
+    assert products == {1: ("A", False), 2: ("b", True)}
+    log = {(r["prd_id"], r["change"], *r["changed_columns"]) for r in store.table("silver", "products_changes").collect()}
+    assert log == {(1, "added"), (2, "added"), (1, "changed", "prd_nm"), (2, "withdrawn")}
+    assert store.row_count("silver", "products_rejects") == 2
