@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.plans import checks, loads, merges, reports, views
 from strata.plans.schemas import CRM_CUST_LOADS, CRM_PRD_LOADS, CRM_SALES_LOADS
@@ -82,10 +82,16 @@ def restart_after_failed_refresh(
 
 
 def deliveries(spark: SparkSession, source_dir: str, name: str, schema: StructType) -> list[DataFrame]:
-    """A table's rows by the load that delivered them, oldest first."""
-    rows = conform(spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"), schema)
-    times = rows.select("load_ts").distinct().orderBy("load_ts").collect()  # one for each load
-    return [rows.where(F.col("load_ts") == F.lit(row["load_ts"]).cast("timestamp_ntz")) for row in times]
+    """A table's rows by the load that delivered them, oldest first.
+
+    The table is read once and stored by load, so that reading one load doesn't read the others.
+    """
+    rows = conform(spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"), schema).where("load_ts IS NOT NULL")
+    path = run_dir(spark, "deliveries")
+    rows.withColumn("load", F.date_format("load_ts", "yyyyMMddHHmmssSSSSSS")).write.partitionBy("load").parquet(path)
+    stored = spark.read.schema(StructType([*schema.fields, StructField("load", StringType())])).parquet(path)
+    loads = stored.select("load").distinct().orderBy("load").collect()  # one for each load
+    return [spark.read.schema(schema).parquet(f"{path}/load={row['load']}") for row in loads]
 
 
 def merge_sales_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,8 +99,9 @@ def merge_sales_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     store = Warehouse(spark, run_dir(spark, "sales-deliveries"))
     for delivery in deliveries(spark, source_dir, "crm_sales_loads", CRM_SALES_LOADS):
         merges.merge_sales_delivery(store, delivery)
+    merges.remove_replaced_lines(store)
     columns = ["sls_ord_num", "sls_line_num", *CRM_SALES_LOADS.names[3:], "load_ts"]
-    return merges.merged_table(store, "silver", "sales_lines").select(*columns)
+    return store.table("silver", "sales_lines").select(*columns)
 
 
 def slowly_changing_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -196,3 +196,16 @@ def test_product_delivery_applied_again_changes_nothing(spark, scratch):
     log = {(r["prd_id"], r["change"], *r["changed_columns"]) for r in store.table("silver", "products_changes").collect()}
     assert log == {(1, "added"), (2, "added"), (1, "changed", "prd_nm"), (2, "withdrawn")}
     assert store.row_count("silver", "products_rejects") == 2
+
+
+def test_delivery_rewrites_no_earlier_lines(spark, scratch):
+    """Deliveries made up for the test: the second one corrects a line of the first."""
+    store = Warehouse(spark, scratch + "/wh")
+    files = []
+    for day, amount in ((1, 5), (2, 9)):
+        line = (dt.datetime(2025, 1, day), "SO1", 1, "P", 1, 20250101, None, None, amount, 1, None)
+        merges.merge_sales_delivery(store, spark.createDataFrame([line], CRM_SALES_LOADS))
+        files.append(set(store.table("silver", "sales_lines").inputFiles()))
+    assert files[0] <= files[1]
+    merges.remove_replaced_lines(store)
+    assert [r["sls_sales"] for r in store.table("silver", "sales_lines").collect()] == [9]
