@@ -124,8 +124,8 @@ def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per sold product with attributes, band and measures."""
-    fact = _star(spark, source_dir).fact(["product_name", "category", "sub_category", "product_cost"])
-    return reports.product_report(fact)
+    star = _star(spark, source_dir)
+    return reports.product_report(star.fact(), star.dim_products)
 
 
 def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import match_key
-from strata.session import run_dir, shared_dir
+from strata.session import run_dir
 
 ColumnLike = str | Column
 
@@ -189,30 +189,26 @@ def in_force(
 
 
 def _range_stage(df: DataFrame, order_by: Sequence[ColumnLike], num_partitions: int | None) -> DataFrame:
-    """Range-partition and sort ``df``, tag rows with ``__pos`` and checkpoint.
+    """Range-partition and sort ``df``, tag rows with ``__pos`` and store them.
 
     ``__pos`` holds the partition index in its high bits and the position in
     the sorted partition in its low 33 bits.  A unique tie column joins the
     sort order, so the range boundaries can split even a single hot value.
-    The checkpoint (to the shared checkpoint folder) makes every later pass
-    see the same partitioning, whatever the range sampling would pick anew.
+    Stored rows (in the shared checkpoint folder) make every later pass see the
+    same partitioning, whatever the range sampling would pick anew.  Spark also
+    knows the size of their files, so it can broadcast a small table.
     """
     spark = df.sparkSession
-    shared_dir(spark)
+    path = run_dir(spark, "ranges")
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = [_c(c).asc_nulls_first() for c in order_by] + [F.col("__tie").asc()]
     # The input is computed once for both the boundary sample and the
-    # checkpoint; persisted blocks lost with an executor are recomputed.
+    # stored rows; persisted blocks lost with an executor are recomputed.
     source = df.withColumn("__tie", F.monotonically_increasing_id()).persist()
-    staged = (
-        source.repartitionByRange(n, *orders)
-        .sortWithinPartitions(*orders)
-        .withColumn("__pos", F.monotonically_increasing_id())
-        .drop("__tie")
-        .checkpoint(eager=True)
-    )
+    ranges = source.repartitionByRange(n, *orders).sortWithinPartitions(*orders)
+    ranges.withColumn("__pos", F.monotonically_increasing_id()).drop("__tie").write.parquet(path)
     source.unpersist()
-    return staged
+    return spark.read.parquet(path)
 
 
 def _part() -> Column:
@@ -247,15 +243,16 @@ def surrogate_key(
 
     Equivalent to ``row_number() OVER (ORDER BY ...)`` but without moving all
     rows into one partition: rows are range-partitioned and sorted, each
-    partition's row count becomes a running offset (a table with one row per
-    partition, broadcast back), and the key is offset + position + 1.  The
-    keys are gapless and unique under any partitioning.
+    partition's row count becomes a running offset (one number per partition),
+    and the key is offset + position + 1.  The keys are gapless and unique
+    under any partitioning.  The offsets are part of the expression: a join
+    with them would hide the table's size from Spark.
     """
     staged = _range_stage(df, order_by, num_partitions)
-    offsets = _partition_offsets(staged, F.lit(1))
-    numbered = staged.join(F.broadcast(offsets), _part() == F.col("__part"))
-    key = F.col("__off") + _index() + F.lit(1)
-    return numbered.select(key.cast("bigint").alias(name), *df.columns)
+    offsets = {row["__part"]: row["__off"] for row in _partition_offsets(staged, F.lit(1)).collect()}
+    before = F.lit([offsets.get(part, 0) for part in range(max(offsets, default=0) + 1)]).cast("array<bigint>")
+    key = F.get(before, _part().cast("int")) + _index() + F.lit(1)
+    return staged.select(key.cast("bigint").alias(name), *df.columns)
 
 
 def prefix_sum(

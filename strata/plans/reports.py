@@ -1,8 +1,10 @@
 """Sales reports over the star schema.
 
-Each report takes the fact (with any dimension attributes it needs carried
+Each report takes the fact (with any dimension attributes it groups by carried
 along, see :meth:`strata.plans.gold.Star.fact`) and returns an aggregated
-DataFrame.  Aggregations are partial-then-final, so a hot product or customer
+DataFrame.  Attributes that only describe a key are joined to the aggregated
+rows: text in an aggregation is sorted instead of hashed, and would pass
+through every shuffle once for each order line.  Aggregations are partial-then-final, so a hot product or customer
 is pre-aggregated in every map task before the shuffle.  Windows run only on
 already aggregated rows (per month, per year, per customer), never over raw
 order lines of a whole group.
@@ -91,6 +93,11 @@ def running_total_sales(fact: DataFrame) -> DataFrame:
     )
 
 
+def _described(per_key: DataFrame, dimension: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Add a dimension's columns to rows that have its surrogate key."""
+    return per_key.join(dimension.select(key, *columns), key)
+
+
 def product_yearly_performance(fact: DataFrame) -> DataFrame:
     """Yearly sales per product against its average year and its previous year.
 
@@ -216,23 +223,16 @@ def customer_report(
 
 def product_report(
     fact: DataFrame,
+    dim_products: DataFrame,
     as_of: dt.date | str = DEFAULT_AS_OF,
     high: int = 50000,
     mid: int = 10000,
 ) -> DataFrame:
-    """One row per sold product with attributes, performance band and sales measures.
-
-    ``fact`` carries ``product_name``, ``category``, ``sub_category`` and
-    ``product_cost``.
-    """
+    """One row per sold product with attributes, performance band and sales measures."""
     on = _as_of(as_of)
     lines = fact.where(F.col("product_key").isNotNull() & F.col("order_date").isNotNull())
     q = F.col("quantity")
     per = lines.groupBy("product_key").agg(
-        F.any_value("product_name").alias("product_name"),
-        F.any_value("category").alias("category"),
-        F.any_value("sub_category").alias("sub_category"),
-        F.any_value("product_cost").alias("product_cost"),
         F.count_distinct("order_number").alias("total_orders"),
         F.count_distinct("customer_key").alias("total_customers"),
         _sum0("sales_amount").alias("total_sales"),
@@ -246,7 +246,8 @@ def product_report(
     segment = (
         F.when(sales > high, "High-Performer").when(sales >= mid, "Mid-Range").otherwise("Low-Performer")
     )
-    return per.select(
+    attributes = ["product_name", "category", "sub_category", "product_cost"]
+    return _described(per, dim_products, "product_key", attributes).select(
         "product_key",
         "product_name",
         "category",
