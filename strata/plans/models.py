@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.plans.schemas import DEFAULT_AS_OF
+from strata.session import shared_dir
 
 #: Numbers that a repeat purchase is predicted from.
 HABITS = ["silent", "known", "days", "recent_lines", "spent", "overdue"]
@@ -38,14 +39,16 @@ def customer_kmeans_segments(
     Spark ML's k-means (k-means|| initialisation) runs distributed: each
     iteration is one pass over the customer rows that sums points per
     centre.  Returns one row per customer with its ``segment`` (0..k-1)
-    and its distance to the segment centre in standard units.
+    and its distance to the segment centre in standard units.  The table of
+    customers is written once, as scaling, clustering and scoring all read it.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = customer_features(fact, as_of).select(
+    shared_dir(fact.sparkSession)
+    feats = customer_features(fact, as_of).checkpoint(eager=True).select(
         "*",
         F.col("recency_days").cast("double").alias("__r"),
         F.log1p(F.col("frequency").cast("double")).alias("__f"),

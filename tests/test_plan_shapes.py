@@ -19,3 +19,7 @@ def plan(df) -> str:
 )
 def test_order_lines_are_hashed_not_sorted_to_aggregate(spark, data_dir, name):
     assert "SortAggregate" not in plan(getattr(batch, name)(spark, f"{data_dir}/sf0.001"))
+
+
+def test_clusters_read_the_order_lines_once(spark, data_dir):
+    assert "crm_sales_details" not in plan(batch.customer_kmeans_segments(spark, f"{data_dir}/sf0.001"))
