@@ -130,13 +130,14 @@ def product_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten products with the highest sales."""
-    return reports.top_products_by_revenue(_star(spark, source_dir).fact(["product_name"]))
+    star = _star(spark, source_dir)
+    return reports.top_products_by_revenue(star.fact(), star.dim_products)
 
 
 def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten customers with the highest sales, with order counts."""
-    fact = _star(spark, source_dir).fact(customer_attributes=["customer_id", "first_name", "last_name"])
-    return reports.top_customers_by_revenue(fact)
+    star = _star(spark, source_dir)
+    return reports.top_customers_by_revenue(star.fact(), star.dim_customers)
 
 
 def yearly_sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:

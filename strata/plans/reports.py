@@ -269,7 +269,7 @@ def product_report(
     )
 
 
-def _top(per_key: DataFrame, key: str, n: int, cols: list[str]) -> DataFrame:
+def _top(per_key: DataFrame, dimension: DataFrame, key: str, n: int, described: list[str], measures: list[str]) -> DataFrame:
     """The ``n`` best rows by total_sales desc, key asc, numbered 1..n.
 
     ``orderBy(...).limit(n)`` runs as a per-partition top-n and a merge of the
@@ -277,41 +277,28 @@ def _top(per_key: DataFrame, key: str, n: int, cols: list[str]) -> DataFrame:
     """
     top = per_key.orderBy(F.col("total_sales").desc(), F.col(key).asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("total_sales").desc(), F.col(key).asc()))
-    return top.select(rank.cast("int").alias("sales_rank"), *cols)
+    return _described(top, dimension, key, described).select(rank.cast("int").alias("sales_rank"), key, *described, *measures)
 
 
-def top_products_by_revenue(fact: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` products with the highest sales (``fact`` carries ``product_name``)."""
+def top_products_by_revenue(fact: DataFrame, dim_products: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` products with the highest sales."""
     per = (
         fact.where(F.col("product_key").isNotNull())
         .groupBy("product_key")
-        .agg(F.any_value("product_name").alias("product_name"), _sum0("sales_amount").alias("total_sales"))
+        .agg(_sum0("sales_amount").alias("total_sales"))
     )
-    return _top(per, "product_key", n, ["product_key", "product_name", "total_sales"])
+    return _top(per, dim_products, "product_key", n, ["product_name"], ["total_sales"])
 
 
-def top_customers_by_revenue(fact: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` customers with the highest sales, with order counts.
-
-    ``fact`` carries ``customer_id``, ``first_name`` and ``last_name``.
-    """
+def top_customers_by_revenue(fact: DataFrame, dim_customers: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` customers with the highest sales, with order counts."""
     per = (
         fact.where(F.col("customer_key").isNotNull())
         .groupBy("customer_key")
-        .agg(
-            F.any_value("customer_id").alias("customer_id"),
-            F.any_value("first_name").alias("first_name"),
-            F.any_value("last_name").alias("last_name"),
-            _sum0("sales_amount").alias("total_sales"),
-            F.count_distinct("order_number").alias("total_orders"),
-        )
-    )
-    return _top(
-        per,
-        "customer_key",
-        n,
-        ["customer_key", "customer_id", "first_name", "last_name", "total_sales", "total_orders"],
+        .agg(_sum0("sales_amount").alias("total_sales"), F.count_distinct("order_number").alias("total_orders"))
     )
+    names = ["customer_id", "first_name", "last_name"]
+    return _top(per, dim_customers, "customer_key", n, names, ["total_sales", "total_orders"])
 
 
 def yearly_sales_by_country(fact: DataFrame) -> DataFrame:

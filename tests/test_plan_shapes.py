@@ -15,6 +15,8 @@ def plan(df) -> str:
     "name",
     [
         "product_report",
+        "top_customers_by_revenue",
+        "top_products_by_revenue",
     ],
 )
 def test_order_lines_are_hashed_not_sorted_to_aggregate(spark, data_dir, name):
