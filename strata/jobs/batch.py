@@ -118,8 +118,8 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per buying customer with identity, age, segment and measures."""
-    fact = _star(spark, source_dir).fact(customer_attributes=CUSTOMER_IDENTITY)
-    return reports.customer_report(fact)
+    star = _star(spark, source_dir)
+    return reports.customer_report(star.fact(), star.dim_customers)
 
 
 def product_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -175,22 +175,14 @@ def customer_segments(fact: DataFrame, min_months: int = 12, vip_spend: int = 50
 
 def customer_report(
     fact: DataFrame,
+    dim_customers: DataFrame,
     as_of: dt.date | str = DEFAULT_AS_OF,
     min_months: int = 12,
     vip_spend: int = 5000,
 ) -> DataFrame:
-    """One row per buying customer with identity, age, segment and purchase measures.
-
-    ``fact`` carries ``customer_number``, ``first_name``, ``last_name`` and
-    ``birth_date``; they depend on the key alone, so they ride along the
-    aggregation instead of being joined afterwards.
-    """
+    """One row per buying customer with identity, age, segment and purchase measures."""
     on = _as_of(as_of)
     per = _customer_history(fact).groupBy("customer_key").agg(
-        F.any_value("customer_number").alias("customer_number"),
-        F.any_value("first_name").alias("first_name"),
-        F.any_value("last_name").alias("last_name"),
-        F.any_value("birth_date").alias("birth_date"),
         F.count_distinct("order_number").alias("total_orders"),
         _sum0("sales_amount").alias("total_sales"),
         _sum0("quantity").alias("total_quantity"),
@@ -200,7 +192,8 @@ def customer_report(
     )
     lifespan = months_between(F.col("first_order_date"), F.col("last_order_date"))
     sales = F.col("total_sales")
-    return per.select(
+    identity = ["customer_number", "first_name", "last_name", "birth_date"]
+    return _described(per, dim_customers, "customer_key", identity).select(
         "customer_key",
         "customer_number",
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("customer_name"),

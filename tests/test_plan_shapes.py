@@ -16,6 +16,7 @@ def plan(df) -> str:
     [
         "product_report",
         "top_customers_by_revenue",
+        "customer_report",
         "top_products_by_revenue",
     ],
 )
