@@ -221,8 +221,8 @@ def purchase_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lapsed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers whose last order is over a year before the reference date."""
-    fact = _star(spark, source_dir).fact(customer_attributes=["customer_id", "country"])
-    return reports.lapsed_customers(fact)
+    star = _star(spark, source_dir)
+    return reports.lapsed_customers(star.fact(), star.dim_customers)
 
 
 def basket_size_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -532,24 +532,19 @@ def purchase_intervals(fact: DataFrame) -> DataFrame:
 
 
 def lapsed_customers(
-    fact: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, lapse_days: int = 365
+    fact: DataFrame, dim_customers: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, lapse_days: int = 365
 ) -> DataFrame:
-    """Customers whose latest order is more than ``lapse_days`` before ``as_of``.
-
-    ``fact`` carries ``customer_id`` and ``country``.
-    """
+    """Customers whose latest order is more than ``lapse_days`` before ``as_of``."""
     per = _customer_history(fact).groupBy("customer_key").agg(
-        F.any_value("customer_id").alias("customer_id"),
-        F.any_value("country").alias("country"),
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("order_number").alias("total_orders"),
         _sum0("sales_amount").alias("total_sales"),
     )
     since = F.datediff(_as_of(as_of), F.col("last_order_date"))
-    return per.select(
-        "customer_key", "customer_id", "country", "last_order_date",
-        since.cast("int").alias("days_since"), "total_orders", "total_sales",
-    ).where(F.col("days_since") > lapse_days)
+    lapsed = per.withColumn("days_since", since.cast("int")).where(F.col("days_since") > lapse_days)
+    return _described(lapsed, dim_customers, "customer_key", ["customer_id", "country"]).select(
+        "customer_key", "customer_id", "country", "last_order_date", "days_since", "total_orders", "total_sales"
+    )
 
 
 def basket_size_by_month(fact: DataFrame) -> DataFrame:

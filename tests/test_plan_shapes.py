@@ -17,6 +17,7 @@ def plan(df) -> str:
         "product_report",
         "top_customers_by_revenue",
         "customer_report",
+        "lapsed_customers",
         "top_products_by_revenue",
     ],
 )
