@@ -97,8 +97,8 @@ def running_total_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_yearly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly sales per product against its average and previous year."""
-    fact = _star(spark, source_dir).fact(["product_name"])
-    return reports.product_yearly_performance(fact)
+    star = _star(spark, source_dir)
+    return reports.product_yearly_performance(star.fact(), star.dim_products)
 
 
 def category_share_of_sales(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -98,15 +98,12 @@ def _described(per_key: DataFrame, dimension: DataFrame, key: str, columns: list
     return per_key.join(dimension.select(key, *columns), key)
 
 
-def product_yearly_performance(fact: DataFrame) -> DataFrame:
-    """Yearly sales per product against its average year and its previous year.
-
-    ``fact`` carries ``product_name``.
-    """
+def product_yearly_performance(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Yearly sales per product against its average year and its previous year."""
     yearly = (
         fact.where(F.col("order_date").isNotNull() & F.col("product_key").isNotNull())
         .groupBy(F.year("order_date").alias("order_year"), "product_key")
-        .agg(F.any_value("product_name").alias("product_name"), _sum0("sales_amount").alias("current_sales"))
+        .agg(_sum0("sales_amount").alias("current_sales"))
     )
     per_product = Window.partitionBy("product_key")
     by_year = per_product.orderBy("order_year")
@@ -115,13 +112,12 @@ def product_yearly_performance(fact: DataFrame) -> DataFrame:
     out = yearly.select(
         "order_year",
         "product_key",
-        "product_name",
         "current_sales",
         F.avg("current_sales").over(per_product).alias("avg_sales"),
         py.cast("bigint").alias("py_sales"),
     )
     diff = F.col("current_sales") - F.col("avg_sales")
-    return out.select(
+    return _described(out, dim_products, "product_key", ["product_name"]).select(
         "order_year",
         "product_key",
         "product_name",

@@ -18,6 +18,7 @@ def plan(df) -> str:
         "top_customers_by_revenue",
         "customer_report",
         "lapsed_customers",
+        "product_yearly_performance",
         "top_products_by_revenue",
     ],
 )
