@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import checks, gold, reports, silver
 from strata.plans.raw import RawTables, read_raw
-
-# Dimension attributes each report carries along from the key-resolution joins.
-CUSTOMER_IDENTITY = ["customer_number", "first_name", "last_name", "birth_date"]
+from strata.plans.schemas import FEEDS
+from strata.session import size_shuffles
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
+    size_shuffles(spark, [f"{source_dir.rstrip('/')}/{name}.parquet" for name in FEEDS])
     return read_raw(spark, source_dir)
 
 

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+#: Bytes of compressed input for each shuffle partition.
+SHUFFLE_INPUT = 4 << 20
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and stored tables.
@@ -38,6 +42,22 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
 
 
+def size_shuffles(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Let the session's shuffles have enough partitions for input as large as ``paths``, so that no task gets too much.
+
+    Adaptive execution joins small partitions again.  A larger number that the session already has stays.
+    """
+    conf, size = spark.sparkContext._jsc.hadoopConfiguration(), 0
+    for path in paths:
+        where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = where.getFileSystem(conf)
+        size += files.getContentSummary(where).getLength() if files.exists(where) else 0
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    held = int(spark.conf.get(name, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    if size > held * SHUFFLE_INPUT:
+        spark.conf.set(name, -(-size // SHUFFLE_INPUT))
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under :func:`shared_dir` for one run of a job."""
     return f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"

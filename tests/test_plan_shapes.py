@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from strata import session
 from strata.jobs import batch
 
 
@@ -28,3 +29,14 @@ def test_order_lines_are_hashed_not_sorted_to_aggregate(spark, data_dir, name):
 
 def test_clusters_read_the_order_lines_once(spark, data_dir):
     assert "crm_sales_details" not in plan(batch.customer_kmeans_segments(spark, f"{data_dir}/sf0.001"))
+
+
+@pytest.mark.parametrize("name", ["repeated_raw_rows", "monthly_sales_trend", "sales_by_gender_marital", "sales_by_age_group"])
+def test_larger_input_gets_more_shuffle_partitions(spark, data_dir, monkeypatch, name):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    monkeypatch.setattr(session, "SHUFFLE_INPUT", 4096)
+    try:
+        getattr(batch, name)(spark, f"{data_dir}/sf0.001")
+        assert int(spark.conf.get(setting)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.unset(setting)
