@@ -13,7 +13,7 @@ from strata.plans import gold
 from strata.plans.merges import merged_table
 from strata.plans.raw import read_raw
 from strata.plans.schemas import CRM_CUST_INFO, CRM_SALES_DETAILS
-from strata.session import is_folder, run_dir
+from strata.session import is_folder, run_dir, size_shuffles
 from strata.sources.store import Warehouse
 from strata.streaming import sales as streams
 
@@ -51,6 +51,7 @@ def stream_daily_sales(spark: SparkSession, source_dir: str, work_dir: str | Non
 def stream_dedup_order_lines(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Order lines with resent copies removed."""
     out, chk = _paths(spark, "stream-dedup", work_dir)
+    size_shuffles(spark, [f"{source_dir.rstrip('/')}/crm_sales_details.parquet"])
     lines = _lines(spark, source_dir, "crm_sales_details", CRM_SALES_DETAILS)
     streams.stream_dedup_order_lines(lines, streams.StreamPaths(out, chk))
     return spark.read.schema(CRM_SALES_DETAILS).parquet(f"{out}/dated", f"{out}/undated")

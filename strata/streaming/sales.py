@@ -158,22 +158,28 @@ def stream_daily_sales(
 # -- removing resent lines ----------------------------------------------------
 
 
-def distinct_dated_lines(
-    lines: DataFrame, copy_delay_days: int = 30, lateness_days: int = 90, as_of: dt.date = DEFAULT_AS_OF
-) -> DataFrame:
-    """Lines with an order date up to ``as_of``, without the copies that arrive up to ``copy_delay_days`` after the first.
+def remembered_lines(batch: DataFrame, folder: str) -> DataFrame:
+    """The lines stored in ``folder`` that one of the batch could be a copy of: those with its order dates.
 
-    The order date is the event time, and a line is remembered for the lateness
-    plus the copy delay, while a copy can still arrive.
+    Lines and their copies arrive within months of their order date, so the
+    days of a batch are few, and all other lines are left unread.
     """
-    event = int_to_date("sls_order_dt")
-    return (
-        lines.where(event <= F.lit(as_of))
-        .withColumn("event_time", event.cast("timestamp"))
-        .withWatermark("event_time", f"{int(lateness_days + copy_delay_days) + 1} days")
-        .dropDuplicatesWithinWatermark(SALES_COLUMNS)
-        .select(*SALES_COLUMNS)
-    )
+    held = batch.sparkSession.read.schema(CRM_SALES_DETAILS).parquet(folder)
+    if held.isEmpty():
+        return held
+    days = [row["sls_order_dt"] for row in batch.select("sls_order_dt").distinct().collect()]  # one for each day
+    return held.where(F.col("sls_order_dt").isin(days))
+
+
+def add_new_lines(batch: DataFrame, folder: str) -> None:
+    """Add each distinct line of ``batch`` that isn't there yet to the Parquet table in ``folder``.
+
+    A batch that comes again after a stop finds its own lines and adds the missing ones.
+    """
+    held = remembered_lines(batch, folder).select(*SALES_COLUMNS, F.lit(True).alias("held"))
+    both = batch.select(*SALES_COLUMNS, F.lit(False).alias("held")).union(held)
+    new = both.groupBy(*SALES_COLUMNS).agg(F.max("held").alias("held")).where(~F.col("held")).drop("held")
+    new.write.mode("append").parquet(folder)
 
 
 def distinct_undated_lines(
@@ -191,26 +197,27 @@ def distinct_undated_lines(
 
 
 def stream_dedup_order_lines(
-    lines: DataFrame, paths: StreamPaths, copy_delay_days: int = 30, lateness_days: int = 90, as_of: dt.date = DEFAULT_AS_OF
+    lines: DataFrame, paths: StreamPaths, copy_delay_days: int = 30, as_of: dt.date = DEFAULT_AS_OF
 ) -> list[StreamingQuery]:
     """Write each distinct order line once to the Parquet folders ``dated`` and ``undated`` of the output.
 
-    The two kinds of line are two queries: within one query the slower
-    watermark would hold back the other, and nothing would be forgotten.
+    Lines with an order date up to ``as_of`` are compared with the stored lines
+    of the same days, so none has to stay in memory and none is too late.  The
+    few others have no day to look under; a query of their own remembers them
+    while a copy can still arrive.
     """
-    kinds = {
-        "dated": distinct_dated_lines(lines, copy_delay_days, lateness_days, as_of),
-        "undated": distinct_undated_lines(lines, copy_delay_days, as_of),
+    dated, undated = (f"{paths.output}/{kind}" for kind in ("dated", "undated"))
+    lines.sparkSession.createDataFrame([], CRM_SALES_DETAILS).write.mode("ignore").parquet(dated)
+    writers = {
+        "dated": lines.where(int_to_date("sls_order_dt") <= F.lit(as_of)).writeStream.foreachBatch(
+            lambda batch, batch_id: add_new_lines(batch, dated)
+        ),
+        "undated": distinct_undated_lines(lines, copy_delay_days, as_of)
+        .writeStream.format("parquet")
+        .option("path", undated)
+        .outputMode("append"),
     }
-    return [
-        run_to_end(
-            distinct.writeStream.format("parquet")
-            .option("path", f"{paths.output}/{kind}")
-            .option("checkpointLocation", f"{paths.checkpoint}/{kind}")
-            .outputMode("append")
-        )
-        for kind, distinct in kinds.items()
-    ]
+    return [run_to_end(writer.option("checkpointLocation", f"{paths.checkpoint}/{kind}")) for kind, writer in writers.items()]
 
 
 # -- quarantine -----------------------------------------------------------------

@@ -93,12 +93,25 @@ def test_lines_are_forgotten_once_no_copy_can_arrive(spark, scratch):
         arrive(spark, scratch, k, *days)
         arrive(spark, scratch, 100 + k, *days)
         lines = streams.read_stream(spark, f"{scratch}/in/*", CRM_SALES_DETAILS)
-        dated, _ = streams.stream_dedup_order_lines(lines, paths)
-        kept.append(dated.lastProgress["stateOperators"][0]["numRowsTotal"])
+        streams.stream_dedup_order_lines(lines, paths)
+        batch = spark.read.parquet(f"{scratch}/in/b{k}").where("sls_order_dt < 20250101")
+        kept.append(streams.remembered_lines(batch, f"{paths.output}/dated").count())
     assert spark.read.parquet(f"{paths.output}/dated", f"{paths.output}/undated").count() == 2 * 8
     assert kept[-1] < kept[0]
 
 
+def test_old_lines_are_new_even_after_much_newer_ones(spark, scratch):
+    paths = streams.StreamPaths(f"{scratch}/out", f"{scratch}/chk")
+    for k, days in enumerate([(20240101, 20240101), (20190101, 20200101), (20240101,)]):
+        arrive(spark, scratch, k, *days)
+        lines = streams.read_stream(spark, f"{scratch}/in/*", CRM_SALES_DETAILS)
+        dated, _ = streams.stream_dedup_order_lines(lines, paths)
+        assert not dated.lastProgress["stateOperators"]  # no line is held in memory
+    spark.read.parquet(f"{scratch}/in/b1").write.parquet(f"{scratch}/in/copies")
+    streams.stream_dedup_order_lines(lines, paths)
+    assert rows(spark.read.parquet(f"{paths.output}/dated")) == rows(spark.read.parquet(f"{scratch}/in/b[0-9]"))
+
+
 @pytest.mark.parametrize(
     "name", ["stream_quarantine_bad_lines", "stream_dedup_order_lines", "stream_latest_customers", "stream_country_category_totals"]
 )
