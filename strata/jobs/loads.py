@@ -109,7 +109,7 @@ def slowly_changing_customers(spark: SparkSession, source_dir: str) -> DataFrame
     store = Warehouse(spark, run_dir(spark, "customer-history"))
     for load in deliveries(spark, source_dir, "crm_cust_loads", CRM_CUST_LOADS):
         merges.apply_customer_load(store, load)
-    return merges.merged_table(store, "silver", "customer_history")
+    return merges.customer_versions(store.table("silver", "customer_history"))
 
 
 def sync_product_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -158,6 +158,21 @@ def test_latest_load_again_changes_no_history(spark, scratch, data_dir):
     assert sorted(map(tuple, store.table("silver", "customer_history").collect()), key=str) == before
 
 
+def test_customer_load_writes_its_own_rows_only(spark, scratch):
+    """Customers made up for the test: one changes and changes back, one stays, and the second load comes late and twice."""
+    row = lambda day, who, first: (dt.datetime(2025, 1, day), who, "K", first, "B", "M", "F", dt.date(2025, 1, 1))
+    days = {1: [row(1, 1, "A"), row(1, 2, "A"), row(1, None, "A")], 2: [row(2, 1, "C"), row(2, 2, " A")], 3: [row(3, 1, "A")]}
+    store = Warehouse(spark, f"{scratch}/wh")
+    for day in (1, 3, 2, 2):
+        files = set(store.table("silver", "customer_history").inputFiles()) if day > 1 else set()
+        merges.apply_customer_load(store, spark.createDataFrame(days[day], CRM_CUST_LOADS))
+        kept = {file for file in files if f"load_ts=2025-01-0{day}" not in file}
+        assert kept <= set(store.table("silver", "customer_history").inputFiles())
+    found = merges.customer_versions(store.table("silver", "customer_history")).collect()
+    versions = sorted((r["cst_id"], r["version_no"], r["cst_firstname"], r["valid_from"].day, r["is_current"]) for r in found)
+    assert versions == [(1, 1, "A", 1, False), (1, 2, "C", 2, False), (1, 3, "A", 3, True), (2, 1, "A", 1, True)]
+
+
 def test_lasting_views_equal_the_built_star(spark, scratch, data_dir):
     src = f"{data_dir}/odd"
     loader = loads.Loader(Warehouse(spark, f"{scratch}/wh"))
