@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 #: Bytes of compressed input for each shuffle partition.
 SHUFFLE_INPUT = 4 << 20
+#: The most bytes that one task should read of tables and of shuffles.  An aggregation can take 20 times as much memory.
+TASK_INPUT = {"spark.sql.files.maxPartitionBytes": 32 << 20, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -45,8 +47,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def size_shuffles(spark: SparkSession, paths: Iterable[str]) -> None:
     """Let the session's shuffles have enough partitions for input as large as ``paths``, so that no task gets too much.
 
-    Adaptive execution joins small partitions again.  A larger number that the session already has stays.
+    Adaptive execution joins small partitions again, up to a size that :data:`TASK_INPUT` limits, as it does what a
+    task reads of a table.  A larger number or a lower limit that the session already has stays.
     """
+    for limit, most in TASK_INPUT.items():
+        held = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(limit))
+        spark.conf.set(limit, min(held, most))
     conf, size = spark.sparkContext._jsc.hadoopConfiguration(), 0
     for path in paths:
         where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

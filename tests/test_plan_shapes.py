@@ -40,3 +40,17 @@ def test_larger_input_gets_more_shuffle_partitions(spark, data_dir, monkeypatch,
         assert int(spark.conf.get(setting)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     finally:
         spark.conf.unset(setting)
+
+
+@pytest.mark.parametrize("name", ["monthly_sales_trend", "sales_by_gender_marital", "sales_by_age_group"])
+def test_input_of_a_task_is_limited(spark, data_dir, name):
+    held = {limit: spark.conf.get(limit) for limit in session.TASK_INPUT}
+    try:
+        for before, after in (("128MB", None), ("1MB", 1 << 20)):
+            for limit in held:
+                spark.conf.set(limit, before)
+            getattr(batch, name)(spark, f"{data_dir}/sf0.001")
+            assert {limit: int(spark.conf.get(limit)) for limit in held} == {limit: after or most for limit, most in session.TASK_INPUT.items()}
+    finally:
+        for limit, value in held.items():
+            spark.conf.set(limit, value)
