@@ -83,7 +83,7 @@ class Warehouse:
             df = self._fit(df, layer, name)
         seen = Observation(f"load_{uuid.uuid4().hex[:12]}")
         tested = [F.count_if(condition).alias(test) for test, condition in (counts or {}).items()]
-        df.observe(seen, F.count("*").alias("rows"), *tested).write.parquet(path)
+        df.observe(seen, F.count("*").alias("rows"), *tested).write.option("compression", "zstd").parquet(path)
         if before_commit is not None:
             before_commit()
         if self.exists(layer, name):

@@ -158,6 +158,12 @@ def test_latest_load_again_changes_no_history(spark, scratch, data_dir):
     assert sorted(map(tuple, store.table("silver", "customer_history").collect()), key=str) == before
 
 
+def test_refreshed_tables_are_packed_tightly(spark, scratch):
+    store = Warehouse(spark, f"{scratch}/wh")
+    store.replace(spark.range(5), "silver", "t")
+    assert all(file.endswith(".zstd.parquet") for file in store.table("silver", "t").inputFiles())
+
+
 def test_customer_load_writes_its_own_rows_only(spark, scratch):
     """Customers made up for the test: one changes and changes back, one stays, and the second load comes late and twice."""
     row = lambda day, who, first: (dt.datetime(2025, 1, day), who, "K", first, "B", "M", "F", dt.date(2025, 1, 1))
